@@ -92,12 +92,9 @@ def null_sentinels(
     names = subset or [
         f.name for f in df.schema.fields if isinstance(f.dataType, StringType)
     ]
-    replaced = {
-        name: F.when(F.col(f"`{name}`").isin(values), F.lit(None).cast("string"))
-        .otherwise(F.col(f"`{name}`"))
-        for name in names
-    }
-    return df.withColumns(replaced)
+    if not names:
+        return df
+    return df.na.replace(list(values), None, subset=names)
 
 
 def ordinal_suffix(day: Column) -> Column:

@@ -119,6 +119,38 @@ def cloud_tags(hostname: Column) -> dict[str, Column]:
     }
 
 
+# Top-level vendor fields copied as they are, (vendor name, staged name), in
+# output order around the hostname and the four dates.
+DEVICE_RENAMES = [
+    ("id", "id"),
+    ("uid", "uid"),
+    ("siteId", "site_id"),
+    ("siteUid", "site_uid"),
+    ("siteName", "site_name"),
+    ("intIpAddress", "int_ip_address"),
+    ("extIpAddress", "ext_ip_address"),
+    ("operatingSystem", "operating_system"),
+    ("lastLoggedInUser", "last_logged_in_user"),
+    ("domain", "domain"),
+    ("cagVersion", "cag_version"),
+    ("displayVersion", "display_version"),
+    ("description", "description"),
+    ("a64Bit", "a_64_bit"),
+    ("rebootRequired", "reboot_required"),
+    ("online", "online"),
+    ("suspended", "suspended"),
+    ("deleted", "deleted"),
+]
+DEVICE_RENAMES_AFTER_DATES = [
+    ("portalUrl", "portal_url"),
+    ("deviceClass", "device_class"),
+    ("snmpEnabled", "snmp_enabled"),
+    ("softwareStatus", "software_status"),
+    ("webRemoteUrl", "web_remote_url"),
+    ("warrantyDate", "warranty_date"),
+]
+
+
 def normalize_devices(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Flatten raw device records into snake_case columns.
 
@@ -130,36 +162,23 @@ def normalize_devices(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     av = F.col("antivirus")
     pm = F.col("patchManagement")
     last_seen = epoch_millis_to_ts("lastSeen")
-    cols = [
-        F.col("id"),
-        F.col("uid"),
-        F.col("siteId").alias("site_id"),
-        F.col("siteUid").alias("site_uid"),
-        F.col("siteName").alias("site_name"),
+    renamed = raw.selectExpr(
+        "*",
+        *[
+            f"`{src}` AS `{dst}`"
+            for src, dst in DEVICE_RENAMES + DEVICE_RENAMES_AFTER_DATES
+            if src != dst
+        ],
+    )
+    cols = [F.col(dst) for _, dst in DEVICE_RENAMES[:5]]
+    cols += [
         F.upper("hostname").alias("hostname"),
-        F.col("intIpAddress").alias("int_ip_address"),
-        F.col("extIpAddress").alias("ext_ip_address"),
-        F.col("operatingSystem").alias("operating_system"),
-        F.col("lastLoggedInUser").alias("last_logged_in_user"),
-        F.col("domain"),
-        F.col("cagVersion").alias("cag_version"),
-        F.col("displayVersion").alias("display_version"),
-        F.col("description"),
-        F.col("a64Bit").alias("a_64_bit"),
-        F.col("rebootRequired").alias("reboot_required"),
-        F.col("online"),
-        F.col("suspended"),
-        F.col("deleted"),
+        *[F.col(dst) for _, dst in DEVICE_RENAMES[5:]],
         last_seen.alias("last_seen"),
         epoch_millis_to_ts("lastReboot").alias("last_reboot"),
         epoch_millis_to_ts("lastAuditDate").alias("last_audit_date"),
         epoch_millis_to_ts("creationDate").alias("creation_date"),
-        F.col("portalUrl").alias("portal_url"),
-        F.col("deviceClass").alias("device_class"),
-        F.col("snmpEnabled").alias("snmp_enabled"),
-        F.col("softwareStatus").alias("software_status"),
-        F.col("webRemoteUrl").alias("web_remote_url"),
-        F.col("warrantyDate").alias("warranty_date"),
+        *[F.col(dst) for _, dst in DEVICE_RENAMES_AFTER_DATES],
         dev_type["category"].alias("category"),
         dev_type["type"].alias("type"),
         server_flag(dev_type["category"]).alias("is_server"),
@@ -171,9 +190,9 @@ def normalize_devices(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
         pm["patchesInstalled"].alias("patches_installed"),
         adjusted_last_seen(F.col("online"), last_seen, as_of).alias("adjusted_last_seen"),
     ]
-    cols += [F.col("udf")[f"udf{i}"].alias(f"udf{i}") for i in range(1, 31)]
-    cols.append(F.col("udf")["udf10"].alias("local_timezone"))
-    return raw.select(*cols)
+    cols += [F.col(f"udf.udf{i}").alias(f"udf{i}") for i in range(1, 31)]
+    cols.append(F.col("udf.udf10").alias("local_timezone"))
+    return renamed.select(*cols)
 
 
 def enrich_devices(devices: DataFrame, as_of: dt.datetime) -> DataFrame:

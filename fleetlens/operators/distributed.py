@@ -83,7 +83,10 @@ def number_rows(
     partition assignment is frozen by a reliable checkpoint; each range gets
     its start from the running total of range sizes (one row per range, so a
     bounded broadcast); rows are numbered inside their range; copies are
-    expanded back, in chunks so no task expands an unbounded run.
+    expanded back, in chunks so no task expands an unbounded run. When one
+    aggregate job proves there are at most ``rows_per_range`` distinct rows,
+    the range split and checkpoint are skipped and one ordered window numbers
+    them.
     """
     ensure_checkpoint_dir(df.sparkSession)
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -104,25 +107,47 @@ def number_rows(
     keyed = grouped.select("*", *keys, F.xxhash64(*[F.col(f"`{c}`") for c in cols]).alias("_h"))
     key_names = [f"_k{i}" for i in range(len(order))] + ["_h"]
 
-    total = keyed.count()
+    stats = keyed.agg(F.count(F.lit(1)).alias("n"), F.max("_copies").alias("m")).first()
+    total, longest_run = stats["n"], stats["m"] or 0
     ranges = max(1, -(-total // max(1, rows_per_range)))
-    ranged = keyed.repartitionByRange(ranges, *[F.col(k) for k in key_names]).withColumn(
-        "_range", F.spark_partition_id()
-    )
-    ranged = ranged.checkpoint(eager=True)
-
-    sizes = ranged.groupBy("_range").agg(F.sum("_copies").alias("_size"))
-    starts = sizes.select(
-        "_range",
-        (
-            F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
-        ).alias("_before"),
-    ).na.fill({"_before": 0})
-
-    within = Window.partitionBy("_range").orderBy(*[F.col(k) for k in key_names], *rest)
-    numbered = ranged.withColumn(
-        "_upto", F.sum("_copies").over(within.rowsBetween(Window.unboundedPreceding, 0))
-    ).join(F.broadcast(starts), "_range")
+    order_cols = [*[F.col(k) for k in key_names], *rest]
+
+    if ranges == 1:
+        # The count proves the input fits one range: a single ordered window
+        # over at most ``rows_per_range`` distinct rows, no range split needed.
+        numbered = keyed.withColumns({"_range": F.lit(0), "_before": F.lit(0).cast("long")})
+        numbered = numbered.withColumn(
+            "_upto",
+            F.sum("_copies").over(
+                Window.partitionBy("_range").orderBy(*order_cols).rowsBetween(
+                    Window.unboundedPreceding, 0
+                )
+            ),
+        )
+    else:
+        ranged = keyed.repartitionByRange(ranges, *[F.col(k) for k in key_names]).withColumn(
+            "_range", F.spark_partition_id()
+        )
+        # The reliable checkpoint freezes each row's range, so a recomputed
+        # task cannot move rows between ranges after their starts are known.
+        ranged = ranged.checkpoint(eager=True)
+        sizes = ranged.groupBy("_range").agg(F.sum("_copies").alias("_size"))
+        # One row per range: the running total runs over ``ranges`` rows only.
+        starts = sizes.select(
+            "_range",
+            F.coalesce(
+                F.sum("_size").over(
+                    Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+                ),
+                F.lit(0),
+            )
+            .cast("long")
+            .alias("_before"),
+        )
+        within = Window.partitionBy("_range").orderBy(*order_cols)
+        numbered = ranged.withColumn(
+            "_upto", F.sum("_copies").over(within.rowsBetween(Window.unboundedPreceding, 0))
+        ).join(F.broadcast(starts), "_range")
     first = F.col("_before") + F.col("_upto") - F.col("_copies") + F.lit(1)
     numbered = numbered.withColumn("_first", first)
     out_cols = [F.col(name).cast("long").alias(name), *[F.col(f"`{c}`") for c in cols]]
@@ -132,9 +157,7 @@ def number_rows(
         name,
         F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_copies") - 1)),
     )
-    # A cheap probe of the checkpointed ranges decides whether any run of
-    # copies is long enough to need spreading; usually none is.
-    if ranged.where(F.col("_copies") > copy_chunk).limit(1).count() == 0:
+    if longest_run <= copy_chunk:
         return small.select(*out_cols)
     # Runs longer than a chunk: split into chunks, spread the chunks over tasks,
     # then expand each chunk.
