@@ -17,6 +17,9 @@ SNAPSHOT_FORMATS = ("parquet", "csv", "json")
 # Text layout of zone-less timestamps in CSV and JSON snapshots (microseconds kept).
 TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# NULL marker in CSV snapshots, so an empty string and NULL stay apart.
+CSV_NULL = "\\N"
+
 
 def snapshot_path(
     product: str, subject: str, method: str, as_of: dt.datetime, fmt: str
@@ -68,6 +71,7 @@ def write_snapshot(
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("timestampNTZFormat", TIMESTAMP_TEXT)
+            .option("nullValue", CSV_NULL)
             .option("emptyValue", '""')
         )
     elif fmt == "json":
@@ -102,6 +106,7 @@ def read_snapshot(spark, path: str, fmt: str, like: DataFrame) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", TIMESTAMP_TEXT)
+        .option("nullValue", CSV_NULL)
         .csv(path)
     )
     restored = {
