@@ -33,6 +33,14 @@ def normalize_resolved_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_ops.normalize_alerts(_alerts(spark, data_dir), "resolved")
 
 
+def all_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open and resolved alerts, each normalized, as one bag aligned by column name."""
+    alerts = _alerts(spark, data_dir)
+    return alert_ops.normalize_alerts(alerts, "open").unionByName(
+        alert_ops.normalize_alerts(alerts, "resolved"), allowMissingColumns=True
+    )
+
+
 def resolved_alert_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recent pages of the resolved feed (7-day look-back, 5 days effective)."""
     return alert_ops.resolved_alert_lookback(

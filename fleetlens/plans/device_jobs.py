@@ -9,22 +9,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.functions.expressions import null_sentinels as replace_sentinels
+from fleetlens.operators import devices as device_ops
 from fleetlens.operators import marts as mart_ops
 from fleetlens.operators import reports as report_ops
 from fleetlens.plans.common import (
     ORIGIN,
     PRODUCT,
+    raw,
     run_as_of,
     snapshot_root,
     staged_devices,
     staged_lifecycle,
 )
+from fleetlens.sources import sinks
 from fleetlens.sources.sinks import (
     SNAPSHOT_FORMATS,
     publish_snapshot_and_table,
     read_snapshot,
     snapshot_path,
-    write_snapshot,
 )
 
 DEVICE_TABLE = "stg_rmm_devices"
@@ -34,6 +37,16 @@ def _devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged_devices(spark, data_dir, run_as_of(spark))
 
 
+def normalize_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device records flattened: hostname, dates, type, antivirus, patch counts, user fields."""
+    return device_ops.normalize_devices(raw(spark, data_dir, "rmm_devices"), run_as_of(spark))
+
+
+def null_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flattened devices with the feed's 'null' and '' cells read as NULL."""
+    return replace_sentinels(normalize_devices(spark, data_dir), device_ops.DEVICE_NULL_SENTINELS)
+
+
 def server_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each device is a server, from its device category."""
     return _devices(spark, data_dir).select("id", "uid", "category", "is_server")
@@ -128,7 +141,7 @@ def lifecycle_unmatched_devices(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def write_snapshot_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write staged devices as a dated snapshot in each format and prove the round trip.
 
     One row per format: the relative path, rows read back and whether they equal
@@ -139,7 +152,7 @@ def write_snapshot_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     root = snapshot_root(spark)
     rows = []
     for fmt in SNAPSHOT_FORMATS:
-        path = write_snapshot(staged, root, PRODUCT, "devices", ORIGIN, as_of, fmt)
+        path = sinks.write_snapshot(staged, root, PRODUCT, "devices", ORIGIN, as_of, fmt)
         back = read_snapshot(spark, path, fmt, staged).select(*staged.columns)
         count = back.count()
         missing = staged.exceptAll(back).limit(1).count()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.operators import lifecycle as lifecycle_ops
 from fleetlens.plans.common import raw, run_as_of, staged_lifecycle
@@ -21,6 +22,14 @@ def normalize_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle_ops.normalize_lifecycle(_feed(spark, data_dir))
 
 
+def all_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The workstation and server feeds, each normalized, as one bag of rows."""
+    feed = _feed(spark, data_dir)
+    workstation = lifecycle_ops.normalize_lifecycle(feed.where(F.col("feed") == "windows"))
+    server = lifecycle_ops.normalize_lifecycle(feed.where(F.col("feed") == lifecycle_ops.SERVER_FEED))
+    return workstation.unionByName(server)
+
+
 def parse_release_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release token, service pack and edition of each support row."""
     parsed = lifecycle_ops.parse_release_cycle(normalize_lifecycle(spark, data_dir))
