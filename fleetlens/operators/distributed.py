@@ -83,10 +83,9 @@ def number_rows(
     partition assignment is frozen by a reliable checkpoint; each range gets
     its start from the running total of range sizes (one row per range, so a
     bounded broadcast); rows are numbered inside their range; copies are
-    expanded back, in chunks so no task expands an unbounded run. When one
-    aggregate job proves there are at most ``rows_per_range`` distinct rows,
-    the range split and checkpoint are skipped and one ordered window numbers
-    them.
+    expanded back, in chunks so no task expands an unbounded run. When a
+    map-only count proves the input holds at most ``rows_per_range`` rows, the
+    range split and checkpoint are skipped and one ordered window numbers them.
     """
     ensure_checkpoint_dir(df.sparkSession)
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -107,14 +106,16 @@ def number_rows(
     keyed = grouped.select("*", *keys, F.xxhash64(*[F.col(f"`{c}`") for c in cols]).alias("_h"))
     key_names = [f"_k{i}" for i in range(len(order))] + ["_h"]
 
-    stats = keyed.agg(F.count(F.lit(1)).alias("n"), F.max("_copies").alias("m")).first()
-    total, longest_run = stats["n"], stats["m"] or 0
+    # Size the job from the input rows: a map-only count, no shuffle. It bounds
+    # the distinct rows from above, so ranges never exceed their target size.
+    total = df.count()
     ranges = max(1, -(-total // max(1, rows_per_range)))
     order_cols = [*[F.col(k) for k in key_names], *rest]
 
     if ranges == 1:
         # The count proves the input fits one range: a single ordered window
-        # over at most ``rows_per_range`` distinct rows, no range split needed.
+        # over at most ``rows_per_range`` rows, copies included.
+        longest_run = total
         numbered = keyed.withColumns({"_range": F.lit(0), "_before": F.lit(0).cast("long")})
         numbered = numbered.withColumn(
             "_upto",
@@ -124,6 +125,7 @@ def number_rows(
                 )
             ),
         )
+        copy_chunk = max(copy_chunk, total)
     else:
         ranged = keyed.repartitionByRange(ranges, *[F.col(k) for k in key_names]).withColumn(
             "_range", F.spark_partition_id()
@@ -131,6 +133,7 @@ def number_rows(
         # The reliable checkpoint freezes each row's range, so a recomputed
         # task cannot move rows between ranges after their starts are known.
         ranged = ranged.checkpoint(eager=True)
+        longest_run = ranged.agg(F.max("_copies")).first()[0] or 0
         sizes = ranged.groupBy("_range").agg(F.sum("_copies").alias("_size"))
         # One row per range: the running total runs over ``ranges`` rows only.
         starts = sizes.select(

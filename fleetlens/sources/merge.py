@@ -93,8 +93,10 @@ def upsert_by_key(
         current = spark.read.schema(schema).parquet(*old_paths).withColumn("_day", _day_of(date_col))
         kept = current.join(incoming.select(key), key, "left_anti")
         merged = kept.unionByName(incoming)
+    # Rebalance by day: AQE splits a day holding much of the window over
+    # several writers and merges small days, instead of one task per day.
     (
-        merged.repartition("_day")
+        merged.hint("rebalance", "_day")
         .write.mode("overwrite")
         .partitionBy("_day")
         .parquet(f"{target}/v{version:010d}")

@@ -57,9 +57,13 @@ def test_numbering_empty_input(spark):
 
 
 def test_long_copy_runs_are_expanded_in_chunks(spark):
-    df = spark.range(12).select(F.lit("same").alias("id"))
-    got = number_rows(df, [("id", False, False)], copy_chunk=5).collect()
-    assert sorted(r.row_no for r in got) == list(range(1, 13))
+    same = spark.range(12).select(F.lit("same").alias("id"))
+    other = spark.createDataFrame([("a",), ("z",), ("z",)], "id string")
+    df = same.unionByName(other)
+    got = number_rows(df, [("id", False, False)], rows_per_range=3, copy_chunk=5).collect()
+    assert sorted((r.row_no, r.id) for r in got) == (
+        [(1, "a")] + [(i, "same") for i in range(2, 14)] + [(14, "z"), (15, "z")]
+    )
 
 
 def test_broadcast_only_when_counted_small(spark):
