@@ -46,6 +46,39 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
+def join_splitting_hot_keys(
+    big: DataFrame,
+    small: DataFrame,
+    big_key: str,
+    small_key: str,
+    how: str = "inner",
+    hot_rows: int = 1_000_000,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Equi-join a large, skewed side with a side too big to broadcast whole.
+
+    Keys holding more than ``hot_rows`` rows of ``big`` are found with one
+    aggregation (combined map-side). Rows of those keys join a broadcast of
+    the matching ``small`` rows, so no single task receives a hot key; all
+    other rows take an ordinary shuffle join. There are at most
+    ``rows(big) / hot_rows`` hot keys, and their ``small`` rows are counted
+    before they are broadcast.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    counts = big.where(F.col(big_key).isNotNull()).groupBy(big_key).count()
+    hot = counts.where(F.col("count") > hot_rows).select(F.col(big_key).alias("_hot"))
+    hot_small = small.join(F.broadcast(hot), small[small_key] == hot["_hot"], "left_semi")
+    if hot_small.limit(max_broadcast_rows + 1).count() > max_broadcast_rows:
+        raise ValueError("the rows of the hot keys are too many to broadcast")
+    is_hot = big.join(F.broadcast(hot), big[big_key] == hot["_hot"], "left_semi")
+    not_hot = big.join(F.broadcast(hot), big[big_key] == hot["_hot"], "left_anti")
+    hot_part = is_hot.join(F.broadcast(hot_small), is_hot[big_key] == hot_small[small_key], how)
+    cold_part = not_hot.join(small, not_hot[big_key] == small[small_key], how)
+    # Both parts list big's columns then small's, so they line up by position.
+    return hot_part.union(cold_part)
+
+
 def _ascending_key(expr: Column, data_type, descending: bool, nulls_last: bool) -> Column:
     """Rewrite a sort key so that ascending, nulls-first order gives the wanted order."""
     key = expr

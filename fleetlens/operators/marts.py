@@ -3,7 +3,8 @@
 The lifecycle table is small reference data; it is broadcast after a row
 count proves it small. Devices join the (much larger) patch logs on the device
 uid: broadcast when a count proves the device side small, otherwise a shuffle
-join whose hot keys (one busy device) AQE's skew-join handling splits.
+join in which the logs of hot devices (one busy device may hold a large share)
+are split off and joined by broadcast of just those devices.
 """
 
 from __future__ import annotations
@@ -15,12 +16,18 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.expressions import as_of_date_literal
 from fleetlens.operators.activity import install_minutes_from_ts
-from fleetlens.operators.distributed import broadcast_if_small, number_rows
+from fleetlens.operators.distributed import (
+    broadcast_if_small,
+    join_splitting_hot_keys,
+    number_rows,
+)
 
 LIFECYCLE_KEYS = ["os_build", "is_server", "release_info", "os_release_edition", "os_is_lts"]
 
-# Device rows above which the device side of the patch mart is not broadcast.
+# Device rows above which the device side of the patch mart is not broadcast,
+# and log rows above which one device counts as hot in the shuffle join.
 DEVICE_BROADCAST_ROWS = 200_000
+HOT_DEVICE_ROWS = 1_000_000
 
 # (staged column, display name) of the device mart, in output order.
 DEVICE_MART_COLUMNS = [
@@ -142,7 +149,7 @@ def _patch_event_rows(
         "patches_approved_pending", "last_audit_date", "no_audit_last_30_days",
         "offline_last_30_days", "no_reboot_last_30_days",
     ]
-    dev = broadcast_if_small(devices.select(*device_cols), DEVICE_BROADCAST_ROWS)
+    dev = devices.select(F.col("uid").alias("_device_uid"), *device_cols[1:])
     lc = broadcast_if_small(
         lifecycle.select(
             "os_build",
@@ -158,7 +165,15 @@ def _patch_event_rows(
             F.col("patch_activity_patch_install_start"), F.col("patch_activity_patch_install_end")
         ),
     )
-    joined = logs.join(dev, logs["device_uid"] == dev["uid"], "inner").join(lc, "os_build")
+    if dev.limit(DEVICE_BROADCAST_ROWS + 1).count() <= DEVICE_BROADCAST_ROWS:
+        with_device = logs.join(F.broadcast(dev), logs["device_uid"] == dev["_device_uid"], "inner")
+    else:
+        # Too many devices to broadcast: one busy device must not land its
+        # logs in one task, so hot device keys are split off and broadcast.
+        with_device = join_splitting_hot_keys(
+            logs, dev, "device_uid", "_device_uid", hot_rows=HOT_DEVICE_ROWS
+        )
+    joined = with_device.join(lc, "os_build")
     return joined.withColumn("is_eol", eol_flag(F.col("lc_eol_date"), as_of, False))
 
 

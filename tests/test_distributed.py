@@ -73,3 +73,19 @@ def test_broadcast_only_when_counted_small(spark):
     joined_big = spark.range(1000).join(broadcast_if_small(big, max_rows=20), "id")
     assert "broadcast" in joined_small._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in joined_big._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_join_splitting_hot_keys_matches_plain_join(spark):
+    from fleetlens.operators.distributed import join_splitting_hot_keys
+
+    big = spark.createDataFrame(
+        [("hot", i) for i in range(40)] + [(f"k{i % 5}", i) for i in range(20)] + [(None, 0), ("none", 1)],
+        "dev string, n int",
+    )
+    small = spark.createDataFrame(
+        [("hot", "H"), ("hot", "H2"), ("k1", "A"), ("k2", "B"), ("k9", "Z")], "uid string, name string"
+    )
+    for how in ("inner", "left"):
+        split = join_splitting_hot_keys(big, small, "dev", "uid", how=how, hot_rows=10)
+        plain = big.join(small, big["dev"] == small["uid"], how)
+        assert sorted(split.collect(), key=str) == sorted(plain.collect(), key=str)

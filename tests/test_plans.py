@@ -48,3 +48,22 @@ def test_device_views_prune_the_scan(spark, data_root):
     plan = _plan(df)
     read_schema = plan[plan.index("ReadSchema:"):].split("\n")[0]
     assert "udf" not in read_schema and "operatingSystem" not in read_schema
+
+
+def test_patch_mart_without_device_broadcast_matches_reference(spark, data_root, monkeypatch):
+    import oracle
+    from fleetlens.operators import marts
+
+    monkeypatch.setattr(marts, "DEVICE_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(marts, "HOT_DEVICE_ROWS", 2)
+    data_dir = f"{data_root}/sf0.01"
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = jobs()["patch_events_mart"](spark, data_dir)
+        plan = _plan(df)
+        assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+        got = oracle.spark_rows(df)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    want = oracle.duck_rows(oracle.duck(data_dir), oracle.reference_sql("patch_events_mart"))
+    assert not oracle.bag_diff(got, want)
