@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
 
 from fleetlens.functions import patterns as P
 from fleetlens.functions.expressions import (
@@ -98,14 +98,31 @@ def context_column_name(key: str) -> str:
 
 
 def context_schema(keys: Sequence[str]) -> StructType:
-    """Every context value is read as text (numbers as written, objects as JSON)."""
-    return StructType([StructField(k, StringType()) for k in keys])
+    """Context values are read as text (numbers as written, objects as JSON);
+    ``lastTriggered`` is read as an integer (epoch milliseconds)."""
+    return StructType(
+        [StructField(k, LongType() if k == "lastTriggered" else StringType()) for k in keys]
+    )
 
 
 def _ctx_struct(ctx: Column, keys: Sequence[str] = CONTEXT_KEYS) -> Column:
     return F.from_json(ctx, context_schema(keys))
 
 
+PARSED = "_ctx"
+SAMPLES = "_samples"
+
+
+def with_parsed_context(df: DataFrame, ctx: str = "alert_context") -> DataFrame:
+    """Parse each row's context once: ``_ctx`` (the known keys) and ``_samples`` (a map).
+
+    Every facet below reads these two columns, so the JSON text is parsed
+    once per row however many facets are derived from it.
+    """
+    parsed = df.withColumn(PARSED, _ctx_struct(F.col(ctx)))
+    return parsed.withColumn(SAMPLES, _samples_map(F.col(PARSED)["samples"]))
+
+
 def normalize_alerts(raw: DataFrame, feed: str | None = None) -> DataFrame:
     """Flatten alerts of one feed ('open' or 'resolved'), or both when ``feed`` is None."""
     rows = raw if feed is None else raw.where(F.col("feed") == F.lit(feed))
@@ -176,18 +193,17 @@ def alert_defaults(alerts: DataFrame) -> DataFrame:
     )
 
 
-def flatten_context_columns(ctx: Column, keys: Sequence[str] = CONTEXT_KEYS) -> list[Column]:
-    """One column per context key; ``@class`` also gives ``alert_class``."""
-    parsed = _ctx_struct(ctx, keys)
+def flatten_context_columns(p: Column, keys: Sequence[str] = CONTEXT_KEYS) -> list[Column]:
+    """One column per context key of the parsed context ``p``; ``@class`` also gives
+    ``alert_class``; ``lastTriggered`` becomes a UTC timestamp."""
     cols = []
     if "@class" in keys:
-        cols.append(parsed["@class"].alias("alert_class"))
+        cols.append(p["@class"].alias("alert_class"))
     for key in keys:
-        name = context_column_name(key)
-        value = parsed[key]
+        value = p[key]
         if key == "lastTriggered":
-            value = epoch_millis_to_ts(F.col("_lt_ms"))
-        cols.append(value.alias(name))
+            value = epoch_millis_to_ts(value)
+        cols.append(value.alias(context_column_name(key)))
     return cols
 
 
@@ -198,10 +214,9 @@ def flatten_alert_context(alerts: DataFrame, keys: Sequence[str] | None = None)
     result to follow the data instead. ``lastTriggered`` is epoch ms.
     """
     keys = list(keys or CONTEXT_KEYS)
-    lt = F.from_json(F.col("alert_context"), "lastTriggered BIGINT")["lastTriggered"]
-    staged = alerts.withColumn("_lt_ms", lt)
     rest = [c for c in alerts.columns if c != "alert_context"]
-    return staged.select(*rest, *flatten_context_columns(F.col("alert_context"), keys))
+    parsed = alerts.withColumn(PARSED, _ctx_struct(F.col("alert_context"), keys))
+    return parsed.select(*rest, *flatten_context_columns(F.col(PARSED), keys))
 
 
 def discover_context_keys(alerts: DataFrame) -> list[str]:
@@ -218,8 +233,12 @@ def _samples_map(samples_text: Column) -> Column:
 
 
 def summary_columns(ctx: Column) -> dict[str, Column]:
-    """Per-class summary of the context; columns of other classes are NULL."""
-    p = _ctx_struct(ctx)
+    """Per-class summary of a context text column (parses it; see ``summary_from``)."""
+    return summary_from(_ctx_struct(ctx))
+
+
+def summary_from(p: Column) -> dict[str, Column]:
+    """Per-class summary of the parsed context; columns of other classes are NULL."""
     cls = p["@class"]
     total = p["totalVolume"].try_cast("double")
     free = p["freeSpace"].try_cast("double")
@@ -253,10 +272,18 @@ def _stopped_service_label(service_name: Column) -> Column:
 
 
 def alert_label(ctx: Column) -> Column:
-    """The first of eleven ordered rules that matches the context; NULL when none does."""
+    """The label of a context text column (parses it; see ``label_from``)."""
     p = _ctx_struct(ctx)
+    return label_from(p, _samples_map(p["samples"]), ctx)
+
+
+def label_from(p: Column, s: Column, ctx: Column) -> Column:
+    """The first of eleven ordered rules that matches; NULL when none does.
+
+    ``p`` is the parsed context, ``s`` its samples map and ``ctx`` the raw text
+    (two rules look for words anywhere in it).
+    """
     cls = p["@class"]
-    s = _samples_map(p["samples"])
 
     def sample(key: str) -> Column:
         return F.try_element_at(s, F.lit(key))
@@ -299,7 +326,11 @@ def status_text(ctx: Column) -> Column:
     lower-cased and trimmed. Non-script alerts, or samples that are not an
     object, give NULL.
     """
-    p = _ctx_struct(ctx)
+    return status_text_from(_ctx_struct(ctx))
+
+
+def status_text_from(p: Column) -> Column:
+    """Status text of the parsed context (see ``status_text``)."""
     samples = p["samples"]
     pieces = F.regexp_extract_all(samples, F.lit(P.QUOTED_WORDS), 1)
     kept = F.filter(pieces, lambda x: ~x.isin("status", "alert"))
@@ -336,33 +367,41 @@ def combine_alert_facets(alerts: DataFrame) -> DataFrame:
     """All per-alert facets side by side, one row per normalized alert row.
 
     Every facet is a function of the same row, so the combination is a single
-    projection instead of a chain of joins on the alert uid.
+    projection over one parse of the context, instead of joins on the alert uid.
     """
-    ctx = F.col("alert_context")
-    summary = summary_columns(ctx)
-    lt = F.from_json(ctx, "lastTriggered BIGINT")["lastTriggered"]
-    flat_ctx = _ctx_struct(ctx)
-    facets = [
-        F.col(c) for c in NORMALIZED_COLUMNS if c not in ("alert_context", "response_actions", "diagnostics", "resolved_by", "autoresolve_mins")
-    ]
+    parsed = with_parsed_context(alerts)
+    p, s, ctx = F.col(PARSED), F.col(SAMPLES), F.col("alert_context")
+    skip = ("alert_context", "response_actions", "diagnostics", "resolved_by", "autoresolve_mins")
+    facets = [F.col(c) for c in NORMALIZED_COLUMNS if c not in skip]
     facets += [
         F.coalesce(F.col("resolved_by"), F.lit(UNKNOWN_RESOLVER)).alias("resolved_by"),
         F.coalesce(F.col("autoresolve_mins"), F.lit(0).cast("bigint")).alias("autoresolve_mins"),
         response_actions_json(F.col("response_actions")).alias("response_actions_json"),
         truncate_diagnostics(F.col("diagnostics")).alias("diagnostics"),
     ]
+    facets += [p[k].alias(context_column_name(k)) for k in CONTEXT_KEYS if k != "lastTriggered"]
+    facets.append(
+        F.date_trunc("second", epoch_millis_to_ts(p["lastTriggered"])).alias(
+            "alert_context_last_triggered"
+        )
+    )
+    facets += [v.alias(k) for k, v in summary_from(p).items()]
     facets += [
-        flat_ctx[k].alias(context_column_name(k))
-        for k in CONTEXT_KEYS
-        if k not in ("lastTriggered",)
-    ]
-    facets.append(F.date_trunc("second", epoch_millis_to_ts(lt)).alias("alert_context_last_triggered"))
-    facets += [v.alias(k) for k, v in summary.items()]
-    facets += [
-        alert_label(ctx).alias("alert_label"),
-        status_text(ctx).alias("status_text"),
+        label_from(p, s, ctx).alias("alert_label"),
+        status_text_from(p).alias("status_text"),
     ]
-    return alerts.select(*facets)
+    return parsed.select(*facets)
+
+
+def classify_alerts(alerts: DataFrame, ctx: str = "alert_context") -> DataFrame:
+    """Add ``alert_class`` and ``alert_label`` from one parse of the context."""
+    parsed = with_parsed_context(alerts, ctx)
+    return parsed.withColumns(
+        {
+            "alert_class": F.col(PARSED)["@class"],
+            "alert_label": label_from(F.col(PARSED), F.col(SAMPLES), F.col(ctx)),
+        }
+    ).drop(PARSED, SAMPLES)
 
 
 def stage_alerts(raw: DataFrame, as_of: dt.datetime, monitor_history_age: int = 7) -> DataFrame:

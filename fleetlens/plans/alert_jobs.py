@@ -69,23 +69,22 @@ def flatten_alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summarize_alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class summary of each alert's context."""
-    summary = alert_ops.summary_columns(F.col("alertContext"))
-    return _alerts(spark, data_dir).select(*_key(), *[v.alias(k) for k, v in summary.items()])
+    parsed = alert_ops.with_parsed_context(_alerts(spark, data_dir), "alertContext")
+    summary = alert_ops.summary_from(F.col(alert_ops.PARSED))
+    return parsed.select(*_key(), *[v.alias(k) for k, v in summary.items()])
 
 
 def classify_alert_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first matching of the eleven labelling rules for each alert."""
-    ctx = F.col("alertContext")
-    class_col = F.from_json(ctx, "`@class` STRING")["@class"]
-    return _alerts(spark, data_dir).select(
-        *_key(), class_col.alias("alert_class"), alert_ops.alert_label(ctx).alias("alert_label")
-    )
+    labelled = alert_ops.classify_alerts(_alerts(spark, data_dir), "alertContext")
+    return labelled.select(*_key(), "alert_class", "alert_label")
 
 
 def alert_status_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable status text of script alerts."""
-    return _alerts(spark, data_dir).select(
-        *_key(), alert_ops.status_text(F.col("alertContext")).alias("status_text")
+    parsed = alert_ops.with_parsed_context(_alerts(spark, data_dir), "alertContext")
+    return parsed.select(
+        *_key(), alert_ops.status_text_from(F.col(alert_ops.PARSED)).alias("status_text")
     )
 
 
@@ -118,9 +117,9 @@ def stage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_labels_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct alerts per client and label."""
-    labelled = _alerts(spark, data_dir).select(
+    labelled = alert_ops.classify_alerts(_alerts(spark, data_dir), "alertContext").select(
         F.col("alertUid").alias("alert_uid"),
         F.col("alertSourceInfo")["siteName"].alias("client"),
-        alert_ops.alert_label(F.col("alertContext")).alias("alert_label"),
+        "alert_label",
     )
     return report_ops.alert_labels_by_client(labelled)

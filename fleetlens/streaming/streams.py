@@ -91,14 +91,9 @@ def start_patch_log_stream(
 
 def alert_label_rows(alerts: DataFrame) -> DataFrame:
     """Alert key, context class and label of each raw alert row (stateless)."""
-    ctx = F.col("alertContext")
-    return alerts.select(
-        F.col("alertUid").alias("alert_uid"),
-        "feed",
-        "page_no",
-        "page_pos",
-        F.from_json(ctx, "`@class` STRING")["@class"].alias("alert_class"),
-        alert_ops.alert_label(ctx).alias("alert_label"),
+    labelled = alert_ops.classify_alerts(alerts, "alertContext")
+    return labelled.select(
+        F.col("alertUid").alias("alert_uid"), "feed", "page_no", "page_pos", "alert_class", "alert_label"
     )
 
 
