@@ -67,3 +67,10 @@ def test_patch_mart_without_device_broadcast_matches_reference(spark, data_root,
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     want = oracle.duck_rows(oracle.duck(data_dir), oracle.reference_sql("patch_events_mart"))
     assert not oracle.bag_diff(got, want)
+
+
+@pytest.mark.parametrize("name", ["classify_alert_source", "combine_alert_facets", "summarize_alert_context"])
+def test_alert_context_is_parsed_once_per_row(spark, data_root, name):
+    plan = _plan(jobs()[name](spark, f"{data_root}/sf0.01"))
+    # One parse of the context, plus at most one of its samples object.
+    assert plan.count("from_json(") <= 2
