@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.distributed import number_rows
+from fleetlens.operators.distributed import broadcast_if_small, number_rows
+from fleetlens.session import ensure_checkpoint_dir
 
 
 def eol_devices_by_client(device_mart: DataFrame) -> DataFrame:
@@ -113,7 +114,9 @@ def exact_median_by(df: DataFrame, group: str, value: str, name: str = "median")
     bounds = numbered.groupBy(group).agg(
         F.min("_n").alias("_lo"), F.count(F.lit(1)).alias("_cnt")
     )
-    ranked = numbered.join(bounds, group).withColumn("_rank", F.col("_n") - F.col("_lo") + 1)
+    ranked = numbered.join(broadcast_if_small(bounds), group).withColumn(
+        "_rank", F.col("_n") - F.col("_lo") + 1
+    )
     mid_lo = F.floor((F.col("_cnt") + 1) / 2)
     mid_hi = F.floor(F.col("_cnt") / 2) + 1
     middle = ranked.where((F.col("_rank") == mid_lo) | (F.col("_rank") == mid_hi))
@@ -122,7 +125,15 @@ def exact_median_by(df: DataFrame, group: str, value: str, name: str = "median")
 
 def patch_outcomes_by_day(patch_rows: DataFrame) -> DataFrame:
     """Per UTC day: patch rows, successes, failures and the median install minutes."""
-    dated = patch_rows.where(F.col("date").isNotNull()).withColumn("day", F.to_date("date"))
+    ensure_checkpoint_dir(patch_rows.sparkSession)
+    dated = (
+        patch_rows.where(F.col("date").isNotNull())
+        .select(F.to_date("date").alias("day"), "install_minutes", "patch_activity_success")
+        # The counts and the median both read these three narrow columns; a
+        # reliable checkpoint computes the expensive input (scan, de-duplication,
+        # JSON parse) once instead of once per pass.
+        .checkpoint(eager=True)
+    )
     counts = dated.groupBy("day").agg(
         F.count(F.lit(1)).alias("patch_rows"),
         F.count(F.when(F.col("patch_activity_success") == F.lit(True), F.lit(1))).alias("successes"),
