@@ -64,6 +64,18 @@ def iso_date(c: Column | str) -> Column:
     )
 
 
+# A word boundary where word characters are ASCII letters, digits and '_'
+# (Java's own \b also counts non-ASCII letters as word characters).
+ASCII_WORD_BOUNDARY = (
+    r"(?:(?<=[A-Za-z0-9_])(?![A-Za-z0-9_])|(?<![A-Za-z0-9_])(?=[A-Za-z0-9_]))"
+)
+
+
+def ascii_word_boundaries(pattern: str) -> str:
+    """The pattern with each ``\b`` read over ASCII word characters."""
+    return pattern.replace(r"\b", ASCII_WORD_BOUNDARY)
+
+
 def blank_to_null(c: Column | str) -> Column:
     """An empty string becomes NULL; other values pass unchanged."""
     return F.nullif(_col(c), F.lit(""))

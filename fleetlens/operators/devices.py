@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions import patterns as P
 from fleetlens.functions.expressions import (
     as_of_literal,
+    ascii_word_boundaries,
     blank_to_null,
     epoch_millis_to_ts,
     extract_group,
@@ -112,7 +113,7 @@ def classify_os(os_text: Column) -> dict[str, Column]:
 
 def cloud_tags(hostname: Column) -> dict[str, Column]:
     """AWS workspace tags for hostnames starting EC2AMAZ, WSAMZN or IP- at a word boundary."""
-    is_cloud = F.coalesce(hostname.rlike(P.CLOUD_HOST), F.lit(False))
+    is_cloud = F.coalesce(hostname.rlike(ascii_word_boundaries(P.CLOUD_HOST)), F.lit(False))
     return {
         "cloud_category": F.when(is_cloud, F.lit("AWS")),
         "cloud_type": F.when(is_cloud, F.lit("Workspace")),

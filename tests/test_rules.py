@@ -129,6 +129,9 @@ def test_server_flag_and_cloud_tags(spark):
         _device_row(4, None, hostname="EC2AMAZON1"),
         _device_row(5, None, hostname=""),
         _device_row(6, None, hostname="kasse-straße"),
+        # Word characters are ASCII: a non-ASCII letter after the prefix is a boundary.
+        _device_row(7, None, hostname="ec2amazé1"),
+        _device_row(8, None, hostname="ip-é"),
     ]
     got = {r.id: r for r in devices.stage_devices(_devices(spark, rows), AS_OF).collect()}
     assert got[1].is_server and got[1].cloud_category == "AWS" and got[1].cloud_type == "Workspace"
@@ -137,6 +140,8 @@ def test_server_flag_and_cloud_tags(spark):
     assert got[4].cloud_category is None
     assert got[5].hostname is None and got[5].cloud_type is None
     assert got[6].hostname == "KASSE-STRASSE"
+    assert got[7].cloud_category == "AWS"
+    assert got[8].cloud_category is None
 
 
 LIFECYCLE_SEED = [
