@@ -76,6 +76,15 @@ def ascii_word_boundaries(pattern: str) -> str:
     return pattern.replace(r"\b", ASCII_WORD_BOUNDARY)
 
 
+# The ASCII white-space characters matched by \s.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
+def trim_whitespace(c: Column | str) -> Column:
+    """Trim every ASCII white-space character (not only spaces) at both ends."""
+    return F.trim(_col(c), F.lit(WHITESPACE))
+
+
 def blank_to_null(c: Column | str) -> Column:
     """An empty string becomes NULL; other values pass unchanged."""
     return F.nullif(_col(c), F.lit(""))

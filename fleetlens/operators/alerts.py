@@ -22,6 +22,7 @@ from fleetlens.functions.expressions import (
     epoch_millis_to_ts,
     extract_group,
     null_sentinels,
+    trim_whitespace,
 )
 
 ALERT_KEY = ["alert_uid", "feed", "page_no", "page_pos"]
@@ -334,7 +335,7 @@ def status_text_from(p: Column) -> Column:
     samples = p["samples"]
     pieces = F.regexp_extract_all(samples, F.lit(P.QUOTED_WORDS), 1)
     kept = F.filter(pieces, lambda x: ~x.isin("status", "alert"))
-    cleaned = F.transform(kept, lambda x: F.trim(F.lower(x), F.lit(" \t\n\r\f\u000b")))
+    cleaned = F.transform(kept, lambda x: trim_whitespace(F.lower(x)))
     is_object = samples.startswith("{")
     return F.when((p["@class"] == SCRIPT_CTX) & is_object, F.array_join(cleaned, " - "))
 

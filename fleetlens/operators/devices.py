@@ -19,6 +19,7 @@ from fleetlens.functions.expressions import (
     epoch_millis_to_ts,
     extract_group,
     null_sentinels,
+    trim_whitespace,
 )
 
 STALE_DAYS = 30
@@ -79,7 +80,7 @@ def parse_os_version(os_text: Column) -> dict[str, Column]:
     return {
         "os_build": extract_group(os_text, P.OS_BUILD),
         "os_name": extract_group(os_text, P.OS_NAME),
-        "release_info": F.trim(extract_group(os_text, P.OS_RELEASE)),
+        "release_info": trim_whitespace(extract_group(os_text, P.OS_RELEASE)),
     }
 
 

@@ -293,3 +293,9 @@ def test_eol_flag_defaults(spark):
     )
     got = {r.cycle: (r.is_eol_device, r.is_eol_patch) for r in lifecycle.eol_flags(df, AS_OF).collect()}
     assert got == {"a": (True, True), "b": (True, False), "c": (False, False)}
+
+
+def test_release_token_trims_all_white_space(spark):
+    rows = [_device_row(1, "Microsoft Windows\t10\t10.0.19045"), _device_row(2, "Windows Server 2012\r\n")]
+    got = {r.id: r.release_info for r in devices.stage_devices(_devices(spark, rows), AS_OF).collect()}
+    assert got == {1: "10", 2: "2012"}
