@@ -74,3 +74,16 @@ def test_alert_context_is_parsed_once_per_row(spark, data_root, name):
     plan = _plan(jobs()[name](spark, f"{data_root}/sf0.01"))
     # One parse of the context, plus at most one of its samples object.
     assert plan.count("from_json(") <= 2
+
+
+def test_large_numbering_has_no_single_partition_window_over_rows(spark, data_root):
+    from fleetlens.operators.distributed import number_rows
+
+    logs = spark.read.parquet(f"{data_root}/sf0.01/rmm_activity_logs.parquet").select("id")
+    numbered = number_rows(logs, [("id", False, False)], rows_per_range=500)
+    plan = _plan(numbered)
+    # Rows are numbered in windows partitioned by their range; the only
+    # unpartitioned window runs over one row per range.
+    assert "hashpartitioning(_range" in plan
+    assert numbered.count() == logs.count()
+    assert sorted(r.row_no for r in numbered.collect()) == list(range(1, logs.count() + 1))
