@@ -90,15 +90,21 @@ def blank_to_null(c: Column | str) -> Column:
     return F.nullif(_col(c), F.lit(""))
 
 
-def extract_group(c: Column | str, pattern: str, group: int = 1) -> Column:
+def extract_group(
+    c: Column | str, pattern: str, group: int = 1, may_be_empty: bool = False
+) -> Column:
     """Group ``group`` of the leftmost match of ``pattern``; no match gives NULL.
 
-    ``regexp_extract`` alone returns '' on no match, which would hide a real
-    empty capture, so the match is tested first. ``(?d)`` makes ``.`` stop only
-    at LF, the dot of the rules' original dialect.
+    ``regexp_extract`` returns '' on no match. When the group cannot capture
+    '' (``may_be_empty=False``), '' therefore means no match and one regex
+    pass suffices; otherwise the match is tested first so a real empty capture
+    is kept. ``(?d)`` makes ``.`` stop only at LF, the dot of the rules'
+    original dialect.
     """
     c = _col(c)
     pattern = "(?d)" + pattern
+    if not may_be_empty:
+        return F.nullif(F.regexp_extract(c, pattern, group), F.lit(""))
     return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, group))
 
 

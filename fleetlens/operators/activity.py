@@ -224,7 +224,7 @@ def parse_result(result: Column, job: bool = False) -> dict[str, Column]:
     return {
         "patch_activity_hresult": extract_group(result, P.HRESULT_JOB if job else P.HRESULT),
         "patch_activity_update_source": extract_group(result, P.UPDATE_SOURCE),
-        "patch_activity_message_text": extract_group(result, P.MESSAGE_TEXT),
+        "patch_activity_message_text": extract_group(result, P.MESSAGE_TEXT, may_be_empty=True),
     }
 
 

@@ -79,7 +79,7 @@ def parse_os_version(os_text: Column) -> dict[str, Column]:
     """OS build, the name before it and the short release token (10, 2019, 2012 R2)."""
     return {
         "os_build": extract_group(os_text, P.OS_BUILD),
-        "os_name": extract_group(os_text, P.OS_NAME),
+        "os_name": extract_group(os_text, P.OS_NAME, may_be_empty=True),
         "release_info": trim_whitespace(extract_group(os_text, P.OS_RELEASE)),
     }
 

@@ -28,9 +28,13 @@ from fleetlens.session import ensure_checkpoint_dir
 # A side is broadcast only when a count proves it has at most this many rows.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
-# Rows each numbering range aims at, and the number of rows a single output
-# task expands for one run of identical copies.
+# Rows each numbering range aims at at most; inputs up to SINGLE_WINDOW_ROWS
+# are numbered by one ordered window; above that there are at least as many
+# ranges as shuffle partitions (ranges of MIN_ROWS_PER_RANGE rows or more).
 DEFAULT_ROWS_PER_RANGE = 2_000_000
+SINGLE_WINDOW_ROWS = 100_000
+MIN_ROWS_PER_RANGE = 50_000
+# Rows a single task expands for one run of identical copies.
 COPY_CHUNK = 1_000_000
 
 
@@ -117,8 +121,9 @@ def number_rows(
     its start from the running total of range sizes (one row per range, so a
     bounded broadcast); rows are numbered inside their range; copies are
     expanded back, in chunks so no task expands an unbounded run. When a
-    map-only count proves the input holds at most ``rows_per_range`` rows, the
-    range split and checkpoint are skipped and one ordered window numbers them.
+    count proves there are at most ``SINGLE_WINDOW_ROWS`` distinct rows, the
+    range split is skipped and one ordered window numbers them. The input is
+    computed once: the collapsed rows are checkpointed before anything else.
     """
     ensure_checkpoint_dir(df.sparkSession)
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -139,16 +144,21 @@ def number_rows(
     keyed = grouped.select("*", *keys, F.xxhash64(*[F.col(f"`{c}`") for c in cols]).alias("_h"))
     key_names = [f"_k{i}" for i in range(len(order))] + ["_h"]
 
-    # Size the job from the input rows: a map-only count, no shuffle. It bounds
-    # the distinct rows from above, so ranges never exceed their target size.
-    total = df.count()
-    ranges = max(1, -(-total // max(1, rows_per_range)))
+    # One pass over the (possibly expensive) input: the collapsed rows are
+    # written to reliable storage, and sizing, range sampling and numbering
+    # all read that checkpoint instead of recomputing the input.
+    keyed = keyed.checkpoint(eager=True)
+    stats = keyed.agg(F.count(F.lit(1)).alias("n"), F.max("_copies").alias("m")).first()
+    distinct, longest_run = stats["n"], stats["m"] or 0
+    ranges = max(1, -(-distinct // max(1, rows_per_range)))
+    if ranges == 1 and distinct > min(SINGLE_WINDOW_ROWS, rows_per_range):
+        parallel = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        ranges = max(2, min(parallel, -(-distinct // MIN_ROWS_PER_RANGE)))
     order_cols = [*[F.col(k) for k in key_names], *rest]
 
     if ranges == 1:
-        # The count proves the input fits one range: a single ordered window
-        # over at most ``rows_per_range`` rows, copies included.
-        longest_run = total
+        # The count proves the input is small: a single ordered window over
+        # at most SINGLE_WINDOW_ROWS distinct rows.
         numbered = keyed.withColumns({"_range": F.lit(0), "_before": F.lit(0).cast("long")})
         numbered = numbered.withColumn(
             "_upto",
@@ -158,7 +168,6 @@ def number_rows(
                 )
             ),
         )
-        copy_chunk = max(copy_chunk, total)
     else:
         ranged = keyed.repartitionByRange(ranges, *[F.col(k) for k in key_names]).withColumn(
             "_range", F.spark_partition_id()
@@ -166,7 +175,6 @@ def number_rows(
         # The reliable checkpoint freezes each row's range, so a recomputed
         # task cannot move rows between ranges after their starts are known.
         ranged = ranged.checkpoint(eager=True)
-        longest_run = ranged.agg(F.max("_copies")).first()[0] or 0
         sizes = ranged.groupBy("_range").agg(F.sum("_copies").alias("_size"))
         # One row per range: the running total runs over ``ranges`` rows only.
         starts = sizes.select(

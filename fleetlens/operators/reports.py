@@ -69,19 +69,24 @@ def stale_devices(devices: DataFrame) -> DataFrame:
     )
 
 
+FAILED_INSTALL_COLUMNS = [
+    "id",
+    "date",
+    "device_uid",
+    "device_hostname",
+    "site_name",
+    "patch_activity_patch_title",
+    "patch_activity_kb_id",
+    "patch_activity_hresult",
+    "patch_activity_message_text",
+    "patch_activity_success",
+]
+
+
 def failed_patch_installs(patch_rows: DataFrame) -> DataFrame:
     """Every failed patch attempt with device, client, patch and error details."""
-    return patch_rows.where(F.col("patch_activity_success") == F.lit(False)).select(
-        "id",
-        "date",
-        "device_uid",
-        "device_hostname",
-        "site_name",
-        "patch_activity_patch_title",
-        "patch_activity_kb_id",
-        "patch_activity_hresult",
-        "patch_activity_message_text",
-    )
+    failed = patch_rows.where(F.col("patch_activity_success") == F.lit(False))
+    return failed.select(*FAILED_INSTALL_COLUMNS[:-1])
 
 
 def patch_failures_by_kb(patch_rows: DataFrame) -> DataFrame:

@@ -123,14 +123,29 @@ def slowest_patch_installs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_patch_installs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failed patch attempt, one row per activity id."""
-    return report_ops.failed_patch_installs(distinct_patch_rows(spark, data_dir))
+    return report_ops.failed_patch_installs(
+        distinct_patch_rows(
+            spark,
+            data_dir,
+            report_ops.FAILED_INSTALL_COLUMNS,
+            where=F.col("patch_activity_success") == F.lit(False),
+        )
+    )
 
 
 def patch_failures_by_kb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, failures and failing devices per knowledge-base number and error code."""
-    return report_ops.patch_failures_by_kb(distinct_patch_rows(spark, data_dir))
+    return report_ops.patch_failures_by_kb(
+        distinct_patch_rows(
+            spark,
+            data_dir,
+            ["patch_activity_kb_id", "patch_activity_hresult", "device_uid", "patch_activity_success"],
+        )
+    )
 
 
 def patch_outcomes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: attempts, successes, failures and median install minutes."""
-    return report_ops.patch_outcomes_by_day(distinct_patch_rows(spark, data_dir))
+    return report_ops.patch_outcomes_by_day(
+        distinct_patch_rows(spark, data_dir, ["date", "install_minutes", "patch_activity_success"])
+    )

@@ -82,18 +82,27 @@ def staged_job_logs(spark: SparkSession, data_dir: str, as_of: dt.datetime) -> D
     return staged.withColumns(account_ops.lineage(PRODUCT, "activity_logs_job", ORIGIN, as_of))
 
 
-def distinct_patch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One parsed row per distinct id among all 'patch' logs (copies share an id).
-
-    Copies are dropped on the raw rows, before the JSON is parsed; the
-    aggregation combines map-side, so a hot id costs one row per task.
+def distinct_patch_rows(
+    spark: SparkSession, data_dir: str, columns: list[str], where=None
+) -> DataFrame:
+    """``columns`` of one parsed row per distinct id among all 'patch' logs.
+
+    Rows sharing an id are identical copies, so parsing before de-duplicating
+    gives the same rows; de-duplicating the few projected columns keeps the
+    shuffle narrow (the raw JSON text never crosses it), and the aggregation
+    combines map-side, so a hot id costs one row per task. ``install_minutes``
+    may be asked for as a column; ``where`` (a Column) filters before the
+    shuffle, which is equivalent because copies are identical.
     """
     logs = raw(spark, data_dir, "rmm_activity_logs").where(F.col("category") == "patch")
-    unique = logs.dropDuplicates(["id"])
-    staged = activity_ops.stage_log_details(activity_ops.normalize_activity_logs(unique))
-    return staged.withColumn(
+    staged = activity_ops.stage_log_details(activity_ops.normalize_activity_logs(logs))
+    staged = staged.withColumn(
         "install_minutes",
         activity_ops.install_minutes_from_ts(
             F.col("patch_activity_patch_install_start"), F.col("patch_activity_patch_install_end")
         ),
     )
+    if where is not None:
+        staged = staged.where(where)
+    keep = ["id"] + [c for c in columns if c != "id"]
+    return staged.select(*keep).dropDuplicates(["id"])

@@ -57,12 +57,18 @@ def test_patch_mart_without_device_broadcast_matches_reference(spark, data_root,
     monkeypatch.setattr(marts, "DEVICE_BROADCAST_ROWS", 10)
     monkeypatch.setattr(marts, "HOT_DEVICE_ROWS", 2)
     data_dir = f"{data_root}/sf0.01"
+    as_of = common.run_as_of(spark)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        df = jobs()["patch_events_mart"](spark, data_dir)
-        plan = _plan(df)
+        rows = marts._patch_event_rows(
+            common.staged_patch_logs(spark, data_dir, as_of),
+            common.staged_devices(spark, data_dir, as_of),
+            common.staged_lifecycle(spark, data_dir),
+            as_of,
+        )
+        plan = _plan(rows)
         assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
-        got = oracle.spark_rows(df)
+        got = oracle.spark_rows(jobs()["patch_events_mart"](spark, data_dir))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     want = oracle.duck_rows(oracle.duck(data_dir), oracle.reference_sql("patch_events_mart"))
