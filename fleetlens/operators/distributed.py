@@ -7,9 +7,10 @@ in one task).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -147,8 +148,12 @@ def number_rows(
     # One pass over the (possibly expensive) input: the collapsed rows are
     # written to reliable storage, and sizing, range sampling and numbering
     # all read that checkpoint instead of recomputing the input.
-    keyed = keyed.checkpoint(eager=True)
-    stats = keyed.agg(F.count(F.lit(1)).alias("n"), F.max("_copies").alias("m")).first()
+    # The sizes are observed while the checkpoint is written: no extra job.
+    sizes_seen = Observation(f"number_rows_{uuid.uuid4().hex}")
+    keyed = keyed.observe(
+        sizes_seen, F.count(F.lit(1)).alias("n"), F.max("_copies").alias("m")
+    ).checkpoint(eager=True)
+    stats = sizes_seen.get
     distinct, longest_run = stats["n"], stats["m"] or 0
     ranges = max(1, -(-distinct // max(1, rows_per_range)))
     if ranges == 1 and distinct > min(SINGLE_WINDOW_ROWS, rows_per_range):
