@@ -86,9 +86,6 @@ def normalize_sites(raw: DataFrame) -> DataFrame:
     )
 
 
-VARIABLE_COLUMNS = ["id", "name", "value", "masked", "site_uid", "site_name"]
-
-
 def account_variables(variables: DataFrame, account: DataFrame) -> DataFrame:
     """Account-level variables (no site) stamped with the account's uid and name.
 

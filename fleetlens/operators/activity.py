@@ -73,15 +73,6 @@ EPOCH_DETAIL_KEYS = {
     "patch_update.start_date",
 }
 
-PARSED_COLUMNS = [
-    "patch_activity_info",
-    "patch_activity_hresult",
-    "patch_activity_update_source",
-    "patch_activity_message_text",
-    "patch_activity_patch_title",
-    "patch_activity_kb_id",
-]
-
 # Trailing windows of the two staging presets, in days.
 PRESETS = {"patch": (["patch"], 3), "job": (["job"], 45)}
 

@@ -15,7 +15,6 @@ from fleetlens.functions import patterns as P
 from fleetlens.functions.expressions import (
     as_of_literal,
     ascii_word_boundaries,
-    blank_to_null,
     epoch_millis_to_ts,
     extract_group,
     null_sentinels,
@@ -228,8 +227,3 @@ def stage_devices(raw: DataFrame, as_of: dt.datetime, lineage: dict[str, Column]
     if lineage:
         normalized = normalized.withColumns(lineage)
     return enrich_devices(normalized, as_of)
-
-
-def hostname_for_tags(hostname: Column) -> Column:
-    """Hostname as the cloud rule reads it: upper-cased, '' as NULL."""
-    return blank_to_null(F.upper(hostname))

@@ -88,7 +88,10 @@ def test_sentinel_os_text_is_missing(spark):
 )
 def test_single_patterns(spark, pattern, text, expected):
     df = spark.createDataFrame([(text,)], "t string")
-    assert df.select(extract_group(F.col("t"), pattern)).first()[0] == expected
+    # The message and the OS name are the two groups that can capture ''.
+    may_be_empty = pattern in (P.MESSAGE_TEXT, P.OS_NAME)
+    got = df.select(extract_group(F.col("t"), pattern, may_be_empty=may_be_empty)).first()[0]
+    assert got == expected
 
 
 def test_humanize_and_percentage_and_staleness(spark):
