@@ -145,20 +145,33 @@ def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write staged devices as a dated snapshot in each format and prove the round trip.
 
     One row per format: the relative path, rows read back and whether they equal
-    the staged rows as a bag (timestamps to the microsecond).
+    the staged rows as a bag (timestamps to the microsecond). Devices are
+    staged for the Parquet snapshot, which is checked against them; the other
+    formats are written from that snapshot and compared with it.
     """
     as_of = run_as_of(spark)
-    staged = _devices(spark, data_dir)
     root = snapshot_root(spark)
+    staged = _devices(spark, data_dir)
+    parquet_path = sinks.write_snapshot(staged, root, PRODUCT, "devices", ORIGIN, as_of, "parquet")
+    written = read_snapshot(spark, parquet_path, "parquet", staged).select(*staged.columns)
     rows = []
     for fmt in SNAPSHOT_FORMATS:
-        path = sinks.write_snapshot(staged, root, PRODUCT, "devices", ORIGIN, as_of, fmt)
-        back = read_snapshot(spark, path, fmt, staged).select(*staged.columns)
-        count = back.count()
-        missing = staged.exceptAll(back).limit(1).count()
-        extra = back.exceptAll(staged).limit(1).count()
+        path = parquet_path
+        if fmt != "parquet":
+            path = sinks.write_snapshot(written, root, PRODUCT, "devices", ORIGIN, as_of, fmt)
+        back = read_snapshot(spark, path, fmt, written).select(*written.columns)
+        # Parquet is checked against the staged rows themselves, the other
+        # formats against the Parquet snapshot (equal to them when that holds).
+        expected = staged if fmt == "parquet" else written
+        missing = expected.exceptAll(back).limit(1).count()
+        extra = back.exceptAll(expected).limit(1).count()
         rows.append(
-            (fmt, snapshot_path(PRODUCT, "devices", ORIGIN, as_of, fmt), count, missing == 0 and extra == 0)
+            (
+                fmt,
+                snapshot_path(PRODUCT, "devices", ORIGIN, as_of, fmt),
+                back.count(),
+                missing == 0 and extra == 0,
+            )
         )
     return spark.createDataFrame(
         rows, "format string, path string, row_count bigint, values_equal boolean"
