@@ -158,3 +158,59 @@ def alert_labels_by_client(labelled: DataFrame) -> DataFrame:
     """Distinct alerts per client and label."""
     pairs = labelled.select("client", "alert_label", "alert_uid").distinct()
     return pairs.groupBy("client", "alert_label").agg(F.count(F.lit(1)).cast("long").alias("alerts"))
+
+
+def os_release_summary(device_mart: DataFrame) -> DataFrame:
+    """Per OS family, release token and edition: distinct devices and those past end of life."""
+    keys = ["OS Type", "OS Release Info", "OS Release Edition"]
+    per_device = device_mart.groupBy(*[F.col(f"`{k}`") for k in keys], F.col("UID")).agg(
+        F.max(F.col("`Is EOL`").cast("int")).alias("eol")
+    )
+    summary = per_device.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(
+        F.count("UID").alias("devices"),
+        F.count(F.when(F.col("eol") == 1, F.col("UID"))).alias("eol_devices"),
+    )
+    return summary.select(
+        F.col("`OS Type`").alias("os_type"),
+        F.col("`OS Release Info`").alias("release_info"),
+        F.col("`OS Release Edition`").alias("os_release_edition"),
+        F.col("devices").cast("long"),
+        F.col("eol_devices").cast("long"),
+    )
+
+
+def site_device_reconciliation(sites: DataFrame, devices: DataFrame) -> DataFrame:
+    """Per site: the device count the site record reports against the device rows landed.
+
+    ``listed_devices`` counts distinct device uids staged under the site's uid;
+    ``difference`` is reported minus listed. Sites without devices show 0.
+    """
+    per_site = devices.groupBy(F.col("site_uid").alias("uid")).agg(
+        F.count(F.lit(1)).alias("device_rows"),
+        F.countDistinct("uid").alias("listed_devices"),
+    )
+    joined = sites.select("uid", "name", "num_of_total_devices").join(per_site, "uid", "left")
+    return joined.select(
+        F.col("uid").alias("site_uid"),
+        F.col("name").alias("site_name"),
+        F.col("num_of_total_devices").alias("reported_devices"),
+        F.coalesce(F.col("device_rows"), F.lit(0)).cast("long").alias("device_rows"),
+        F.coalesce(F.col("listed_devices"), F.lit(0)).cast("long").alias("listed_devices"),
+        (F.col("num_of_total_devices") - F.coalesce(F.col("listed_devices"), F.lit(0))).alias(
+            "difference"
+        ),
+    )
+
+
+def alerts_by_day(alerts: DataFrame) -> DataFrame:
+    """Per UTC day of the alert time, feed and priority: distinct alerts and muted ones."""
+    dated = alerts.where(F.col("timestamp").isNotNull()).select(
+        F.to_date("timestamp").alias("day"), "feed", "priority", "alert_uid", "muted"
+    )
+    per_alert = dated.groupBy("day", "feed", "priority", "alert_uid").agg(
+        F.max(F.col("muted").cast("int")).alias("muted")
+    )
+    return per_alert.groupBy("day", "feed", "priority").agg(
+        F.count(F.lit(1)).alias("alerts"),
+        F.count(F.when(F.col("muted") == 1, F.lit(1))).alias("muted_alerts"),
+    )

@@ -123,3 +123,8 @@ def alert_labels_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
         "alert_label",
     )
     return report_ops.alert_labels_by_client(labelled)
+
+
+def alerts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day, feed and priority: distinct alerts and muted alerts."""
+    return report_ops.alerts_by_day(alert_ops.normalize_alerts(_alerts(spark, data_dir)))

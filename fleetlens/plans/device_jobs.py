@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.functions.expressions import null_sentinels as replace_sentinels
+from fleetlens.operators import account as account_ops
 from fleetlens.operators import devices as device_ops
 from fleetlens.operators import marts as mart_ops
 from fleetlens.operators import reports as report_ops
@@ -124,6 +125,17 @@ def eol_devices_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_ops.eol_devices_by_client(device_lifecycle_mart(spark, data_dir))
 
 
+def os_release_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per OS family, release and edition: devices and devices past end of life."""
+    return report_ops.os_release_summary(device_lifecycle_mart(spark, data_dir))
+
+
+def site_device_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site: reported device count against the device rows actually landed."""
+    sites = account_ops.normalize_sites(raw(spark, data_dir, "rmm_sites"))
+    return report_ops.site_device_reconciliation(sites, _devices(spark, data_dir))
+
+
 def patch_compliance_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client: device rows, mean patch percentage and stale-device counts."""
     return report_ops.patch_compliance_by_client(_devices(spark, data_dir))
