@@ -67,7 +67,7 @@ def join_splitting_hot_keys(
     the matching ``small`` rows, so no single task receives a hot key; all
     other rows take an ordinary shuffle join. There are at most
     ``rows(big) / hot_rows`` hot keys, and their ``small`` rows are counted
-    before they are broadcast.
+    before they are broadcast (too many: a plain shuffle join instead).
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
@@ -75,7 +75,9 @@ def join_splitting_hot_keys(
     hot = counts.where(F.col("count") > hot_rows).select(F.col(big_key).alias("_hot"))
     hot_small = small.join(F.broadcast(hot), small[small_key] == hot["_hot"], "left_semi")
     if hot_small.limit(max_broadcast_rows + 1).count() > max_broadcast_rows:
-        raise ValueError("the rows of the hot keys are too many to broadcast")
+        # The hot keys match too many rows to broadcast: a plain shuffle join,
+        # whose skewed partitions AQE's skew-join handling splits.
+        return big.join(small, big[big_key] == small[small_key], how)
     is_hot = big.join(F.broadcast(hot), big[big_key] == hot["_hot"], "left_semi")
     not_hot = big.join(F.broadcast(hot), big[big_key] == hot["_hot"], "left_anti")
     hot_part = is_hot.join(F.broadcast(hot_small), is_hot[big_key] == hot_small[small_key], how)
