@@ -96,16 +96,17 @@ def extract_group(
     """Group ``group`` of the leftmost match of ``pattern``; no match gives NULL.
 
     ``regexp_extract`` returns '' on no match. When the group cannot capture
-    '' (``may_be_empty=False``), '' therefore means no match and one regex
-    pass suffices; otherwise the match is tested first so a real empty capture
-    is kept. ``(?d)`` makes ``.`` stop only at LF, the dot of the rules'
-    original dialect.
+    '' (``may_be_empty=False``), '' therefore means no match. Otherwise the
+    first element of all matches is taken, which is NULL when there is none
+    and keeps a real empty capture. Either way the text is scanned once.
+    ``(?d)`` makes ``.`` stop only at LF, the dot of the rules' original
+    dialect.
     """
     c = _col(c)
     pattern = "(?d)" + pattern
     if not may_be_empty:
         return F.nullif(F.regexp_extract(c, pattern, group), F.lit(""))
-    return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, group))
+    return F.try_element_at(F.regexp_extract_all(c, F.lit(pattern), F.lit(group)), F.lit(1))
 
 
 def null_sentinels(
