@@ -13,6 +13,17 @@ from fleetlens.sources.sinks import publish_snapshot_and_table
 
 ALERT_TABLE = "stg_rmm_alerts"
 
+# DuckDB reference for response_actions_json; its JSON text differs in spacing,
+# so it is compared as parsed JSON rather than as text.
+RESPONSE_ACTIONS_JSON_SQL = """
+SELECT alertUid AS alert_uid, feed, page_no, page_pos,
+       CASE WHEN responseActions IS NULL
+            THEN '[{"action_time": 0, "action_type": null, "description": null, '
+                 || '"action_reference": null, "action_reference_int": null}]'
+            ELSE CAST(to_json(responseActions) AS VARCHAR) END AS response_actions_json
+FROM rmm_alerts
+"""
+
 
 def _key() -> list:
     """The alert row key under its staged names."""
