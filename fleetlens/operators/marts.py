@@ -143,6 +143,7 @@ def lifecycle_unmatched_devices(devices: DataFrame, lifecycle: DataFrame) -> Dat
 def _patch_event_rows(
     patch_logs: DataFrame, devices: DataFrame, lifecycle: DataFrame, as_of: dt.datetime
 ) -> DataFrame:
+    """Patch logs joined to their device and to every support row of the device's build."""
     device_cols = [
         "uid", "os_name", "os_type", "os_build", "local_timezone", "last_reboot", "type",
         "creation_date", "patch_status", "patch_status_percentage",
