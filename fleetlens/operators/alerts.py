@@ -168,7 +168,7 @@ def resolved_alert_lookback(
     """
     cutoff = F.timestamp_add("DAY", F.lit(-(monitor_history_age - 2)), as_of_literal(as_of))
     pages = resolved.groupBy("page_no").agg(F.max("timestamp").alias("_newest"))
-    first_page = resolved.select(F.min("page_no")).scalar()
+    first_page = pages.select(F.min("page_no")).scalar()
     stale = pages.where((F.col("page_no") > first_page) & (F.col("_newest") < cutoff))
     stop_page = stale.select(F.min("page_no")).scalar()
     return resolved.where(

@@ -55,6 +55,9 @@ def read_json_records(
     """Read unpaged JSON documents: a top-level array of records or one object.
 
     Arrays keep their order as ``doc_pos`` (0-based) so feed order survives.
+    Each document is read whole by one task, which suits the small reference
+    feeds this is for (support dates, the account record); paged entity data
+    goes through ``read_pages`` instead, one page file per record batch.
     """
     if isinstance(record_schema, str):
         record_schema = schemas.as_struct(record_schema)
@@ -83,6 +86,8 @@ def read_asset_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Every column is read as text under the header's own names; a blank cell
     becomes NULL. Quotes inside cells are doubled in the file (RFC 4180).
+    Cells may span lines, so a file cannot be split between tasks: large
+    exports should land as several files, which are read in parallel.
     """
     return (
         spark.read.option("header", True)
