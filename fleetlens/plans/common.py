@@ -12,7 +12,7 @@ from fleetlens.operators import activity as activity_ops
 from fleetlens.operators import devices as device_ops
 from fleetlens.operators import lifecycle as lifecycle_ops
 from fleetlens.session import output_root
-from fleetlens.sources.landed import read_table
+from fleetlens.sources.landed import read_landed_json, read_table
 
 # The run instant used when the session does not set ``spark.fleetlens.asOf``:
 # the end of the landed activity (UTC, whole seconds).
@@ -39,7 +39,14 @@ def snapshot_root(spark: SparkSession) -> str:
 
 
 def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A landed table read with its declared schema."""
+    """A landed table read with its declared schema.
+
+    ``spark.fleetlens.landingFormat`` chooses the landing: ``parquet`` (the
+    default; one ``<name>.parquet`` dataset per table) or ``json`` (page
+    envelopes and feed documents under ``<name>/``, see ``read_landed_json``).
+    """
+    if spark.conf.get("spark.fleetlens.landingFormat", "parquet") == "json":
+        return read_landed_json(spark, data_dir, name)
     return read_table(spark, data_dir, name)
 
 

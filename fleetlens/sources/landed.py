@@ -16,7 +16,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_pages(
-    spark: SparkSession, path: str, entity: str, record_schema: StructType | str
+    spark: SparkSession,
+    path: str,
+    entity: str,
+    record_schema: StructType | str,
+    folder_fields: list[StructField] | None = None,
 ) -> DataFrame:
     """Turn landed JSON page envelopes into one row per entity.
 
@@ -29,8 +33,10 @@ def read_pages(
     """
     if isinstance(record_schema, str):
         record_schema = schemas.as_struct(record_schema)
+    folders = list(folder_fields or [])
     envelope = StructType(
-        [
+        folders
+        + [
             StructField("page_no", LongType()),
             StructField(
                 "pageDetails", StructType.fromDDL("nextPageUrl STRING")
@@ -40,9 +46,12 @@ def read_pages(
     )
     pages = spark.read.schema(envelope).option("multiLine", True).json(path)
     exploded = pages.select(
-        F.col("page_no"), F.posexplode(F.col(f"`{entity}`")).alias("page_pos", "rec")
+        *[f.name for f in folders],
+        F.col("page_no"),
+        F.posexplode(F.col(f"`{entity}`")).alias("page_pos", "rec"),
     )
     return exploded.select(
+        *[f.name for f in folders],
         "page_no",
         F.col("page_pos").cast("int").alias("page_pos"),
         *[F.col("rec")[f.name].alias(f.name) for f in record_schema.fields],
@@ -54,7 +63,8 @@ def read_json_records(
 ) -> DataFrame:
     """Read unpaged JSON documents: a top-level array of records or one object.
 
-    Arrays keep their order as ``doc_pos`` (0-based) so feed order survives.
+    Arrays keep their order as ``doc_pos`` (0-based) so feed order survives;
+    ``key=value`` folders of the layout come back as columns.
     Each document is read whole by one task, which suits the small reference
     feeds this is for (support dates, the account record); paged entity data
     goes through ``read_pages`` instead, one page file per record batch.
@@ -66,9 +76,10 @@ def read_json_records(
     as_array = F.from_json(body, ArrayType(record_schema))
     as_object = F.from_json(body, record_schema)
     records = F.when(body.startswith("["), as_array).otherwise(F.array(as_object))
-    exploded = text.select(F.posexplode(records).alias("doc_pos", "rec"))
+    folders = [c for c in text.columns if c != "value"]
+    exploded = text.select(*folders, F.posexplode(records).alias("doc_pos", "rec"))
     return exploded.select(
-        "doc_pos", *[F.col("rec")[f.name].alias(f.name) for f in record_schema.fields]
+        *folders, "doc_pos", *[F.col("rec")[f.name].alias(f.name) for f in record_schema.fields]
     )
 
 
@@ -99,3 +110,48 @@ def read_asset_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("mode", "FAILFAST")
         .csv(path)
     )
+
+
+# Landed tables that arrive as paged JSON envelopes, and the array key of each.
+PAGED_ENTITIES = {
+    "rmm_sites": "sites",
+    "rmm_variables": "variables",
+    "rmm_devices": "devices",
+    "rmm_alerts": "alerts",
+    "rmm_activity_logs": "activities",
+}
+
+# Columns the layout supplies (folders, positions) rather than the records.
+_LAYOUT_COLUMNS = {"feed", "feed_pos", "page_no", "page_pos", "position"}
+
+
+def read_landed_json(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """One landed table delivered as JSON, with the same columns as its Parquet form.
+
+    Layout under ``<base_dir>/<name>/``:
+
+    * paged entities (sites, variables, devices, activity logs): ``page_no=<n>/``
+      folders of envelopes; alerts add a ``feed=<open|resolved>/`` level;
+    * the account: one JSON object;
+    * support feeds: ``feed=<name>/`` folders holding one JSON array each
+      (``feed_pos`` is the 1-based array position), or one array for the
+      release feed;
+    * the product list: one JSON array of names;
+    * the asset export: CSV files with a header.
+    """
+    path = f"{base_dir.rstrip('/')}/{name}"
+    schema = schemas.as_struct(schemas.RAW_TABLES[name])
+    columns = schema.fieldNames()
+    record = StructType([f for f in schema.fields if f.name not in _LAYOUT_COLUMNS])
+    if name in PAGED_ENTITIES:
+        folders = [StructField("feed", StringType())] if "feed" in columns else []
+        rows = read_pages(spark, path, PAGED_ENTITIES[name], record, folders)
+        return rows.select(*columns)
+    if name == "eol_products":
+        return read_product_list(spark, path)
+    if name == "asset_export":
+        return read_asset_csv(spark, path).select(*columns)
+    docs = read_json_records(spark, path, record)
+    if "feed_pos" in columns:
+        docs = docs.withColumn("feed_pos", (F.col("doc_pos") + 1).cast("int"))
+    return docs.select(*columns)
