@@ -13,15 +13,20 @@ from fleetlens.session import work_dir
 from fleetlens.streaming.streams import start_alert_stream, start_patch_log_stream
 
 
+def _landing(spark: SparkSession, data_dir: str, table: str) -> dict:
+    """Where and how a table lands, following ``spark.fleetlens.landingFormat``."""
+    if spark.conf.get("spark.fleetlens.landingFormat", "parquet") == "json":
+        return {"source": f"{data_dir.rstrip('/')}/{table}", "source_format": "json"}
+    return {"source": data_dir, "file_glob": f"{table}.parquet"}
+
+
 def patch_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patch activity staged from the activity-log table read as a stream, once per id."""
     base = work_dir(spark, "patch_log_stream")
+    landing = _landing(spark, data_dir, "rmm_activity_logs")
+    source = landing.pop("source")
     query = start_patch_log_stream(
-        spark,
-        data_dir,
-        f"{base}/out",
-        f"{base}/checkpoint",
-        file_glob="rmm_activity_logs.parquet",
+        spark, source, f"{base}/out", f"{base}/checkpoint", **landing
     )
     query.awaitTermination()
     return spark.read.parquet(f"{base}/out")
@@ -30,9 +35,9 @@ def patch_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_stream_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert labels from the alert table read as a stream."""
     base = work_dir(spark, "alert_stream_classify")
-    query = start_alert_stream(
-        spark, data_dir, f"{base}/out", f"{base}/checkpoint", file_glob="rmm_alerts.parquet"
-    )
+    landing = _landing(spark, data_dir, "rmm_alerts")
+    source = landing.pop("source")
+    query = start_alert_stream(spark, source, f"{base}/out", f"{base}/checkpoint", **landing)
     query.awaitTermination()
     return spark.read.schema(
         "alert_uid STRING, feed STRING, page_no BIGINT, page_pos INT, alert_class STRING, "

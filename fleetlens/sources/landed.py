@@ -29,8 +29,19 @@ def read_pages(
     landing wrote one, else from a ``page_no=<n>`` folder of the landing layout.
     Output: ``page_no``, ``page_pos`` (0-based index in the array) and the record
     fields. A page without the array, or with an empty one, gives no rows;
-    repeated records are kept; unknown fields are ignored.
+    repeated records are kept; unknown fields are ignored. ``folder_fields``
+    names further ``key=value`` folder levels of the layout (such as the alert
+    feed) to return as columns before ``page_no``.
     """
+    envelope, folders = page_envelope(entity, record_schema, folder_fields)
+    pages = spark.read.schema(envelope).option("multiLine", True).json(path)
+    return explode_pages(pages, entity, record_schema, folders)
+
+
+def page_envelope(
+    entity: str, record_schema: StructType | str, folder_fields: list[StructField] | None = None
+) -> tuple[StructType, list[StructField]]:
+    """The declared schema of one page file (plus its folder fields)."""
     if isinstance(record_schema, str):
         record_schema = schemas.as_struct(record_schema)
     folders = list(folder_fields or [])
@@ -38,20 +49,30 @@ def read_pages(
         folders
         + [
             StructField("page_no", LongType()),
-            StructField(
-                "pageDetails", StructType.fromDDL("nextPageUrl STRING")
-            ),
+            StructField("pageDetails", StructType.fromDDL("nextPageUrl STRING")),
             StructField(entity, ArrayType(record_schema)),
         ]
     )
-    pages = spark.read.schema(envelope).option("multiLine", True).json(path)
+    return envelope, folders
+
+
+def explode_pages(
+    pages: DataFrame,
+    entity: str,
+    record_schema: StructType | str,
+    folders: list[StructField] | None = None,
+) -> DataFrame:
+    """One row per array element of page envelopes (batch or streaming frame)."""
+    if isinstance(record_schema, str):
+        record_schema = schemas.as_struct(record_schema)
+    names = [f.name for f in folders or []]
     exploded = pages.select(
-        *[f.name for f in folders],
+        *names,
         F.col("page_no"),
         F.posexplode(F.col(f"`{entity}`")).alias("page_pos", "rec"),
     )
     return exploded.select(
-        *[f.name for f in folders],
+        *names,
         "page_no",
         F.col("page_pos").cast("int").alias("page_pos"),
         *[F.col("rec")[f.name].alias(f.name) for f in record_schema.fields],

@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pyspark.sql.types import StringType, StructField, StructType
+
 from fleetlens import schemas
 from fleetlens.operators import activity as activity_ops
 from fleetlens.operators import alerts as alert_ops
+from fleetlens.sources.landed import PAGED_ENTITIES, explode_pages, page_envelope
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -22,15 +25,33 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 def _file_stream(
     spark: SparkSession,
     source: str,
-    schema: str,
+    table: str,
     max_files_per_trigger: int | None,
     file_glob: str | None = None,
+    source_format: str = "parquet",
 ) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    """Raw rows of one landed table read as a file stream.
+
+    ``parquet`` reads files of raw rows; ``json`` reads page envelopes (the
+    JSON landing layout) and explodes them into the same raw columns.
+    """
+    schema = schemas.RAW_TABLES[table]
+    if source_format == "json":
+        record = schemas.as_struct(schema)
+        columns = record.fieldNames()
+        fields = [f for f in record.fields if f.name not in ("feed", "page_no", "page_pos")]
+        folders = [StructField("feed", StringType())] if "feed" in columns else []
+        envelope, folders = page_envelope(PAGED_ENTITIES[table], StructType(fields), folders)
+        reader = spark.readStream.schema(envelope).option("multiLine", True)
+    else:
+        reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if source_format == "json":
+        pages = reader.json(source)
+        return explode_pages(pages, PAGED_ENTITIES[table], StructType(fields), folders).select(*columns)
     return reader.parquet(source)
 
 
@@ -72,11 +93,13 @@ def start_patch_log_stream(
     use_rocksdb: bool = True,
     name: str | None = None,
     file_glob: str | None = None,
+    source_format: str = "parquet",
 ) -> StreamingQuery:
     """Stage patch activity continuously from landed activity-log files.
 
     ``source`` is a folder of raw activity-log Parquet files (``file_glob``
-    picks the files by name when the folder holds other tables). With
+    picks the files by name when the folder holds other tables), or of JSON
+    page envelopes with ``source_format="json"``. With
     ``use_rocksdb`` the id state is kept in RocksDB, off the JVM heap, which a
     state of every id ever seen needs at scale (set before the first start; a
     checkpoint keeps the provider it was created with).
@@ -85,7 +108,9 @@ def start_patch_log_stream(
         "spark.sql.streaming.stateStore.providerClass", ""
     ).endswith("RocksDBStateStoreProvider"):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    logs = _file_stream(spark, source, schemas.ACTIVITY_LOGS, max_files_per_trigger, file_glob)
+    logs = _file_stream(
+        spark, source, "rmm_activity_logs", max_files_per_trigger, file_glob, source_format
+    )
     return _start(patch_log_rows(logs), output, checkpoint, available_now, name)
 
 
@@ -106,7 +131,10 @@ def start_alert_stream(
     max_files_per_trigger: int | None = None,
     name: str | None = None,
     file_glob: str | None = None,
+    source_format: str = "parquet",
 ) -> StreamingQuery:
     """Label alerts as they land, with the same rules as the batch classifier."""
-    alerts = _file_stream(spark, source, schemas.ALERTS, max_files_per_trigger, file_glob)
+    alerts = _file_stream(
+        spark, source, "rmm_alerts", max_files_per_trigger, file_glob, source_format
+    )
     return _start(alert_label_rows(alerts), output, checkpoint, available_now, name)

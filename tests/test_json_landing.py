@@ -22,6 +22,8 @@ JOBS = [
     "lifecycle_advisory",
     "product_catalog",
     "eol_devices_by_client",
+    "patch_log_stream",
+    "alert_stream_classify",
 ]
 
 
