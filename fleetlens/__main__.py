@@ -45,9 +45,24 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--as-of", help="run instant, 'yyyy-MM-dd HH:mm:ss' UTC")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument(
+        "--refresh",
+        action="store_true",
+        help="run every staging flow over DATA_DIR (given as the job argument), then the marts",
+    )
     args = parser.parse_args(argv)
 
     jobs = available_jobs()
+    if args.refresh:
+        from fleetlens.plans.flows import refresh
+        from fleetlens.session import build_session
+
+        spark = build_session(args.master)
+        if args.as_of:
+            spark.conf.set("spark.fleetlens.asOf", args.as_of)
+        for table, rows in refresh(spark, args.job).items():
+            print(f"{table:32s} {rows}")
+        return 0
     if args.list or not args.job:
         for name in sorted(jobs):
             doc = (jobs[name].__doc__ or "").strip().splitlines()

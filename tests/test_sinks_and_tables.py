@@ -129,3 +129,15 @@ def test_upsert_windows_rerun_and_resume(spark, scratch):
     assert "0005" not in {r.id for r in read_merged(spark, target, schema).collect()}
     redone = upsert_by_key(spark, partial, target, "w3")
     assert sorted(r.id for r in redone.collect()) == ["0001", "0002", "0003", "0004", "0005"]
+
+
+def test_refresh_stages_everything_then_builds_marts_from_tables(spark, data_root):
+    from fleetlens.plans import activity_jobs, device_jobs
+    from fleetlens.plans.flows import PATCH_MART_TABLE, refresh
+
+    data_dir = f"{data_root}/sf0.001"
+    counts = refresh(spark, data_dir)
+    assert counts["devices"] == device_jobs.stage_devices(spark, data_dir).count()
+    from_tables = spark.table(PATCH_MART_TABLE).drop("id")
+    direct = activity_jobs.patch_events_mart(spark, data_dir).drop("id")
+    assert sorted(from_tables.collect(), key=str) == sorted(direct.collect(), key=str)
