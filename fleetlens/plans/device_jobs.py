@@ -162,7 +162,8 @@ def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     formats are written from that snapshot and compared with it.
     """
     as_of = run_as_of(spark)
-    root = snapshot_root(spark)
+    # Its own root, so the check never races the device staging job's snapshot.
+    root = snapshot_root(spark) + "/round_trip"
     staged = _devices(spark, data_dir)
     parquet_path = sinks.write_snapshot(staged, root, PRODUCT, "devices", ORIGIN, as_of, "parquet")
     written = read_snapshot(spark, parquet_path, "parquet", staged).select(*staged.columns)
