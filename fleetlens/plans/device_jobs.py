@@ -7,7 +7,9 @@ staged devices; Catalyst prunes the scan to the columns each one needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from fleetlens.functions.expressions import null_sentinels as replace_sentinels
 from fleetlens.operators import account as account_ops
@@ -165,25 +167,33 @@ def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     # Its own root, so the check never races the device staging job's snapshot.
     root = snapshot_root(spark) + "/round_trip"
     staged = _devices(spark, data_dir)
-    parquet_path = sinks.write_snapshot(staged, root, PRODUCT, "devices", ORIGIN, as_of, "parquet")
+    # The staged rows' fingerprint is observed while the Parquet snapshot is
+    # written, so the devices are staged once.
+    seen = Observation(f"staged_devices_{uuid.uuid4().hex}")
+    observed = staged.observe(seen, *sinks.fingerprint_columns(staged))
+    parquet_path = sinks.write_snapshot(observed, root, PRODUCT, "devices", ORIGIN, as_of, "parquet")
+    staged_print = (seen.get["n"], seen.get["a"], seen.get["b"])
     written = read_snapshot(spark, parquet_path, "parquet", staged).select(*staged.columns)
+    # Parquet is checked against the staged rows themselves, the other formats
+    # against the Parquet snapshot (equal to them when that holds). Bags are
+    # compared by fingerprint: one aggregation each, no shuffle of the rows.
+    written_print = sinks.bag_fingerprint(written)
     rows = []
     for fmt in SNAPSHOT_FORMATS:
         path = parquet_path
+        expected = staged_print
+        back_print = written_print
         if fmt != "parquet":
             path = sinks.write_snapshot(written, root, PRODUCT, "devices", ORIGIN, as_of, fmt)
-        back = read_snapshot(spark, path, fmt, written).select(*written.columns)
-        # Parquet is checked against the staged rows themselves, the other
-        # formats against the Parquet snapshot (equal to them when that holds).
-        expected = staged if fmt == "parquet" else written
-        missing = expected.exceptAll(back).limit(1).count()
-        extra = back.exceptAll(expected).limit(1).count()
+            back = read_snapshot(spark, path, fmt, written).select(*written.columns)
+            expected = written_print
+            back_print = sinks.bag_fingerprint(back)
         rows.append(
             (
                 fmt,
                 snapshot_path(PRODUCT, "devices", ORIGIN, as_of, fmt),
-                back.count(),
-                missing == 0 and extra == 0,
+                back_print[0],
+                back_print == expected,
             )
         )
     return spark.createDataFrame(

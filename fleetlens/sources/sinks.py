@@ -117,6 +117,26 @@ def read_snapshot(spark, path: str, fmt: str, like: DataFrame) -> DataFrame:
     return raw.withColumns(restored) if restored else raw
 
 
+def bag_fingerprint(df: DataFrame) -> tuple:
+    """An order-independent fingerprint of the rows of ``df`` as a bag.
+
+    Row count plus the exact (decimal) sums of two different 64-bit hashes of
+    every row: equal bags give equal fingerprints, and different bags collide
+    only with negligible probability. It is one map-side-combined aggregation,
+    so comparing large tables needs no shuffle of their rows.
+    """
+    row = df.agg(*fingerprint_columns(df)).first()
+    return (row["n"], row["a"], row["b"])
+
+
+def fingerprint_columns(df: DataFrame) -> list:
+    """The aggregate expressions of ``bag_fingerprint`` (usable with ``observe``)."""
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    first = F.xxhash64(*cols).cast("decimal(38,0)")
+    second = F.hash(*cols).cast("decimal(38,0)")
+    return [F.count(F.lit(1)).alias("n"), F.sum(first).alias("a"), F.sum(second).alias("b")]
+
+
 def _csv_type(data_type):
     if isinstance(data_type, (StructType, ArrayType, MapType)):
         return StringType()
@@ -164,6 +184,7 @@ def publish_snapshot_and_table(
 
 __all__ = [
     "SNAPSHOT_FORMATS",
+    "bag_fingerprint",
     "publish_snapshot_and_table",
     "read_snapshot",
     "replace_table",

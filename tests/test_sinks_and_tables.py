@@ -141,3 +141,14 @@ def test_refresh_stages_everything_then_builds_marts_from_tables(spark, data_roo
     from_tables = spark.table(PATCH_MART_TABLE).drop("id")
     direct = activity_jobs.patch_events_mart(spark, data_dir).drop("id")
     assert sorted(from_tables.collect(), key=str) == sorted(direct.collect(), key=str)
+
+
+def test_bag_fingerprint(spark):
+    from fleetlens.sources.sinks import bag_fingerprint
+
+    rows = [(1, "a", None), (2, "b", 1.5), (2, "b", 1.5)]
+    base = bag_fingerprint(spark.createDataFrame(rows, "i int, s string, d double"))
+    shuffled = bag_fingerprint(spark.createDataFrame(rows[::-1], "i int, s string, d double").repartition(3))
+    fewer = bag_fingerprint(spark.createDataFrame(rows[:2], "i int, s string, d double"))
+    changed = bag_fingerprint(spark.createDataFrame([(1, "a", None), (2, "b", 1.5), (2, "c", 1.5)], "i int, s string, d double"))
+    assert base == shuffled and base != fewer and base != changed
