@@ -173,7 +173,9 @@ logs AS (
            p.patch_activity_hresult AS "HResult", p.patch_activity_kb_id AS "Patch KB",
            p.patch_activity_action AS "Patch Activity Action",
            p.patch_activity_success AS "Patch Successful",
-           round(CAST(epoch_ms(p.patch_activity_patch_install_end) - epoch_ms(p.patch_activity_patch_install_start) AS DECIMAL(20, 0)) / 60000, 4)::DOUBLE
+           sign(epoch_ms(p.patch_activity_patch_install_end) - epoch_ms(p.patch_activity_patch_install_start))
+               * ((abs(epoch_ms(p.patch_activity_patch_install_end) - epoch_ms(p.patch_activity_patch_install_start)) + 3) // 6)
+               / 10000.0
                AS "Patch Install Time (in minutes)",
            d.last_audit_date AS "Last Audit Date", d.no_audit_last_30_days AS "No Audit Last 30 Days",
            d.offline_last_30_days AS "Offline Last 30 Days", d.no_reboot_last_30_days AS "No Reboot Last 30 Days"

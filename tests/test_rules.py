@@ -222,9 +222,20 @@ def test_info_lines_and_install_minutes(spark):
     df = spark.createDataFrame([("a\nb\n",), ("",), (None,), ("x\r\ny",)], "t string")
     got = [r[0] for r in df.select(activity.info_lines(F.col("t"))).collect()]
     assert got == [["a", "b", ""], [], [], ["x\r", "y"]]
-    ms = spark.createDataFrame([(0, 100001), (60000, 0), (0, None), (0, 30)], "s long, e long")
+    ms = spark.createDataFrame(
+        [(0, 100001), (60000, 0), (0, None), (0, 30), (0, 9639), (9639, 0)], "s long, e long"
+    )
     got = [r[0] for r in ms.select(activity.install_minutes_from_millis(F.col("s"), F.col("e"))).collect()]
-    assert got == [1.6667, -1.0, None, 0.0005]
+    # 9639 ms is exactly 0.16065 minutes: the tie rounds away from zero.
+    assert got == [1.6667, -1.0, None, 0.0005, 0.1607, -0.1607]
+    ts = ms.select(
+        *[
+            (F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.col(c) / 1000)).alias(c)
+            for c in ("s", "e")
+        ]
+    )
+    got_ts = [r[0] for r in ts.select(activity.install_minutes_from_ts(F.col("s"), F.col("e"))).collect()]
+    assert got_ts == got
 
 
 def test_alert_rules(spark):
