@@ -16,7 +16,8 @@ WITH r AS (
 ), first_page AS (
     SELECT min(page_no) AS p FROM r
 ), stop_page AS (
-    SELECT min(page_no) AS p FROM pages, first_page
-    WHERE pages.page_no > first_page.p AND newest < TIMESTAMP '2026-11-26 00:00:00'
+    SELECT min(page_no) AS p FROM pages
+    WHERE page_no > (SELECT p FROM first_page) AND newest < TIMESTAMP '2026-11-26 00:00:00'
 )
-SELECT r.* FROM r, stop_page WHERE stop_page.p IS NULL OR r.page_no < stop_page.p
+SELECT r.* FROM r
+WHERE (SELECT p FROM stop_page) IS NULL OR r.page_no < (SELECT p FROM stop_page)
