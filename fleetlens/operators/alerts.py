@@ -381,11 +381,9 @@ def combine_alert_facets(alerts: DataFrame) -> DataFrame:
         truncate_diagnostics(F.col("diagnostics")).alias("diagnostics"),
     ]
     facets += [p[k].alias(context_column_name(k)) for k in CONTEXT_KEYS if k != "lastTriggered"]
-    facets.append(
-        F.date_trunc("second", epoch_millis_to_ts(p["lastTriggered"])).alias(
-            "alert_context_last_triggered"
-        )
-    )
+    # Whole seconds, cut on the epoch value so the result stays zone-less.
+    whole_seconds = F.floor(p["lastTriggered"] / F.lit(1000)).cast("long") * F.lit(1000)
+    facets.append(epoch_millis_to_ts(whole_seconds).alias("alert_context_last_triggered"))
     facets += [v.alias(k) for k, v in summary_from(p).items()]
     facets += [
         label_from(p, s, ctx).alias("alert_label"),

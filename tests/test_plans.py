@@ -93,3 +93,20 @@ def test_large_numbering_has_no_single_partition_window_over_rows(spark, data_ro
     assert "hashpartitioning(_range" in plan
     assert numbered.count() == logs.count()
     assert sorted(r.row_no for r in numbered.collect()) == list(range(1, logs.count() + 1))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["combine_alert_facets", "normalize_activity_logs", "stage_devices", "patch_outcomes_by_day", "advisory_candidates"],
+)
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root, name):
+    import oracle
+
+    data_dir = f"{data_root}/sf0.001"
+    in_utc = oracle.spark_rows(jobs()[name](spark, data_dir))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        elsewhere = oracle.spark_rows(jobs()[name](spark, data_dir))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert not oracle.bag_diff(elsewhere, in_utc)
