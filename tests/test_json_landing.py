@@ -27,17 +27,19 @@ JOBS = [
 ]
 
 
-@pytest.fixture(scope="module")
-def json_dir(spark, data_root, tmp_path_factory):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def landings(request, spark, data_root, tmp_path_factory):
+    source = f"{data_root}/{request.param}"
     target = str(tmp_path_factory.mktemp("landing") / "json")
-    land_as_json(spark, f"{data_root}/sf0.01", target)
-    return target
+    land_as_json(spark, source, target)
+    return source, target
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_json_landing_matches_parquet_landing(spark, data_root, json_dir, name):
+def test_json_landing_matches_parquet_landing(spark, landings, name):
+    source, json_dir = landings
     job = jobs()[name]
-    from_parquet = oracle.spark_rows(job(spark, f"{data_root}/sf0.01"))
+    from_parquet = oracle.spark_rows(job(spark, source))
     spark.conf.set("spark.fleetlens.landingFormat", "json")
     try:
         from_json = oracle.spark_rows(job(spark, json_dir))
