@@ -152,3 +152,26 @@ def test_bag_fingerprint(spark):
     fewer = bag_fingerprint(spark.createDataFrame(rows[:2], "i int, s string, d double"))
     changed = bag_fingerprint(spark.createDataFrame([(1, "a", None), (2, "b", 1.5), (2, "c", 1.5)], "i int, s string, d double"))
     assert base == shuffled and base != fewer and base != changed
+
+
+def test_jdbc_reader_validates_its_arguments(spark):
+    from fleetlens.sources.jdbc import read_sql_table
+
+    with pytest.raises(ValueError):
+        read_sql_table(spark, "jdbc:none", query="select 1", table="t")
+    with pytest.raises(ValueError):
+        read_sql_table(spark, "jdbc:none", table="t", partition_column="id")
+
+
+def test_upsert_skips_null_keys(spark, scratch):
+    rows = [_log(1, 86400.0), (None, "device", "patch", "scan", 86400.0, None, None, None, None, None, None, None)]
+    got = upsert_by_key(spark, normalize_activity_logs(_raw_logs(spark, rows)), f"{scratch}/t", "w1")
+    assert [r.id for r in got.collect()] == ["0001"]
+
+
+def test_command_line_lists_jobs(capsys):
+    from fleetlens.__main__ import main
+
+    assert main(["--list"]) == 0
+    out = capsys.readouterr().out
+    assert "device_lifecycle_mart" in out and "stage_patch_logs" in out
