@@ -313,3 +313,21 @@ def test_release_token_trims_all_white_space(spark):
     rows = [_device_row(1, "Microsoft Windows\t10\t10.0.19045"), _device_row(2, "Windows Server 2012\r\n")]
     got = {r.id: r.release_info for r in devices.stage_devices(_devices(spark, rows), AS_OF).collect()}
     assert got == {1: "10", 2: "2012"}
+
+
+def test_context_keys_can_be_discovered(spark):
+    # Made-up alert contexts with a key outside the usual list.
+    df = spark.createDataFrame(
+        [
+            ('{"@class": "eventlog_ctx", "logName": "System", "eventId": "988"}',),
+            ('{"@class": "srvc_status_ctx", "serviceName": "DNS Client", "status": "stopped"}',),
+            (None,),
+        ],
+        "alert_context string",
+    )
+    keys = alerts.discover_context_keys(df)
+    assert keys == ["@class", "eventId", "logName", "serviceName", "status"]
+    flat = alerts.flatten_alert_context(df, keys)
+    assert "alert_context_log_name" in flat.columns and "alert_context_event_id" in flat.columns
+    got = sorted((r.alert_class, r.alert_context_log_name) for r in flat.collect() if r.alert_class)
+    assert got == [("eventlog_ctx", "System"), ("srvc_status_ctx", None)]
