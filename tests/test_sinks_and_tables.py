@@ -175,3 +175,27 @@ def test_command_line_lists_jobs(capsys):
     assert main(["--list"]) == 0
     out = capsys.readouterr().out
     assert "device_lifecycle_mart" in out and "stage_patch_logs" in out
+
+
+def test_stage_sites_rerun_replaces_and_hides_passwords(spark, data_root):
+    from fleetlens.plans import account_jobs
+    from fleetlens.plans.common import ORIGIN, PRODUCT, run_as_of, snapshot_root
+
+    data_dir = f"{data_root}/odd"
+    first = account_jobs.stage_sites(spark, data_dir).count()
+    again = account_jobs.stage_sites(spark, data_dir)
+    assert again.count() == first == spark.read.parquet(f"{data_dir}/rmm_sites.parquet").count()
+    secrets = {
+        r[0]
+        for r in spark.read.parquet(f"{data_dir}/rmm_sites.parquet")
+        .selectExpr("proxySettings.password")
+        .where("length(password) > 0")
+        .collect()
+    } - {"*****"}
+    snapshot = spark.read.parquet(
+        f"{snapshot_root(spark)}/{snapshot_path(PRODUCT, 'account_sites', ORIGIN, run_as_of(spark), 'parquet')}"
+    )
+    for df in (again, snapshot):
+        texts = {v for r in df.collect() for v in r if isinstance(v, str)}
+        assert not texts & secrets
+        assert {r.proxy_settings_password for r in df.collect()} <= {None, "*****"}
