@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.exact_dedup import find_copies
 from fleetlens.llm.mixing import mix_sources
+from fleetlens.llm.ngram_join import similar_documents
 from fleetlens.llm.packing import pack_documents
 from fleetlens.llm.sharding import shard_documents
 from fleetlens.llm.tables import table, vocabulary_path
@@ -45,3 +46,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the tokens of every document and mark those of more than 512."""
     return count_tokens(table(spark, data_dir, "documents"), vocabulary_path("byte_bpe_50k.json"))
+
+
+def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share at least 85 % of their four-word shingles."""
+    return similar_documents(table(spark, data_dir, "documents"), words=4, percent=85)
