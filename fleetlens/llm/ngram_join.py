@@ -23,7 +23,7 @@ COUNTERS_PER_ROW = 1 << 12
 # A block key stands for this many minima of a document's n-grams.
 MINIMA = 6
 # The chance that a pair exactly at the threshold shares no block key.
-MISS = 1e-9
+MISS = 1e-6
 # Documents that one task multiplies with each other, and columns at a time.
 BLOCK_ROWS = 2048
 BLOCK_COLUMNS = 4096
@@ -175,7 +175,7 @@ def similar_documents(
     A document's set holds its distinct n-grams of ``words`` words (see
     ``shingles``). Documents of equal sets are one node. Nodes that could be linked
     are brought into common blocks by keys over minima of their n-grams; a pair at
-    the threshold is missed with a chance of about one in a billion. Inside a block,
+    the threshold is missed with a chance of about one in a million. Inside a block,
     the product of the document by n-gram incidence matrix gives exact overlaps, and
     a pair is discarded when its overlap is below the bound that its sizes give.
 
@@ -197,16 +197,16 @@ def similar_documents(
     common = _common(_count_grams(rows, "text", words))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # copies within a task need their keys once
         for batch in batches:
             nodes, sizes, keys = [], [], []
-            known: dict[int, np.ndarray] = {}
             for grams in ngram_sets(batch.column(1).to_pylist(), words):
                 node = _node(grams)
-                if node is not None and node not in known:
-                    known[node] = _keys_of(grams, common, percent / 100)
+                new = node is not None and node not in seen
+                keys.append(_keys_of(grams, common, percent / 100) if new else None)
+                seen.add(node)
                 nodes.append(node)
                 sizes.append(len(grams))
-                keys.append(None if node is None else known[node])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -220,24 +220,11 @@ def similar_documents(
     described = rows.mapInArrow(
         describe, "id long, node long, n_shingles long, keys array<long>"
     ).checkpoint()
-    nodes = (
-        described.where("node is not null")
-        .groupBy("node")
-        .agg(F.min("id").alias("id"), F.first("keys").alias("keys"))
-    )
-    keyed = nodes.select("node", F.explode("keys").alias("key"))
-    centres = (
-        keyed.groupBy("key")
-        .agg(F.min("node").alias("centre"), F.max("node").alias("other"))
-        .where("centre <> other")
-        .select("key", "centre")
-    )
+    nodes = described.where("node is not null").groupBy("node").agg(F.min("id").alias("id"))
     candidates = connected_components(
-        keyed.join(centres, "key")
-        .where("node <> centre")
-        .select(F.col("node").alias("a"), F.col("centre").alias("b"))
+        _stars(described.select("node", F.explode("keys").alias("key")))
     ).withColumnRenamed("component", "block")
-    links = _candidate_links(rows, nodes.select("node", "id"), candidates, words, percent, block_rows)
+    links = _candidate_links(rows, nodes, candidates, words, percent, block_rows)
     components = connected_components(links)
 
     grouped = described.drop("keys").join(components, "node", "left").withColumn(
@@ -253,6 +240,49 @@ def similar_documents(
     )
 
 
+def _stars(keyed: DataFrame) -> DataFrame:
+    """Edges that connect the nodes of each key: all to the first one.
+
+    The rows are sorted by key and node in ranges, so that the nodes of a frequent
+    key spread over many tasks. Each task ties a key's nodes to the first that it
+    sees; keys at a range's border are tied together by one row per border.
+    """
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key = head = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            nodes, keys = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            begins = np.concatenate([[True], keys[1:] != keys[:-1]])
+            heads = nodes[np.maximum.accumulate(np.where(begins, np.arange(len(keys)), 0))]
+            if key == keys[0]:
+                heads[keys == key] = head
+            border = [] if key is not None else [(int(keys[0]), int(heads[0]))]
+            key, head = int(keys[-1]), int(heads[-1])
+            pairs = np.unique(np.stack([nodes, heads])[:, nodes != heads], axis=1)
+            yield edges(pairs[0], pairs[1], border)
+        if key is not None:
+            none = np.empty(0, dtype=np.int64)
+            yield edges(none, none, [(key, head)])
+
+    def edges(a: np.ndarray, b: np.ndarray, border: list[tuple[int, int]]) -> pa.RecordBatch:
+        ends = np.array([node for _, node in border], dtype=np.int64)
+        columns = [pa.array(np.concatenate([side, ends])) for side in (a, b)]
+        keys = pa.array([None] * len(a) + [key for key, _ in border], pa.int64())
+        return pa.RecordBatch.from_arrays([*columns, keys], ["a", "b", "key"])
+
+    ranges = keyed.repartitionByRange("key", "node").sortWithinPartitions("key", "node")
+    tied = ranges.mapInArrow(tie, "a long, b long, key long").checkpoint()
+    borders = tied.where("key is not null")  # two rows per range
+    heads = borders.groupBy("key").agg(F.min("a").alias("b"))
+    return (
+        tied.where("key is null")
+        .select("a", "b")
+        .unionByName(borders.select("a", "key").join(F.broadcast(heads), "key").select("a", "b"))
+    )
+
+
 def _node(grams: np.ndarray) -> int | None:
     """A hash of the whole set; None for a document without n-grams."""
     if not len(grams):
