@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.components import connected_components
+from fleetlens.llm.components import connected_components, spanning_links, star_edges
 from fleetlens.llm.shingles import mixed, ngram_hashes, ngram_sets
 from fleetlens.llm.workers import send_package
 from fleetlens.operators.distributed import broadcast_if_small
@@ -130,18 +130,7 @@ def _overlap_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     union = sizes[:, None] + sizes[None, :] - shared_count
     linked = 100 * shared_count >= percent * union
     np.fill_diagonal(linked, False)
-    links, waiting = [], np.ones(len(sets), dtype=bool)
-    for start in range(len(sets)):
-        if waiting[start]:
-            waiting[start] = False
-            reached = [start]
-            while reached:
-                one = reached.pop()
-                for other in np.flatnonzero(linked[one] & waiting).tolist():
-                    waiting[other] = False
-                    links.append((one, other))
-                    reached.append(other)
-    return links
+    return spanning_links(linked)
 
 
 def _link_blocks(sets: DataFrame, percent: int) -> DataFrame:
@@ -187,11 +176,60 @@ def similar_documents(
     of white space have no n-grams and no links. Rows with a null id count in a
     group but never name it, unless they are alone.
     """
+    groups = _groups(documents, words, percent, block_rows, id_column, text_column)
+    names = (
+        groups.where("node is not null").groupBy("component").agg(F.min("id").alias("component_id"))
+    )
+    return groups.join(names, "component", "left").select(
+        F.col("id").alias(id_column),
+        "n_shingles",
+        F.coalesce("component_id", "id").alias("component_id"),
+    )
+
+
+def drop_similar(
+    documents: DataFrame,
+    words: int = 5,
+    percent: int = 80,
+    block_rows: int = BLOCK_ROWS,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Documents with one left of each group of ``similar_documents``: the smallest id.
+
+    All columns stay as they are. Documents without n-grams all stay. Rows that
+    repeat both id and text count as one and stay together.
+    """
+    groups = _groups(documents, words, percent, block_rows, id_column, text_column)
+    place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")
+    kept = (
+        groups.where("node is not null")
+        .groupBy("component")
+        .agg(F.min(place).alias("kept"), F.count(F.lit(1)).alias("n"))
+        .where("n > 1")
+    )
+    dropped = (
+        groups.join(kept, "component")
+        .where(~place.eqNullSafe(F.col("kept")))
+        .select(F.col("id").alias("_id"), F.col("row").alias("_row"))
+        .distinct()
+        .checkpoint()
+    )
+    row = F.xxhash64(F.coalesce(F.col(text_column), F.lit("")))
+    same = F.col(id_column).cast("long").eqNullSafe(F.col("_id")) & (row == F.col("_row"))
+    return documents.join(broadcast_if_small(dropped), same, "left_anti")
+
+
+def _groups(
+    documents: DataFrame, words: int, percent: int, block_rows: int, id_column: str, text_column: str
+) -> DataFrame:
+    """``id``, ``row`` (hash of the text), ``node``, ``n_shingles`` and ``component``."""
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
     send_package(spark)
     rows = documents.select(
         F.col(id_column).cast("long").alias("id"),
+        F.xxhash64(F.coalesce(F.col(text_column), F.lit(""))).alias("row"),
         F.coalesce(F.col(text_column), F.lit("")).alias("text"),
     )
     common = _common(_count_grams(rows, "text", words))
@@ -200,7 +238,7 @@ def similar_documents(
         seen: set[int] = set()  # copies within a task need their keys once
         for batch in batches:
             nodes, sizes, keys = [], [], []
-            for grams in ngram_sets(batch.column(1).to_pylist(), words):
+            for grams in ngram_sets(batch.column(2).to_pylist(), words):
                 node = _node(grams)
                 new = node is not None and node not in seen
                 keys.append(_keys_of(grams, common, percent / 100) if new else None)
@@ -210,76 +248,28 @@ def similar_documents(
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
+                    batch.column(1),
                     pa.array(nodes, pa.int64()),
                     pa.array(sizes, pa.int64()),
                     pa.array(keys, pa.list_(pa.int64())),
                 ],
-                ["id", "node", "n_shingles", "keys"],
+                ["id", "row", "node", "n_shingles", "keys"],
             )
 
     described = rows.mapInArrow(
-        describe, "id long, node long, n_shingles long, keys array<long>"
+        describe, "id long, row long, node long, n_shingles long, keys array<long>"
     ).checkpoint()
     nodes = described.where("node is not null").groupBy("node").agg(F.min("id").alias("id"))
     candidates = connected_components(
-        _stars(described.select("node", F.explode("keys").alias("key")))
+        star_edges(described.select("node", F.explode("keys").alias("key")))
     ).withColumnRenamed("component", "block")
     links = _candidate_links(rows, nodes, candidates, words, percent, block_rows)
     components = connected_components(links)
 
-    grouped = described.drop("keys").join(components, "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
-    )
-    names = (
-        grouped.where("node is not null").groupBy("component").agg(F.min("id").alias("component_id"))
-    )
-    return grouped.join(names, "component", "left").select(
-        F.col("id").alias(id_column),
-        "n_shingles",
-        F.coalesce("component_id", "id").alias("component_id"),
-    )
-
-
-def _stars(keyed: DataFrame) -> DataFrame:
-    """Edges that connect the nodes of each key: all to the first one.
-
-    The rows are sorted by key and node in ranges, so that the nodes of a frequent
-    key spread over many tasks. Each task ties a key's nodes to the first that it
-    sees; keys at a range's border are tied together by one row per border.
-    """
-
-    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = head = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            nodes, keys = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            begins = np.concatenate([[True], keys[1:] != keys[:-1]])
-            heads = nodes[np.maximum.accumulate(np.where(begins, np.arange(len(keys)), 0))]
-            if key == keys[0]:
-                heads[keys == key] = head
-            border = [] if key is not None else [(int(keys[0]), int(heads[0]))]
-            key, head = int(keys[-1]), int(heads[-1])
-            pairs = np.unique(np.stack([nodes, heads])[:, nodes != heads], axis=1)
-            yield edges(pairs[0], pairs[1], border)
-        if key is not None:
-            none = np.empty(0, dtype=np.int64)
-            yield edges(none, none, [(key, head)])
-
-    def edges(a: np.ndarray, b: np.ndarray, border: list[tuple[int, int]]) -> pa.RecordBatch:
-        ends = np.array([node for _, node in border], dtype=np.int64)
-        columns = [pa.array(np.concatenate([side, ends])) for side in (a, b)]
-        keys = pa.array([None] * len(a) + [key for key, _ in border], pa.int64())
-        return pa.RecordBatch.from_arrays([*columns, keys], ["a", "b", "key"])
-
-    ranges = keyed.repartitionByRange("key", "node").sortWithinPartitions("key", "node")
-    tied = ranges.mapInArrow(tie, "a long, b long, key long").checkpoint()
-    borders = tied.where("key is not null")  # two rows per range
-    heads = borders.groupBy("key").agg(F.min("a").alias("b"))
     return (
-        tied.where("key is null")
-        .select("a", "b")
-        .unionByName(borders.select("a", "key").join(F.broadcast(heads), "key").select("a", "b"))
+        described.drop("keys")
+        .join(components, "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
     )
 
 

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.exact_dedup import find_copies
+from fleetlens.llm.line_dedup import drop_repeated_lines
 from fleetlens.llm.mixing import mix_sources
 from fleetlens.llm.ngram_join import similar_documents
 from fleetlens.llm.packing import pack_documents
+from fleetlens.llm.projection_dedup import similar_vectors
+from fleetlens.llm.quality import fit_quality, score_quality
 from fleetlens.llm.sharding import shard_documents
 from fleetlens.llm.tables import table, vocabulary_path
 from fleetlens.llm.token_counts import count_tokens
+from fleetlens.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +55,25 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that share at least 85 % of their four-word shingles."""
     return similar_documents(table(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group embeddings of one label whose cosine similarity is at least 0.98."""
+    return similar_vectors(table(spark, data_dir, "embeddings"))
+
+
+def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document the lines that repeat an earlier line but for one word."""
+    return drop_repeated_lines(table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the quality of every document by a model fitted on the labelled ones."""
+    documents = table(spark, data_dir, "documents")
+    return score_quality(documents, fit_quality(documents, table(spark, data_dir, "labels")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the toxicity of every document by a model fitted on the labelled ones."""
+    documents = table(spark, data_dir, "documents")
+    return score_toxicity(documents, fit_toxicity(documents, table(spark, data_dir, "labels")))

@@ -29,17 +29,15 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(powers, dtype=np.uint64)
 
 
-class _Powers:
-    """Powers of the hash base and of its inverse modulo 2**64, as long as needed."""
+_known_powers: list[np.ndarray] = []
 
-    up = _powers(_BASE, 1 << 10)
-    down = _powers(pow(_BASE, -1, 1 << 64), 1 << 10)
 
-    @classmethod
-    def grow(cls, n: int) -> None:
-        if n > len(cls.up):
-            n = 1 << n.bit_length()
-            cls.up, cls.down = _powers(_BASE, n), _powers(pow(_BASE, -1, 1 << 64), n)
+def power_arrays(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``n`` powers of the hash base and of its inverse modulo 2**64."""
+    if not _known_powers or len(_known_powers[0]) < n:
+        n = 1 << max(n.bit_length(), 10)
+        _known_powers[:] = [_powers(_BASE, n), _powers(pow(_BASE, -1, 1 << 64), n)]
+    return _known_powers[0], _known_powers[1]
 
 
 def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -49,13 +47,13 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return.
     """
     code = np.frombuffer(data.translate(_LOWER), dtype=np.uint8)
-    _Powers.grow(len(code) + 1)
+    up, down = power_arrays(len(code) + 1)
     white = _WHITE[code]
     edge = np.diff(np.concatenate([[True], white, [True]]).astype(np.int8))
     starts, ends = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
     total = np.zeros(len(code) + 1, dtype=np.uint64)
-    np.cumsum(_CODES[code] * _Powers.up[: len(code)], out=total[1:])
-    return starts, mixed((total[ends] - total[starts]) * _Powers.down[starts])
+    np.cumsum(_CODES[code] * up[: len(code)], out=total[1:])
+    return starts, mixed((total[ends] - total[starts]) * down[starts])
 
 
 def ngram_hashes(texts: list[str], n: int) -> Iterator[tuple[int, np.ndarray]]:
