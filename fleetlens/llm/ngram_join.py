@@ -6,7 +6,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,12 +44,14 @@ def _count_grams(documents: DataFrame, text: str, n: int) -> np.ndarray:
             ["part", "counts"],
         )
 
-    def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, dtype="<u4").astype("<i8") for c in rows["counts"])
-        return pd.DataFrame({"part": [rows["part"].iloc[0]], "counts": [total.tobytes()]})
+    def add(rows: pa.Table) -> pa.Table:
+        total = np.zeros(COUNTERS_PER_ROW, dtype="<i8")
+        for counts in rows.column("counts"):
+            total += np.frombuffer(counts.as_py(), dtype="<u4")
+        return pa.table({"part": rows.column("part")[:1], "counts": [total.tobytes()]})
 
     parts = documents.select(text).mapInArrow(count, "part int, counts binary")
-    total = parts.groupBy("part").applyInPandas(add, "part int, counts binary").collect()
+    total = parts.groupBy("part").applyInArrow(add, "part int, counts binary").collect()
     found = np.zeros((COUNTERS // COUNTERS_PER_ROW, COUNTERS_PER_ROW), dtype=np.int64)
     for row in total:
         found[row["part"]] = np.frombuffer(row["counts"], dtype="<i8")
@@ -126,9 +127,11 @@ def _overlap_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
         block = np.zeros((len(sets), min(BLOCK_COLUMNS, width - at)), dtype=np.float32)
         block[rows[here], columns[here] - at] = 1
         overlap += block @ block.T
-    shared_count = overlap.astype(np.int64)
-    union = sizes[:, None] + sizes[None, :] - shared_count
-    linked = 100 * shared_count >= percent * union
+    linked = np.zeros(overlap.shape, dtype=bool)
+    for at in range(0, len(sets), 256):
+        shared_count = overlap[at : at + 256].astype(np.int64)
+        union = sizes[at : at + 256, None] + sizes - shared_count
+        linked[at : at + 256] = 100 * shared_count >= percent * union
     np.fill_diagonal(linked, False)
     return spanning_links(linked)
 
