@@ -37,7 +37,7 @@ BLANK, LAST_SPACE, LAST_BLANK, LETTER, NUMBER, OTHER, SHORT_FORM, LONG_FORM, BOR
 FRESH, IN_LETTERS, IN_NUMBERS, IN_OTHERS, AFTER_SPACE, IN_BLANKS, ONE_LEFT, TWO_LEFT = range(8)
 STATES = 8
 CHUNK = 128
-BATCH_CHARS = 1_000_000
+BATCH_CHARS = 500_000
 # Longer words are walked one by one instead of in step with the others.
 LONG_WORD = 4096
 ONE_LETTER_FORMS = "stmd"
@@ -163,11 +163,11 @@ class _Transitions:
         return values, np.concatenate(missing) if missing else open_
 
     def put(self, keys: np.ndarray, values: np.ndarray) -> None:
-        if 3 * (self.size + len(keys)) > len(self.keys):
+        if 2 * (self.size + len(keys)) > len(self.keys):
             old = self.keys != -1
             keys = np.concatenate([self.keys[old], keys])
             values = np.concatenate([self.values[old], values])
-            self._resize(1 << (6 * len(keys)).bit_length())
+            self._resize(1 << (3 * len(keys)).bit_length())
             self.size = 0
         self.size += len(keys)
         slots = self._slots(keys)
@@ -186,7 +186,7 @@ class BpeTransducer:
     and compiled again as texts need them.
     """
 
-    def __init__(self, vocabulary: Vocabulary, max_states: int = 300_000) -> None:
+    def __init__(self, vocabulary: Vocabulary, max_states: int = 220_000) -> None:
         self.vocabulary = vocabulary
         self.max_states = max_states
         self.classes = np.frombuffer(vocabulary.char_classes, dtype=np.uint8)
@@ -230,7 +230,6 @@ class BpeTransducer:
                 node = self.child[key]
             self.token_of[node] = token
         self.edges: tuple[dict, dict] = ({}, {})
-        self.borders: dict[tuple[int, int], bool] = {}
 
     def _forget(self) -> None:
         start = ((0, -1, 0),)
@@ -238,6 +237,7 @@ class BpeTransducer:
         self.last_token = [-1]
         self.table = _Transitions()
         self.single: dict[int, int] = {}
+        self.borders: dict[tuple[int, int], bool] = {}
 
     def _edge(self, token: int, side: int) -> list[int]:
         """Tokens that stand at one edge of ``token`` while it is being merged."""

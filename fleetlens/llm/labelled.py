@@ -39,8 +39,10 @@ def labelled_documents(
     )
     share = min(1.0, max_labelled / max(usable.count(), 1))
     drawn = usable.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    text = F.coalesce(F.col(text_column), F.lit("")).alias("text")
-    return documents.join(F.broadcast(drawn), F.col(id_column) == F.col("_id")).select(text, "y")
+    texts = documents.select(
+        F.col(id_column).alias("_doc"), F.coalesce(F.col(text_column), F.lit("")).alias("text")
+    )
+    return texts.join(F.broadcast(drawn), F.col("_doc") == F.col("_id")).select("text", "y")
 
 
 def partition_sums(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components, star_edges
 from fleetlens.llm.shingles import BATCH_BYTES, mixed, power_arrays, word_hashes
-from fleetlens.llm.workers import send_package
+from fleetlens.llm.workers import send_package, small_batches
 from fleetlens.operators.distributed import broadcast_if_small
 from fleetlens.session import ensure_checkpoint_dir
 
@@ -135,7 +135,7 @@ def drop_repeated_lines(
     id_type = rows.schema["id"].dataType.simpleString()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             for owner, number, first, last, words in _lines(batch.column(2).to_pylist(), min_words):
                 sums = _Sums(words)
                 keys = _half_keys(sums, first, last)
@@ -207,7 +207,7 @@ def _near_links(rows: DataFrame, lines: DataFrame, near: DataFrame, min_words: i
     )
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             wanted = [set(w) for w in batch.column(1).to_pylist()]
             for owner, number, first, last, words in _lines(batch.column(0).to_pylist(), min_words):
                 names = _name(_Sums(words).run(first, last), last - first).view(np.int64)

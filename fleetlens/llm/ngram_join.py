@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components, spanning_links, star_edges
 from fleetlens.llm.shingles import mixed, ngram_hashes, ngram_sets
-from fleetlens.llm.workers import send_package
+from fleetlens.llm.workers import send_package, small_batches
 from fleetlens.operators.distributed import broadcast_if_small
 from fleetlens.session import ensure_checkpoint_dir
 
@@ -33,7 +33,7 @@ def _count_grams(documents: DataFrame, text: str, n: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, dtype=np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             for _, _, grams, _ in ngram_hashes(batch.column(0).to_pylist(), n):
                 counts += np.bincount(
                     (grams % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS
@@ -239,7 +239,7 @@ def _groups(
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a task need their keys once
-        for batch in batches:
+        for batch in small_batches(batches):
             nodes, sizes, keys = [], [], []
             for grams in ngram_sets(batch.column(2).to_pylist(), words):
                 node = _node(grams)
@@ -299,7 +299,7 @@ def _candidate_links(
     )
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             expected = batch.column("node").to_pylist()
             sets = ngram_sets(batch.column("text").to_pylist(), words)
             # A repeated id may come with another text; that one is not the node.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.bpe_transducer import load_vocabulary, transducer
 from fleetlens.llm.ordering import running_totals
-from fleetlens.llm.workers import send_package
+from fleetlens.llm.workers import send_package, small_batches
 from fleetlens.session import ensure_checkpoint_dir
 
 PIECES = "id {}, piece int, start long, length long, ids_crc32 long"
@@ -56,7 +56,7 @@ def cut_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = transducer(vocabulary.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             owner, piece, start, length, crc = [], [], [], [], []
             for row, ids in enumerate(tokenizer.ids(batch.column(1).to_pylist())):
                 data = np.append(ids, end_id).astype("<u4").tobytes()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.labelled import is_held_out, labelled_documents, partition_sums
-from fleetlens.llm.workers import send_package
+from fleetlens.llm.workers import send_package, small_batches
 from fleetlens.session import ensure_checkpoint_dir
 
 FEATURES = 256
@@ -116,7 +116,7 @@ def fit_quality(
     rows = labelled_documents(documents, labels, label, max_labelled, id_column, text_column)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [document_statistics(t) for t in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found, pa.list_(pa.float64())), batch.column(1)], ["x", "y"]
@@ -188,7 +188,7 @@ def score_texts(documents, scores, threshold: float, id_column: str, text_column
     """Apply a scorer of lists of texts to all documents."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = np.asarray(scores(batch.column(2).to_pylist()), dtype=np.float64)
             yield pa.RecordBatch.from_arrays(
                 [

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-BATCH_BYTES = 1 << 21
+BATCH_BYTES = 900_000
 _BASE = 0x9E3779B97F4A7C15
 _WHITE = np.zeros(256, dtype=bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.bpe_transducer import load_vocabulary, transducer
-from fleetlens.llm.workers import send_package
+from fleetlens.llm.workers import send_package, small_batches
 
 
 def count_tokens(
@@ -35,7 +35,7 @@ def count_tokens(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = transducer(vocabulary.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             counts = tokenizer.counts(batch.column(2).to_pylist())
             tokens = pa.array(counts.astype(np.int64))
             over = pa.array(counts > limit)

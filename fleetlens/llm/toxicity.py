@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.labelled import labelled_documents, partition_sums
 from fleetlens.llm.quality import score_texts
-from fleetlens.llm.workers import send_package
+from fleetlens.llm.workers import send_package, small_batches
 from fleetlens.session import ensure_checkpoint_dir
 
 WORD = re.compile(r"[^\W_]+")
@@ -54,7 +54,7 @@ def _telling_words(rows: DataFrame, max_words: int, least: int) -> list[str]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both: tuple[Counter, Counter] = (Counter(), Counter())
-        for batch in batches:
+        for batch in small_batches(batches):
             for text, y in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 both[int(y)].update(words_of(text))
             if len(both[0]) + len(both[1]) > FLUSH_WORDS:
@@ -116,7 +116,7 @@ def fit_toxicity(
     groups = np.arange(len(telling), len(words))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [
                 sorted(words[w] for w in words.keys() & words_of(text))
                 for text in batch.column(0).to_pylist()
@@ -195,7 +195,7 @@ def drop_toxic(
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [text or "" for text in batch.column(text_column).to_pylist()]
             yield batch.filter(pa.array(shared.value.scores(texts) < threshold))
 
