@@ -27,6 +27,8 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
+from fleetlens.llm.workers import keep_between_tasks
+
 END_OF_WORD = 256  # added to the last byte of a word when the vocabulary marks word ends
 SYMBOLS = 512
 NEVER = 1 << 60
@@ -128,6 +130,15 @@ def _splitter_tables(keeps_blanks: bool) -> tuple[np.ndarray, np.ndarray]:
     return step, starts
 
 
+def _pack(node: int, before: int, count: int) -> int:
+    """An open token beginning as one number, since there are very many of them."""
+    return (node << 44) | ((before + 1) << 16) | (count + (1 << 15))
+
+
+def _unpack(packed: int) -> tuple[int, int, int]:
+    return packed >> 44, (packed >> 16 & 0xFFFFFFF) - 1, (packed & 0xFFFF) - (1 << 15)
+
+
 class _Transitions:
     """Open-addressing hash table from (state, symbol) to (next state, tokens added)."""
 
@@ -232,7 +243,7 @@ class BpeTransducer:
         self.edges: tuple[dict, dict] = ({}, {})
 
     def _forget(self) -> None:
-        start = ((0, -1, 0),)
+        start = (_pack(0, -1, 0),)
         self.pending, self.state_of = [start], {start: 0}
         self.last_token = [-1]
         self.table = _Transitions()
@@ -278,7 +289,8 @@ class BpeTransducer:
         """Work out one transition: next state * 256 + tokens added + 128."""
         state, symbol = divmod(key, SYMBOLS)
         token, added, still_open = -1, 0, []
-        for node, before, count in self.pending[state]:  # the longest beginning first
+        for packed in self.pending[state]:  # the longest beginning first
+            node, before, count = _unpack(packed)
             child = self.child.get(node * SYMBOLS + symbol)
             if child is None:
                 continue
@@ -287,7 +299,7 @@ class BpeTransducer:
                 token, added = ended, count + 1
             if self.grows[child]:
                 still_open.append((child, before, count))
-        pending = (*((n, t, c - added) for n, t, c in still_open), (0, token, 0))
+        pending = (*(_pack(n, t, c - added) for n, t, c in still_open), _pack(0, token, 0))
         target = self.state_of.setdefault(pending, len(self.pending))
         if target == len(self.pending):
             self.pending.append(pending)
@@ -468,12 +480,6 @@ class BpeTransducer:
         return np.array(owner), np.array(special), counts, ids
 
 
-_compiled: dict[str, BpeTransducer] = {}
-
-
 def transducer(vocabulary: Vocabulary) -> BpeTransducer:
     """This process's transducer for a vocabulary; tasks of one worker share it."""
-    if vocabulary.name not in _compiled:
-        _compiled.clear()
-        _compiled[vocabulary.name] = BpeTransducer(vocabulary)
-    return _compiled[vocabulary.name]
+    return keep_between_tasks(vocabulary.name, lambda: BpeTransducer(vocabulary))

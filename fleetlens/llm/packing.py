@@ -56,7 +56,7 @@ def cut_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = transducer(vocabulary.value)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, keeps=vocabulary.value.name):
             owner, piece, start, length, crc = [], [], [], [], []
             for row, ids in enumerate(tokenizer.ids(batch.column(1).to_pylist())):
                 data = np.append(ids, end_id).astype("<u4").tobytes()

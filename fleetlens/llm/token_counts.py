@@ -35,7 +35,7 @@ def count_tokens(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = transducer(vocabulary.value)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, keeps=vocabulary.value.name):
             counts = tokenizer.counts(batch.column(2).to_pylist())
             tokens = pa.array(counts.astype(np.int64))
             over = pa.array(counts > limit)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 PACKAGE = Path(__file__).resolve().parents[1]
 _sent: set[str] = set()
+_kept: dict[str, object] = {}
 
 
 def send_package(spark: SparkSession) -> None:
@@ -27,8 +28,24 @@ def send_package(spark: SparkSession) -> None:
     _sent.add(context.applicationId)
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``rows``, so that few texts are unpacked at once."""
+def keep_between_tasks(name: str, make: Callable[[], object]) -> object:
+    """What a worker made under ``name``, made anew if it has been dropped."""
+    if name not in _kept:
+        _kept[name] = make()
+    return _kept[name]
+
+
+def small_batches(
+    batches: Iterator[pa.RecordBatch], rows: int = 1000, keeps: str | None = None
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that few texts are unpacked at once.
+
+    Workers live on and share the executor's memory, so what they keep between tasks
+    is dropped unless the task at hand ``keeps`` it.
+    """
+    for name in _kept.keys() - {keeps}:
+        del _kept[name]
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()
