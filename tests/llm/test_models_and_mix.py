@@ -91,7 +91,7 @@ def test_shards_are_even_and_gapless(spark, odd_documents, odd_rows, no_document
 
 def test_targets_are_shared_until_none_is_above():
     target = target_words([100, 1000, 1000, 0], [5, 2, 1, 5])
-    assert target.sum() == 1.5 * 2100 and target[0] == 200 and target[3] == 0
+    assert np.isclose(target.sum(), 1.5 * 2100) and target[0] == 200 and target[3] == 0
     assert np.allclose(target[1] / target[2], 2) and (target <= [200, 2000, 2000, 0]).all()
 
 
