@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 # Epoch bounds of the instants a timestamp can hold: 0001-01-01 (inclusive) to
 # 10000-01-01 (exclusive), in UTC.
@@ -27,6 +27,11 @@ def as_of_literal(as_of: dt.datetime) -> Column:
     return F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
+def instant_literal(instant: dt.datetime) -> Column:
+    """A zone-less UTC timestamp literal that keeps fractions of a second."""
+    return F.lit(instant.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def as_of_date_literal(as_of: dt.datetime) -> Column:
     """The UTC calendar date of the run instant."""
     return F.lit(as_of.strftime("%Y-%m-%d")).cast("date")
@@ -64,6 +69,20 @@ def iso_date(c: Column | str) -> Column:
     )
 
 
+def json_object(text: Column, schema) -> Column:
+    """Parse text that holds one JSON object and nothing else; other text gives NULL fields."""
+    # As the only element of an array, an object with anything behind it is refused.
+    parsed = F.from_json(
+        F.concat(F.lit("["), text, F.lit("]")), ArrayType(_as_struct(schema))
+    )
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+
+
+def _as_struct(schema) -> StructType:
+    """A schema given as DDL text or as a struct."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 # A word boundary where word characters are ASCII letters, digits and '_'
 # (Java's own \b also counts non-ASCII letters as word characters).
 ASCII_WORD_BOUNDARY = (

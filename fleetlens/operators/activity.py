@@ -18,11 +18,12 @@ from fleetlens.functions import patterns as P
 from fleetlens.functions.expressions import (
     MAX_EPOCH_MS,
     MIN_EPOCH_MS,
-    as_of_literal,
     blank_to_null,
     epoch_millis_to_ts,
     epoch_seconds_to_ts,
     extract_group,
+    instant_literal,
+    json_object,
 )
 
 NORMALIZED_COLUMNS = [
@@ -114,9 +115,9 @@ def filter_activity_logs(
     """
     cond = F.lit(True)
     if from_dt is not None:
-        cond = cond & (F.col("date") >= as_of_literal(from_dt))
+        cond = cond & (F.col("date") >= instant_literal(from_dt))
     if until_dt is not None:
-        cond = cond & (F.col("date") < as_of_literal(until_dt))
+        cond = cond & (F.col("date") < instant_literal(until_dt))
     for column, values in (
         (F.col("entity"), entities),
         (F.col("category"), categories),
@@ -160,7 +161,7 @@ def raw_window_filter(raw: DataFrame, preset: str, as_of: dt.datetime) -> DataFr
 
 def parse_details(details: Column) -> Column:
     """Parse the details JSON once; malformed or non-object text gives NULL fields."""
-    return F.from_json(details, schemas.LOG_DETAILS)
+    return json_object(details, schemas.LOG_DETAILS)
 
 
 def _detail(parsed: Column, key: str) -> Column:

@@ -21,6 +21,7 @@ from fleetlens.functions.expressions import (
     as_of_literal,
     epoch_millis_to_ts,
     extract_group,
+    json_object,
     null_sentinels,
     trim_whitespace,
 )
@@ -107,7 +108,21 @@ def context_schema(keys: Sequence[str]) -> StructType:
 
 
 def _ctx_struct(ctx: Column, keys: Sequence[str] = CONTEXT_KEYS) -> Column:
-    return F.from_json(ctx, context_schema(keys))
+    return json_object(ctx, context_schema(keys))
+
+
+def _facet_struct(ctx: Column) -> Column:
+    """The known keys, with ``samples`` only where it is an object, not a text."""
+    parsed = _ctx_struct(ctx)
+    is_object = ctx.rlike(r'"samples"\s*:\s*\{')
+    return F.when(
+        parsed.isNotNull(), parsed.withField("samples", F.when(is_object, parsed["samples"]))
+    )
+
+
+def _number(text: Column) -> Column:
+    """Plain decimal text as a number; anything else, such as 'nan' or '5f', gives NULL."""
+    return F.when(text.rlike(r"^[-+]?\d+(\.\d+)?([eE][-+]?\d+)?\z"), text.try_cast("double"))
 
 
 PARSED = "_ctx"
@@ -120,7 +135,7 @@ def with_parsed_context(df: DataFrame, ctx: str = "alert_context") -> DataFrame:
     Every facet below reads these two columns, so the JSON text is parsed
     once per row however many facets are derived from it.
     """
-    parsed = df.withColumn(PARSED, _ctx_struct(F.col(ctx)))
+    parsed = df.withColumn(PARSED, _facet_struct(F.col(ctx)))
     return parsed.withColumn(SAMPLES, _samples_map(F.col(PARSED)["samples"]))
 
 
@@ -235,14 +250,14 @@ def _samples_map(samples_text: Column) -> Column:
 
 def summary_columns(ctx: Column) -> dict[str, Column]:
     """Per-class summary of a context text column (parses it; see ``summary_from``)."""
-    return summary_from(_ctx_struct(ctx))
+    return summary_from(_facet_struct(ctx))
 
 
 def summary_from(p: Column) -> dict[str, Column]:
     """Per-class summary of the parsed context; columns of other classes are NULL."""
     cls = p["@class"]
-    total = p["totalVolume"].try_cast("double")
-    free = p["freeSpace"].try_cast("double")
+    total = _number(p["totalVolume"])
+    free = _number(p["freeSpace"])
     is_disk = cls == DISK_CTX
     is_res = cls == RESOURCE_CTX
     is_svc = cls == SERVICE_CTX
@@ -274,7 +289,7 @@ def _stopped_service_label(service_name: Column) -> Column:
 
 def alert_label(ctx: Column) -> Column:
     """The label of a context text column (parses it; see ``label_from``)."""
-    p = _ctx_struct(ctx)
+    p = _facet_struct(ctx)
     return label_from(p, _samples_map(p["samples"]), ctx)
 
 
@@ -327,7 +342,7 @@ def status_text(ctx: Column) -> Column:
     lower-cased and trimmed. Non-script alerts, or samples that are not an
     object, give NULL.
     """
-    return status_text_from(_ctx_struct(ctx))
+    return status_text_from(_facet_struct(ctx))
 
 
 def status_text_from(p: Column) -> Column:

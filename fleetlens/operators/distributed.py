@@ -110,6 +110,7 @@ def number_rows(
     name: str = "row_no",
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
     copy_chunk: int = COPY_CHUNK,
+    unique: bool = False,
 ) -> DataFrame:
     """Number every row 1..n without gaps in the given order, in parallel.
 
@@ -127,11 +128,17 @@ def number_rows(
     count proves there are at most ``SINGLE_WINDOW_ROWS`` distinct rows, the
     range split is skipped and one ordered window numbers them. The input is
     computed once: the collapsed rows are checkpointed before anything else.
+    ``unique=True`` says that no two rows are identical, which saves the grouping.
     """
     ensure_checkpoint_dir(df.sparkSession)
     types = {f.name: f.dataType for f in df.schema.fields}
     cols = list(df.columns)
-    grouped = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_copies"))
+    if unique:
+        grouped = df.withColumn("_copies", F.lit(1).cast("long"))
+    else:
+        grouped = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(
+            F.count(F.lit(1)).alias("_copies")
+        )
 
     keys = [
         _ascending_key(F.col(f"`{c}`"), types[c], desc, nulls_last).alias(f"_k{i}")

@@ -207,5 +207,5 @@ def slowest_patch_installs(mart: DataFrame) -> DataFrame:
 
     ``sort_rank`` (1..n) carries the order, ties broken by the mart ``id``.
     """
-    ranked = number_rows(mart, [(MINUTES, True, False), ("id", False, False)], name="sort_rank")
+    ranked = number_rows(mart, [(MINUTES, True, False), ("id", False, False)], name="sort_rank", unique=True)
     return ranked.select("sort_rank", *mart.columns)

@@ -14,6 +14,7 @@ from fleetlens.plans.common import (
     PRODUCT,
     distinct_patch_rows,
     normalized_logs,
+    preset_logs,
     raw,
     run_as_of,
     snapshot_root,
@@ -35,10 +36,7 @@ def normalize_activity_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_activity_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patch preset window: category 'patch', the three days before the run."""
-    as_of = run_as_of(spark)
-    return activity_ops.filter_activity_logs(
-        normalized_logs(spark, data_dir), **activity_ops.preset_window("patch", as_of)
-    )
+    return preset_logs(spark, data_dir, "patch", run_as_of(spark))
 
 
 def flatten_patch_details(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,6 @@ from fleetlens.operators import lifecycle as lifecycle_ops
 from fleetlens.session import output_root
 from fleetlens.sources.landed import read_landed_json, read_table
 
-# The run instant used when the session does not set ``spark.fleetlens.asOf``:
-# the end of the landed activity (UTC, whole seconds).
-DEFAULT_AS_OF = dt.datetime(2026, 12, 1, 0, 0, 0)
-
 # Lineage constants of the staging jobs: product, subject and origin.
 PRODUCT = "rmm"
 ORIGIN = "api"
@@ -26,11 +23,15 @@ ASSET_PRODUCT = "asset_manager"
 
 
 def run_as_of(spark: SparkSession) -> dt.datetime:
-    """The run instant: ``spark.fleetlens.asOf`` ('yyyy-MM-dd HH:mm:ss', UTC) or the default."""
-    text = spark.conf.get("spark.fleetlens.asOf", None)
+    """The run instant ('yyyy-MM-dd HH:mm:ss', UTC).
+
+    Taken from the session's ``spark.fleetlens.asOf``, else from the environment's
+    ``FLEETLENS_AS_OF``, else the current time in whole seconds.
+    """
+    text = spark.conf.get("spark.fleetlens.asOf", None) or os.environ.get("FLEETLENS_AS_OF")
     if text:
         return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
-    return DEFAULT_AS_OF
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
 
 
 def snapshot_root(spark: SparkSession) -> str:

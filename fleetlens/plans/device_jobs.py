@@ -52,12 +52,13 @@ def null_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def server_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each device is a server, from its device category."""
-    return _devices(spark, data_dir).select("id", "uid", "category", "is_server")
+    return normalize_devices(spark, data_dir).select("id", "uid", "category", "is_server")
 
 
 def humanize_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Antivirus and patch status codes as spaced words."""
-    return _devices(spark, data_dir).select("id", "uid", "antivirus_status", "patch_status")
+    devices = normalize_devices(spark, data_dir)
+    return devices.select("id", "uid", "antivirus_status", "patch_status")
 
 
 def adjusted_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:

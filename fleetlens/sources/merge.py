@@ -6,7 +6,8 @@ Layout under ``target``:
   one run (``_day=none`` for rows without a date);
 * ``_commits/`` – JSON lines, one per finished run: version, run id, days.
 
-A run rewrites only the days its rows fall on: it reads the current files of
+A run rewrites only the days its rows fall on and those on which the table now
+holds their keys, since a row's date may have changed: it reads the current files of
 those days, drops the keys it brings (anti-join), adds its rows and writes the
 days under a new version. The commit record is written last, so a run that
 stops midway leaves no trace in the table and is simply redone; a run id that
@@ -22,7 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-COMMIT_SCHEMA = "version BIGINT, run_id STRING, days ARRAY<STRING>"
+from fleetlens.session import ensure_checkpoint_dir
+
+COMMIT_SCHEMA = "version BIGINT, run_id STRING, days ARRAY<STRING>, emptied ARRAY<STRING>"
 NO_DAY = "none"
 
 
@@ -30,7 +33,9 @@ def _commits(spark: SparkSession, target: str) -> list:
     try:
         log = spark.read.schema(COMMIT_SCHEMA).json(f"{target}/_commits")
         return log.collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
 
 
@@ -43,6 +48,8 @@ def _day_paths(target: str, commits: list, days: set[str] | None = None) -> list
     for c in sorted(commits, key=lambda r: r.version):
         for d in c.days or []:
             newest[d] = c.version
+        for d in c.emptied or []:
+            newest.pop(d, None)
     return [
         f"{target}/v{v:010d}/_day={d}"
         for d, v in sorted(newest.items())
@@ -72,6 +79,7 @@ def upsert_by_key(
     Rows with a NULL key are not stored. Rows sharing a key within one run are
     expected to be copies; one of them is kept.
     """
+    ensure_checkpoint_dir(spark)
     schema = updates.schema
     commits = _commits(spark, target)
     if any(c.run_id == run_id for c in commits):
@@ -81,11 +89,18 @@ def upsert_by_key(
         updates.where(F.col(key).isNotNull())
         .dropDuplicates([key])
         .withColumn("_day", _day_of(date_col))
+        .checkpoint()  # computed once, whatever the updates cost
     )
     days = {r[0] for r in incoming.select("_day").distinct().collect()}
     if not days:
         return read_merged(spark, target, schema)
 
+    every_path = _day_paths(target, commits)
+    if every_path:
+        stored = spark.read.schema(schema).parquet(*every_path)
+        moved = stored.join(incoming.select(key), key, "left_semi").select(_day_of(date_col))
+        days |= {r[0] for r in moved.distinct().collect()}
+
     version = max((c.version for c in commits), default=0) + 1
     old_paths = _day_paths(target, commits, days)
     merged = incoming
@@ -101,6 +116,10 @@ def upsert_by_key(
         .partitionBy("_day")
         .parquet(f"{target}/v{version:010d}")
     )
-    record = spark.createDataFrame([(version, run_id, sorted(days))], COMMIT_SCHEMA)
+    written = spark.read.parquet(f"{target}/v{version:010d}").select(F.col("_day").cast("string"))
+    filled = {r[0] for r in written.distinct().collect()}
+    record = spark.createDataFrame(
+        [(version, run_id, sorted(filled), sorted(days - filled))], COMMIT_SCHEMA
+    )
     record.coalesce(1).write.mode("append").json(f"{target}/_commits")
     return read_merged(spark, target, schema)

@@ -7,6 +7,7 @@ part files per run) and as the current table, replaced in full on every run.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -131,7 +132,8 @@ def bag_fingerprint(df: DataFrame) -> tuple:
 
 def fingerprint_columns(df: DataFrame) -> list:
     """The aggregate expressions of ``bag_fingerprint`` (usable with ``observe``)."""
-    cols = [F.col(f"`{c}`") for c in df.columns]
+    # The hashes skip NULLs, so each column is hashed together with whether it is NULL.
+    cols = [part for c in df.columns for part in (F.col(f"`{c}`").isNull(), F.col(f"`{c}`"))]
     first = F.xxhash64(*cols).cast("decimal(38,0)")
     second = F.hash(*cols).cast("decimal(38,0)")
     return [F.count(F.lit(1)).alias("n"), F.sum(first).alias("a"), F.sum(second).alias("b")]
@@ -153,12 +155,14 @@ def table_location(spark, table: str) -> str:
 def replace_table(df: DataFrame, table: str, location: str | None = None) -> DataFrame:
     """Replace the current table in full (never appends) and return it.
 
-    The table is external (its files live at ``location``), so replacing it
-    works the same whether or not the session's catalog already knows it.
+    The rows are first written to a new folder under ``location``; only then does
+    the external table switch to it. A write that fails leaves the old table as it was.
     """
     spark = df.sparkSession
-    path = location or table_location(spark, table)
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(table)
+    path = f"{location or table_location(spark, table)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path, source="parquet", schema=df.schema)
     return spark.table(table)
 
 

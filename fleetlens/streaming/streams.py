@@ -104,14 +104,20 @@ def start_patch_log_stream(
     state of every id ever seen needs at scale (set before the first start; a
     checkpoint keeps the provider it was created with).
     """
-    if use_rocksdb and not spark.conf.get(
-        "spark.sql.streaming.stateStore.providerClass", ""
-    ).endswith("RocksDBStateStoreProvider"):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     logs = _file_stream(
         spark, source, "rmm_activity_logs", max_files_per_trigger, file_glob, source_format
     )
-    return _start(patch_log_rows(logs), output, checkpoint, available_now, name)
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting, None)
+    if use_rocksdb:
+        spark.conf.set(setting, ROCKSDB_PROVIDER)
+    try:
+        return _start(patch_log_rows(logs), output, checkpoint, available_now, name)
+    finally:  # a started stream has its own copy of the settings
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
 
 
 def alert_label_rows(alerts: DataFrame) -> DataFrame:

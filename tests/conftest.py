@@ -26,7 +26,10 @@ def spark():
 
     # The checkpoint folder comes from spark.checkpoint.dir when the
     # environment sets it; otherwise the library picks a private local one.
-    conf = {"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="fleetlens-test-wh-")}
+    conf = {
+        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="fleetlens-test-wh-"),
+        "spark.fleetlens.asOf": "2026-12-01 00:00:00",
+    }
     session = build_session("local[4]", app_name="fleetlens-tests", shuffle_partitions=4, conf=conf)
     session.sparkContext.setLogLevel("ERROR")
     yield session
