@@ -48,7 +48,10 @@ def labelled_documents(
 def partition_sums(
     rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], size: int
 ) -> np.ndarray:
-    """Sum of ``measure`` over all batches: partitions first, then a few groups of them."""
+    """Sum of ``measure`` over all batches; a few partitions each send one total.
+
+    Meant for the labelled rows, whose number is bounded.
+    """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)
@@ -57,12 +60,5 @@ def partition_sums(
                 total += measure(batch)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size)
-        for batch in batches:
-            for part in batch.column(0).to_pylist():
-                total += np.frombuffer(part)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
-
-    sums = rows.mapInArrow(add, "total binary").coalesce(SUM_PARTS).mapInArrow(merge, "total binary")
-    return sum((np.frombuffer(row["total"]) for row in sums.collect()), np.zeros(size))
+    sums = rows.coalesce(SUM_PARTS).mapInArrow(add, "total binary").collect()
+    return sum((np.frombuffer(row["total"]) for row in sums), np.zeros(size))
