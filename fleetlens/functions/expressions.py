@@ -72,10 +72,10 @@ def iso_date(c: Column | str) -> Column:
 def json_object(text: Column, schema) -> Column:
     """Parse text that holds one JSON object and nothing else; other text gives NULL fields."""
     # As the only element of an array, an object with anything behind it is refused.
-    parsed = F.from_json(
-        F.concat(F.lit("["), text, F.lit("]")), ArrayType(_as_struct(schema))
-    )
-    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(_as_struct(schema)))
+    # Named inside a one-element array, the parsed value is worked out once.
+    only = F.transform(F.array(parsed), lambda p: F.when(F.size(p) == 1, F.get(p, F.lit(0))))
+    return F.get(only, F.lit(0))
 
 
 def _as_struct(schema) -> StructType:

@@ -113,11 +113,7 @@ def _ctx_struct(ctx: Column, keys: Sequence[str] = CONTEXT_KEYS) -> Column:
 
 def _facet_struct(ctx: Column) -> Column:
     """The known keys, with ``samples`` only where it is an object, not a text."""
-    parsed = _ctx_struct(ctx)
-    is_object = ctx.rlike(r'"samples"\s*:\s*\{')
-    return F.when(
-        parsed.isNotNull(), parsed.withField("samples", F.when(is_object, parsed["samples"]))
-    )
+    return _ctx_struct(F.regexp_replace(ctx, r'"samples"(\s*:\s*[^\s{])', '"samples_text"$1'))
 
 
 def _number(text: Column) -> Column:
