@@ -22,6 +22,7 @@ import hashlib
 import json
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -39,7 +40,7 @@ BLANK, LAST_SPACE, LAST_BLANK, LETTER, NUMBER, OTHER, SHORT_FORM, LONG_FORM, BOR
 FRESH, IN_LETTERS, IN_NUMBERS, IN_OTHERS, AFTER_SPACE, IN_BLANKS, ONE_LEFT, TWO_LEFT = range(8)
 STATES = 8
 CHUNK = 128
-BATCH_CHARS = 500_000
+BATCH_CHARS = 250_000
 # Longer words are walked one by one instead of in step with the others.
 LONG_WORD = 4096
 ONE_LETTER_FORMS = "stmd"
@@ -243,12 +244,12 @@ class BpeTransducer:
         self.edges: tuple[dict, dict] = ({}, {})
 
     def _forget(self) -> None:
-        start = (_pack(0, -1, 0),)
+        start = array("Q", [_pack(0, -1, 0)]).tobytes()
         self.pending, self.state_of = [start], {start: 0}
         self.last_token = [-1]
         self.table = _Transitions()
         self.single: dict[int, int] = {}
-        self.borders: dict[tuple[int, int], bool] = {}
+        self.borders: dict[int, bool] = {}  # left token * 2**32 + right token
 
     def _edge(self, token: int, side: int) -> list[int]:
         """Tokens that stand at one edge of ``token`` while it is being merged."""
@@ -262,7 +263,8 @@ class BpeTransducer:
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether merging leaves the border between two neighbouring tokens alone."""
-        known = self.borders.get((left, right))
+        border = left << 32 | right
+        known = self.borders.get(border)
         if known is not None:
             return known
         a, b = self._edge(left, 1), self._edge(right, 0)
@@ -282,14 +284,14 @@ class BpeTransducer:
                 i += 1
             else:
                 j += 1
-        self.borders[left, right] = apart
+        self.borders[border] = apart
         return apart
 
     def _compile(self, key: int) -> int:
         """Work out one transition: next state * 256 + tokens added + 128."""
         state, symbol = divmod(key, SYMBOLS)
         token, added, still_open = -1, 0, []
-        for packed in self.pending[state]:  # the longest beginning first
+        for packed in array("Q", self.pending[state]):  # the longest beginning first
             node, before, count = _unpack(packed)
             child = self.child.get(node * SYMBOLS + symbol)
             if child is None:
@@ -299,7 +301,8 @@ class BpeTransducer:
                 token, added = ended, count + 1
             if self.grows[child]:
                 still_open.append((child, before, count))
-        pending = (*(_pack(n, t, c - added) for n, t, c in still_open), _pack(0, token, 0))
+        beginnings = [_pack(n, t, c - added) for n, t, c in still_open]
+        pending = array("Q", [*beginnings, _pack(0, token, 0)]).tobytes()
         target = self.state_of.setdefault(pending, len(self.pending))
         if target == len(self.pending):
             self.pending.append(pending)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components, spanning_links, star_edges
 from fleetlens.llm.shingles import mixed, ngram_hashes, ngram_sets
-from fleetlens.llm.workers import send_package, small_batches
+from fleetlens.llm.workers import return_memory, send_package, small_batches
 from fleetlens.operators.distributed import broadcast_if_small
 from fleetlens.session import ensure_checkpoint_dir
 
@@ -142,13 +142,15 @@ def _link_blocks(sets: DataFrame, percent: int) -> DataFrame:
     def link(group: pa.Table) -> pa.Table:
         nodes = group.column("node").to_numpy()
         blocks = group.column("block").to_numpy()
-        grams = group.column("grams").to_pylist()
+        grams = group.column("grams")
         order = np.lexsort((nodes, blocks))
         a, b = [], []
         for block in np.split(order, np.flatnonzero(np.diff(blocks[order])) + 1):
-            found = _overlap_links([np.frombuffer(grams[i], dtype="<u8") for i in block], percent)
+            sets = [np.frombuffer(grams[i].as_py(), dtype="<u8") for i in block.tolist()]
+            found = _overlap_links(sets, percent)
             a.extend(nodes[block[i]] for i, _ in found)
             b.extend(nodes[block[j]] for _, j in found)
+        return_memory()
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return sets.groupBy("bin").applyInArrow(link, "a long, b long")

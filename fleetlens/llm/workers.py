@@ -32,6 +32,7 @@ def send_package(spark: SparkSession) -> None:
 def keep_between_tasks(name: str, make: Callable[[], object]) -> object:
     """What a worker made under ``name``, made anew if it has been dropped."""
     if name not in _kept:
+        return_memory()
         _kept[name] = make()
     return _kept[name]
 
@@ -49,11 +50,15 @@ def small_batches(
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
-    _return_memory()
+    return_memory()
 
 
-def _return_memory() -> None:
-    """Give freed memory back to the system, where the C library can."""
+def return_memory() -> None:
+    """Give freed memory back to the system, where the C library can.
+
+    Workers outlive their tasks, so one that has freed large arrays would still hold them
+    while the next stage runs.
+    """
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:
