@@ -178,8 +178,10 @@ def resolved_alert_lookback(
     subquery, so no page list passes through the driver.
     """
     cutoff = F.timestamp_add("DAY", F.lit(-(monitor_history_age - 2)), as_of_literal(as_of))
-    pages = resolved.groupBy("page_no").agg(F.max("timestamp").alias("_newest"))
-    first_page = pages.select(F.min("page_no")).scalar()
+    numbered = resolved.where(F.col("page_no").isNotNull())
+    pages = numbered.groupBy("page_no").agg(F.max("timestamp").alias("_newest"))
+    # Both subqueries use both columns, so that Spark aggregates the pages only once.
+    first_page = pages.select(F.min(F.struct("page_no", "_newest"))["page_no"]).scalar()
     stale = pages.where((F.col("page_no") > first_page) & (F.col("_newest") < cutoff))
     stop_page = stale.select(F.min("page_no")).scalar()
     return resolved.where(

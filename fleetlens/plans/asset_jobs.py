@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.functions.expressions import null_sentinels
 from fleetlens.operators import activity as activity_ops
 from fleetlens.operators.account import normalize_assets
-from fleetlens.plans.common import ASSET_PRODUCT, run_as_of, snapshot_root
+from fleetlens.plans.common import ASSET_PRODUCT, raw, run_as_of, snapshot_root
 from fleetlens.sources.landed import read_asset_csv
 from fleetlens.sources.merge import upsert_by_key
 from fleetlens.sources.sinks import replace_table, write_snapshot
@@ -21,8 +22,16 @@ def stage_hardware_assets(spark: SparkSession, csv_path: str) -> DataFrame:
     The snapshot keeps the export's own column names (``uid``); the current
     table renames ``uid`` to ``id``. Returns the current table.
     """
+    return _publish_assets(spark, read_asset_csv(spark, csv_path))
+
+
+def stage_landed_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the hardware-asset export of a landing folder: snapshot and replace the table."""
+    return _publish_assets(spark, null_sentinels(raw(spark, data_dir, "asset_export"), [""]))
+
+
+def _publish_assets(spark: SparkSession, assets: DataFrame) -> DataFrame:
     as_of = run_as_of(spark)
-    assets = read_asset_csv(spark, csv_path)
     current = replace_table(normalize_assets(assets), ASSET_TABLE)
     snapshot = current.withColumnRenamed("id", "uid") if "uid" in assets.columns else current
     write_snapshot(snapshot, snapshot_root(spark), ASSET_PRODUCT, "hardware_assets", ASSET_METHOD, as_of)

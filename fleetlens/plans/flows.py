@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import marts as mart_ops
-from fleetlens.plans import account_jobs, activity_jobs, alert_jobs, device_jobs, lifecycle_jobs
+from fleetlens.plans import (
+    account_jobs,
+    activity_jobs,
+    alert_jobs,
+    asset_jobs,
+    device_jobs,
+    lifecycle_jobs,
+)
 from fleetlens.plans.common import run_as_of
 from fleetlens.sources.sinks import replace_table
 
@@ -26,6 +33,7 @@ STAGING_FLOWS = {
     "job_logs": activity_jobs.stage_job_logs,
     "alerts": alert_jobs.stage_alerts,
     "lifecycle": lifecycle_jobs.stage_lifecycle,
+    "hardware_assets": asset_jobs.stage_landed_assets,
 }
 
 
