@@ -41,6 +41,7 @@ FRESH, IN_LETTERS, IN_NUMBERS, IN_OTHERS, AFTER_SPACE, IN_BLANKS, ONE_LEFT, TWO_
 STATES = 8
 CHUNK = 128
 BATCH_CHARS = 250_000
+CLASS_BLOCK = 1 << 14
 # Longer words are walked one by one instead of in step with the others.
 LONG_WORD = 4096
 ONE_LETTER_FORMS = "stmd"
@@ -91,12 +92,18 @@ def _char_classes() -> bytes:
     """Class of every code point, asked of the tokenizer library's own patterns."""
     from tokenizers import Regex, pre_tokenizers
 
-    every = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
     table = np.full(0x110000, OTHER, dtype=np.uint8)
-    for pattern, kind in ((r"\p{L}+", LETTER), (r"\p{N}+", NUMBER), (r"\s+", BLANK)):
-        splitter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
-        for run, _ in splitter.pre_tokenize_str(every):
-            table[np.frombuffer(run.encode("utf-32-le"), dtype=np.uint32)] = kind
+    patterns = [(r"\p{L}+", LETTER), (r"\p{N}+", NUMBER), (r"\s+", BLANK)]
+    splitters = [
+        (pre_tokenizers.Split(Regex(pattern), "removed", invert=True), kind)
+        for pattern, kind in patterns
+    ]
+    for first in range(0, len(table), CLASS_BLOCK):  # the library needs much memory a character
+        block = range(first, first + CLASS_BLOCK)
+        every = "".join(chr(c) for c in block if not 0xD800 <= c < 0xE000)
+        for splitter, kind in splitters:
+            for run, _ in splitter.pre_tokenize_str(every):
+                table[np.frombuffer(run.encode("utf-32-le"), dtype=np.uint32)] = kind
     return table.tobytes()
 
 
