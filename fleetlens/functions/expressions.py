@@ -7,10 +7,11 @@ code generation; nothing calls back into Python per row.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
 
 # Epoch bounds of the instants a timestamp can hold: 0001-01-01 (inclusive) to
 # 10000-01-01 (exclusive), in UTC.
@@ -69,15 +70,46 @@ def iso_date(c: Column | str) -> Column:
     )
 
 
-def json_object(text: Column, schema) -> Column:
-    """Parse text that holds one JSON object and nothing else; other text gives NULL fields."""
+def json_object(text: Column, schema, exact_text: bool = False) -> Column:
+    """Parse text that holds one JSON object and nothing else; other text gives NULL fields.
+
+    With ``exact_text`` a field declared as text is NULL unless its value is a JSON
+    string; otherwise numbers and other values are given as they are written.
+    """
+    fields = _as_struct(schema)
     # As the only element of an array, an object with anything behind it is refused.
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(_as_struct(schema)))
+    array = F.concat(F.lit("["), text, F.lit("]"))
+    parsed = F.from_json(array, ArrayType(fields))
+    if exact_text:
+        # Few rows have another value under such a key; only they are read by JSON type.
+        # The value is looked at before the key: that rules out nearly all places at once.
+        keys = "|".join(
+            f'(?<="{re.escape(f.name)}")' for f in fields if isinstance(f.dataType, StringType)
+        )
+        other_value = text.rlike(rf'"(?=\s*+:\s*+[^"n])(?:{keys})')
+        parsed = F.when(other_value, _by_json_type(array, fields)).otherwise(parsed)
     # Named inside a one-element array, the parsed value is worked out once.
     only = F.transform(F.array(parsed), lambda p: F.when(F.size(p) == 1, F.get(p, F.lit(0))))
     return F.get(only, F.lit(0))
 
 
+def _by_json_type(array: Column, fields: StructType) -> Column:
+    """Parse an array of objects; text fields keep JSON strings only."""
+    text = {f.name for f in fields if isinstance(f.dataType, StringType)}
+    typed = [StructField(f.name, VariantType() if f.name in text else f.dataType) for f in fields]
+
+    def field(row: Column, name: str) -> Column:
+        value = row[name]
+        if name in text:
+            value = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+        return value.alias(name)
+
+    return F.transform(
+        F.from_json(array, ArrayType(StructType(typed))),
+        lambda row: F.struct(*[field(row, f.name) for f in fields]),
+    )
+
+
 def _as_struct(schema) -> StructType:
     """A schema given as DDL text or as a struct."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -160,8 +160,8 @@ def raw_window_filter(raw: DataFrame, preset: str, as_of: dt.datetime) -> DataFr
 
 
 def parse_details(details: Column) -> Column:
-    """Parse the details JSON once; malformed or non-object text gives NULL fields."""
-    return json_object(details, schemas.LOG_DETAILS)
+    """Parse the details JSON once; malformed text and values of another type give NULL."""
+    return json_object(details, schemas.LOG_DETAILS, exact_text=True)
 
 
 def _detail(parsed: Column, key: str) -> Column:

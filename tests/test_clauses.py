@@ -46,6 +46,26 @@ def test_text_behind_an_object_is_malformed(spark):
     assert [r[0] for r in details.collect()] == ["a", None, None, None, None]
 
 
+def test_text_keys_of_details_keep_json_strings_only(spark):
+    rows = [
+        '{"device.uid": 12, "uid": "a", "patch_activity.run_date": 5, "entity": null}',
+        '{"device.uid": {"x": 1}, "uid": true, "patch_activity.run_date": 6, "entity": "12"}',
+        '{"device.uid": "d", "uid": "b", "patch_activity.run_date": 7, "entity": ""}',
+        '{"device.uid": 12} tail',
+    ]
+    parsed = parse_details(F.col("details"))
+    names = ["device.uid", "uid", "patch_activity.run_date", "entity"]
+    found = spark.createDataFrame([(r,) for r in rows], "details string").select(
+        *[parsed[n].alias(str(i)) for i, n in enumerate(names)]
+    )
+    assert [tuple(r) for r in found.collect()] == [
+        (None, "a", 5, None),
+        (None, None, 6, "12"),
+        ("d", "b", 7, ""),
+        (None, None, None, None),
+    ]
+
+
 def test_samples_given_as_text_and_odd_volumes(spark):
     script = '{"@class": "script_ctx", "samples": %s}'
     rows = spark.createDataFrame([(script % '"{\\"Status\\": \\"x\\"}"',)], "c string")
