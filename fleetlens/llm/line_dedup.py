@@ -122,10 +122,10 @@ def drop_repeated_lines(
     id, then line number. Lines that share no half with another line can have no
     neighbour and make no variants.
 
-    Lines of fewer than ``min_words`` words are left alone. Returns one row per input
-    row: the id, ``n_lines``, ``n_dropped`` and the remaining ``text``. A null text
-    stays null and has no lines. Rows that repeat both id and text count as one and
-    keep the same lines.
+    Lines of fewer than ``min_words`` words are removed only if they equal an earlier
+    line; lines without words stay. Returns one row per input row: the id,
+    ``n_lines``, ``n_dropped`` and the remaining ``text``. A null text stays null and
+    has no lines. Rows that repeat both id and text count as one and keep the same lines.
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
@@ -136,9 +136,11 @@ def drop_repeated_lines(
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            for owner, number, first, last, words in _lines(batch.column(2).to_pylist(), min_words):
+            for owner, number, first, last, words in _lines(batch.column(2).to_pylist(), 1):
                 sums = _Sums(words)
-                keys = _half_keys(sums, first, last)
+                long = last - first >= min_words
+                keys = _half_keys(sums, first[long], last[long])
+                ends = np.concatenate([[0], np.cumsum(long * keys.shape[1])]).astype(np.int32)
                 owner = pa.array(owner)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -146,9 +148,7 @@ def drop_repeated_lines(
                         batch.column(1).take(owner),
                         pa.array(number.astype(np.int32)),
                         pa.array(_name(sums.run(first, last), last - first).view(np.int64)),
-                        pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), 4).cast(
-                            pa.list_(pa.int64())
-                        ),
+                        pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel())),
                     ],
                     ["id", "row", "line", "node", "keys"],
                 )

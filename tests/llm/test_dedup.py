@@ -158,7 +158,7 @@ def test_repeated_lines(spark, odd_documents, odd_rows, no_documents):
     got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r["doc_id"]: (r["n_lines"], r["n_dropped"], r["text"]) for r in got} == {
         1: (4, 0, rows[0][1]),
-        2: (3, 1, "short one\nstays here as nobody else has it"),
+        2: (3, 2, "stays here as nobody else has it"),
         3: (2, 2, ""),
         4: (2, 1, "the slow red fox walks under it"),
         5: (0, 0, None),
@@ -167,6 +167,16 @@ def test_repeated_lines(spark, odd_documents, odd_rows, no_documents):
     assert drop_repeated_lines(no_documents).count() == 0
 
 
+def test_short_lines_go_only_as_exact_copies(spark):
+    rows = [(1, "les.\n\nand so on\nles."), (2, "Les.\n\nand so forth\n \nand  so on"), (3, "les.")]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["n_dropped"], r["text"]) for r in got} == {
+        1: (1, "les.\n\nand so on"),
+        2: (2, "\nand so forth\n "),
+        3: (1, ""),
+    }
+
+
 def test_edit_distance_of_words():
     a = np.array([1, 2, 3, 4])
     near = [[1, 2, 3, 4], [1, 2, 3], [2, 3, 4], [1, 9, 3, 4], [1, 2, 9, 3, 4], [1, 2, 3, 4, 9]]
