@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.components import connected_components, star_edges
+from fleetlens.llm.components import star_edges
 from fleetlens.llm.shingles import BATCH_BYTES, mixed, power_arrays, word_hashes
 from fleetlens.llm.workers import send_package, small_batches
 from fleetlens.operators.distributed import broadcast_if_small
@@ -17,6 +17,9 @@ from fleetlens.session import ensure_checkpoint_dir
 
 SALT = np.uint64(0xD6E8FEB86659FD93)
 
+# Memberships of near lines that one task settles in order; more are settled in rounds.
+LAST_ROWS = 100_000
+
 
 class _Sums:
     """Hashes of any run of words, from running sums over all of them."""
@@ -113,14 +116,15 @@ def drop_repeated_lines(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Remove lines that equal an earlier line but for one word at most.
+    """Remove lines that equal an earlier line, or one that stays but for one word.
 
     Words are compared without regard to case (A-Z) and white space. A line's
     deletion neighbourhood, the line without each of its words, is hashed; lines
-    that share a variant are joined, their edit distance is verified word by word,
-    and of the lines that hang together the earliest stays: the one of the smallest
-    id, then line number. Lines that share no half with another line can have no
-    neighbour and make no variants.
+    that share a variant are joined and their edit distance is verified word by word.
+    In the order of id, then line number, a line goes only if a line that stays is at
+    most one word away, so no chain of small changes takes a line that differs by more.
+    Lines that share no half with another line can have no neighbour and make no
+    variants.
 
     Lines of fewer than ``min_words`` words are removed only if they equal an earlier
     line; lines without words stay. Returns one row per input row: the id,
@@ -158,23 +162,21 @@ def drop_repeated_lines(
     ).checkpoint()
     halves = star_edges(lines.select("node", F.explode("keys").alias("key")))
     near = halves.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    links = _near_links(rows, lines, near, min_words)
-    groups = connected_components(links)
+    gone = _near_earlier(_near_groups(rows, lines, near, min_words))
 
     place = F.struct("id", "row", "line")
-    named = (
-        lines.select("id", "row", "line", "node")
-        .join(broadcast_if_small(groups), "node", "left")
-        .withColumn("group", F.coalesce("component", "node"))
-    )
-    earliest = (
-        named.groupBy("group")
-        .agg(F.min(place).alias("kept"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
+    repeated = (
+        lines.groupBy("node")
+        .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+        .join(gone.withColumn("gone", F.lit(True)), "node", "left")
+        .where("n > 1 or gone")
+        .select("node", "first", "gone")
+        .checkpoint()
     )
     dropped = (
-        named.join(earliest, "group")
-        .where(~place.eqNullSafe(F.col("kept")))
+        lines.select("id", "row", "line", "node")
+        .join(repeated, "node")
+        .where(F.col("gone").isNotNull() | ~place.eqNullSafe(F.col("first")))
         .groupBy(F.col("id").alias("_id"), F.col("row").alias("_row"))
         .agg(F.collect_set("line").alias("_lines"))
         .checkpoint()
@@ -195,14 +197,22 @@ def drop_repeated_lines(
     )
 
 
-def _near_links(rows: DataFrame, lines: DataFrame, near: DataFrame, min_words: int) -> DataFrame:
-    """Verified links between different lines that are one word apart."""
-    chosen = (
+def _near_groups(rows: DataFrame, lines: DataFrame, near: DataFrame, min_words: int) -> DataFrame:
+    """Groups of different lines that are all one word apart from each other.
+
+    Lines that differ in the word at one place form one group, however many they are;
+    a line and the same line without one of its words form a group of two. Returns a
+    row per group (``key``, ``head``) and member: its ``node`` and ``first`` place.
+    """
+    firsts = (
         lines.join(broadcast_if_small(near), "node", "left_semi")
         .groupBy("node")
-        .agg(F.min(F.struct("id", "row", "line")).alias("at"))
-        .groupBy(F.col("at.id").alias("_id"), F.col("at.row").alias("_row"))
-        .agg(F.collect_set("at.line").alias("lines"))
+        .agg(F.min(F.struct("id", "row", "line")).alias("first"))
+        .checkpoint()
+    )
+    chosen = (
+        firsts.groupBy(F.col("first.id").alias("_id"), F.col("first.row").alias("_row"))
+        .agg(F.collect_set("first.line").alias("lines"))
         .checkpoint()
     )
 
@@ -233,21 +243,88 @@ def _near_links(rows: DataFrame, lines: DataFrame, near: DataFrame, min_words: i
         .checkpoint()
     )
     variants = texts.mapInArrow(_variants, "node long, key long, shorter long")
-    replaced = star_edges(variants.select("node", "key"))
-    known = broadcast_if_small(texts.select(F.col("node").alias("shorter")))
-    added = variants.join(known, "shorter").select(F.col("node").alias("a"), F.col("shorter").alias("b"))
-    pairs = replaced.unionByName(added).where("a <> b").distinct()
+    heads = variants.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("last"))
+    replaced = (
+        variants.select("node", "key")
+        .join(heads.where("head <> last").select("key", "head"), "key")
+        .where("node <> head")
+        .select("key", "head", "node")
+    )
+    known = texts.select(F.col("node").alias("head"))
+    removed = (
+        variants.select("node", F.col("shorter").alias("head"))
+        .join(known, "head")
+        .distinct()
+        .select(F.col("node").alias("key"), "head", "node")
+    )
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            both = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)
+            both = zip(batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True)
             near = [within_one_word(*(np.frombuffer(w, dtype="<u8") for w in pair)) for pair in both]
-            yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
-
-    named = [texts.select(F.col("node").alias(n), F.col("words").alias(f"{n}_words")) for n in ("a", "b")]
-    return (
-        pairs.join(named[0], "a")
-        .join(named[1], "b")
-        .select("a", "b", "a_words", "b_words")
-        .mapInArrow(verify, "a long, b long")
+            yield batch.select([0, 1, 2]).filter(pa.array(near, pa.bool_()))
+
+    named = [texts.select(F.col("node").alias(n), F.col("words").alias(f"{n}_words")) for n in ("head", "node")]
+    verified = (
+        replaced.unionByName(removed)
+        .join(named[0], "head")
+        .join(named[1], "node")
+        .select("key", "head", "node", "head_words", "node_words")
+        .mapInArrow(verify, "key long, head long, node long")
+        .checkpoint()
     )
+    members = verified.unionByName(
+        verified.select("key", "head").distinct().withColumn("node", F.col("head"))
+    )
+    return members.join(firsts, "node").select("key", "head", "node", "first")
+
+
+def _near_earlier(members: DataFrame) -> DataFrame:
+    """The nodes that share a group with an earlier node that itself stays.
+
+    In each round the nodes that come first in all their groups stay, and the other
+    members of these groups go. Both leave the table, which frees later nodes for the
+    next round. Once at most ``LAST_ROWS`` memberships are left, one task settles them
+    in order, so that a long chain of lines does not take a round for each link.
+    """
+    open_rows = members.checkpoint()
+    gone = open_rows.select("node").limit(0)
+    while open_rows.limit(LAST_ROWS + 1).count() > LAST_ROWS:
+        lowest = open_rows.groupBy("key", "head").agg(F.min(F.struct("first", "node")).alias("low"))
+        judged = open_rows.join(
+            lowest.select("key", "head", F.col("low.node").alias("low")), ["key", "head"]
+        ).select("node", "low")
+        stays = judged.groupBy("node").agg(F.min(F.col("node") == F.col("low")).alias("stays"))
+        stays = stays.where("stays").select(F.col("node").alias("low"))
+        settled = (
+            judged.join(stays, "low")
+            .groupBy("node")
+            .agg(F.max(F.col("node") != F.col("low")).alias("goes"))
+            .checkpoint()
+        )
+        gone = gone.unionByName(settled.where("goes").select("node"))
+        open_rows = open_rows.join(settled, "node", "left_anti").checkpoint()
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken: set[tuple[int, int]] = set()
+        node, groups = None, []
+        for batch in batches:
+            goes = []
+            for one, *group in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if one != node:
+                    goes += _settled(node, groups, taken)
+                    node, groups = one, []
+                groups.append(tuple(group))
+            yield pa.RecordBatch.from_arrays([pa.array(goes, pa.int64())], ["node"])
+        yield pa.RecordBatch.from_arrays([pa.array(_settled(node, groups, taken), pa.int64())], ["node"])
+
+    in_order = open_rows.repartition(1).sortWithinPartitions("first", "node").select("node", "key", "head")
+    return gone.unionByName(in_order.mapInArrow(settle, "node long"))
+
+
+def _settled(node: int | None, groups: list[tuple[int, int]], taken: set[tuple[int, int]]) -> list[int]:
+    """The node if one of its groups is taken; otherwise it stays and takes them all."""
+    if any(group in taken for group in groups):
+        return [node]
+    taken.update(groups)
+    return []

@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+from fleetlens.llm import line_dedup
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.exact_dedup import drop_copies, find_copies
 from fleetlens.llm.line_dedup import drop_repeated_lines, within_one_word
@@ -177,6 +178,27 @@ def test_short_lines_go_only_as_exact_copies(spark):
     }
 
 
+@pytest.mark.parametrize("last_rows", [0, 100_000])
+def test_lines_go_only_for_a_near_line_that_stays(spark, monkeypatch, last_rows):
+    """Random lines of few different words hang together in long chains."""
+    monkeypatch.setattr(line_dedup, "LAST_ROWS", last_rows)
+    draw = random.Random(5)
+    texts = [[" ".join(draw.choices("abc", k=draw.randint(5, 7))) for _ in range(6)] for _ in range(40)]
+    texts.append(["one two three four five", "one two three four 5", "one two three 4 5"])
+    stays, kept = [], []
+    for lines in texts:
+        kept.append([])
+        for line in lines:
+            words = np.array([hash(w) for w in line.split()])
+            if not any(within_one_word(words, other) for other in stays):
+                stays.append(words)
+                kept[-1].append(line)
+    assert kept[-1] == [texts[-1][0], texts[-1][2]]
+    rows = [(i, "\n".join(lines)) for i, lines in enumerate(texts)]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert {r["doc_id"]: r["text"] for r in got.collect()} == {i: "\n".join(k) for i, k in enumerate(kept)}
+
+
 def test_edit_distance_of_words():
     a = np.array([1, 2, 3, 4])
     near = [[1, 2, 3, 4], [1, 2, 3], [2, 3, 4], [1, 9, 3, 4], [1, 2, 9, 3, 4], [1, 2, 3, 4, 9]]
