@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from fleetlens.llm.ordering import running_totals
+from fleetlens.session import ensure_checkpoint_dir
 
 # Bytes of a text column that count for its order.
 TEXT_KEY_BYTES = 7
@@ -92,13 +93,18 @@ def _grid_cell(rows: DataFrame, dimensions: Sequence[str], bits: int) -> list[Co
         *[F.percentile_approx(v, shares, 10_000).alias(f"d{i}") for i, v in enumerate(values)]
     ).first()
     return [
-        F.size(F.filter(F.array(*map(F.lit, sorted(set(found)))), lambda b, v=value: b < v))
-        if found
-        else F.lit(0)
-        for value, found in zip([F.coalesce(v, F.lit(-1.0)) for v in values], borders, strict=True)
+        _borders_below(F.coalesce(value, F.lit(-1.0)), found or [])
+        for value, found in zip(values, borders, strict=True)
     ]
 
 
+def _borders_below(value: Column, borders: list) -> Column:
+    """How many different borders are less than the value."""
+    if not borders:
+        return F.lit(0)
+    return F.size(F.filter(F.array(*map(F.lit, sorted(set(borders)))), lambda border: border < value))
+
+
 def shard_documents(
     documents: DataFrame,
     shards: int = 16,
@@ -112,15 +118,16 @@ def shard_documents(
     The dimensions are quantised by their quantiles over all rows. Rows are ordered
     by their cell's place on the curve, so each shard spans a narrow range of every
     dimension and a reader can skip shards by file statistics. A document counts
-    its UTF-8 bytes plus one. Equal texts in one cell stand together, and a cut
-    that would part them moves to the nearer end of the group, unless the group
-    exceeds a quarter of a shard.
+    its UTF-8 bytes plus one. Equal texts stand together whatever their metadata, at
+    the first of their places, and a cut that would part them moves to the nearer end
+    of the group, unless the group exceeds a quarter of a shard.
 
-    Returns the id, ``size``, ``text_crc32``, ``curve`` (place on the curve),
+    Returns the id, ``size``, ``text_crc32``, ``curve`` (its text's place on the curve),
     ``shard`` and ``slot`` (place in the shard, gapless from 0). Null metadata
     counts as lowest; a null text has size 1 and no checksum bytes; repeated rows
     get slots of their own; an empty table gives an empty result.
     """
+    ensure_checkpoint_dir(documents.sparkSession)
     text = F.coalesce(F.col(text_column), F.lit(""))
     cell = _grid_cell(documents, dimensions, bits)
     rows = documents.select(
@@ -130,6 +137,7 @@ def shard_documents(
         hilbert_index(cell, bits).alias("curve"),
         F.xxhash64(text).alias("_text"),
     )
+    rows = _at_first_place(rows.checkpoint())
     order = [F.col("curve"), F.col("_text"), F.col("text_crc32"), F.xxhash64("id"), F.col("id")]
     placed = running_totals(rows, order, "size").checkpoint()
     total = placed.agg(F.max(F.col("before") + F.col("size"))).first()[0] or 0
@@ -148,6 +156,19 @@ def shard_documents(
     )
 
 
+def _at_first_place(rows: DataFrame) -> DataFrame:
+    """Move equal texts that lie apart on the curve to the first of their places."""
+    group = ["_text", "text_crc32"]
+    apart = (
+        rows.groupBy(*group)
+        .agg(F.min("curve").alias("_first"), F.max("curve").alias("_last"))
+        .where("_first < _last")
+        .drop("_last")
+        .checkpoint()
+    )
+    return rows.join(apart, group, "left").withColumn("curve", F.coalesce("_first", "curve")).drop("_first")
+
+
 def _cuts(placed: DataFrame, cuts: list[int], largest: int) -> list[int]:
     """Move cuts out of groups of equal texts of up to ``largest`` bytes."""
     group = ["curve", "_text", "text_crc32"]

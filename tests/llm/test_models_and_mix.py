@@ -89,6 +89,23 @@ def test_shards_are_even_and_gapless(spark, odd_documents, odd_rows, no_document
     assert shard_documents(no_documents).count() == 0
 
 
+def test_equal_texts_share_a_shard_whatever_their_metadata(spark):
+    copies = spark.range(4000).selectExpr(
+        "id doc_id", "repeat('x', 20) || id % 800 text", "id % 7 source", "'l' || id % 3 lang", "id % 50 n_chars"
+    )
+    sharded = shard_documents(copies, shards=8).join(copies, "doc_id")
+    assert sharded.select("shard").distinct().count() == 8
+    assert sharded.select("text", "shard").distinct().count() == 800
+
+
+def test_shards_span_few_values_of_each_dimension(spark):
+    rows = spark.range(6400).selectExpr("id doc_id", "'text ' || id text", "id % 8 source", "id div 8 % 8 lang")
+    sharded = shard_documents(rows, shards=16, dimensions=("source", "lang"), bits=3).join(rows, "doc_id")
+    assert sharded.select("curve").distinct().count() == 64
+    spans = sharded.groupBy("shard").agg(F.countDistinct("source").alias("s"), F.countDistinct("lang").alias("l"))
+    assert spans.where("s > 4 or l > 4").isEmpty()
+
+
 def test_targets_are_shared_until_none_is_above():
     target = target_words([100, 1000, 1000, 0], [5, 2, 1, 5])
     assert np.isclose(target.sum(), 1.5 * 2100) and target[0] == 200 and target[3] == 0
