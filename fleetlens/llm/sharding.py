@@ -11,9 +11,6 @@ from pyspark.sql.types import NumericType
 from fleetlens.llm.ordering import running_totals
 from fleetlens.session import ensure_checkpoint_dir
 
-# Bytes of a text column that count for its order.
-TEXT_KEY_BYTES = 7
-
 
 def hilbert_index(axes: Sequence[Column], bits: int) -> Column:
     """Place of a grid cell on the Hilbert curve; ``axes`` hold 0 to 2**bits - 1.
@@ -77,32 +74,42 @@ def hilbert_index(axes: Sequence[Column], bits: int) -> Column:
     return F.get(F.transform(gray, interleave), F.lit(0))
 
 
-def _sortable(rows: DataFrame, name: str) -> Column:
-    """A number in the column's order: of a text, its first bytes."""
+def _borders(rows: DataFrame, name: str, bits: int) -> list:
+    """The values at which the column's quantiles end; null does not count."""
+    parts = 1 << bits
     if isinstance(rows.schema[name].dataType, NumericType):
-        return F.col(name).cast("double")
-    start = F.hex(F.substring(F.col(name).cast("string").cast("binary"), 1, TEXT_KEY_BYTES))
-    return F.conv(F.rpad(start, 2 * TEXT_KEY_BYTES, "0"), 16, 10).cast("double")
+        shares = [i / parts for i in range(1, parts)]
+        return rows.agg(F.percentile_approx(_sortable(rows, name), shares, 10_000)).first()[0] or []
+    counts = (
+        rows.select(_sortable(rows, name).alias("value"))
+        .where("value is not null")
+        .groupBy("value")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint()
+    )
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    ranks = F.array(*[F.lit(-(-total * i // parts)).cast("long") for i in range(1, parts)])
+    inside = F.exists(ranks, lambda rank: (F.col("before") < rank) & (rank <= F.col("before") + F.col("n")))
+    placed = running_totals(counts, [F.col("value")], "n")
+    return [row["value"] for row in placed.where(inside).select("value").collect()]  # one a quantile at most
+
+
+def _sortable(rows: DataFrame, name: str) -> Column:
+    """The column as a number or as a whole text."""
+    return F.col(name).cast("double" if isinstance(rows.schema[name].dataType, NumericType) else "string")
 
 
 def _grid_cell(rows: DataFrame, dimensions: Sequence[str], bits: int) -> list[Column]:
     """Each dimension's quantile, 0 to 2**bits - 1; null counts as lowest."""
-    values = [_sortable(rows, name) for name in dimensions]
-    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    borders = rows.agg(
-        *[F.percentile_approx(v, shares, 10_000).alias(f"d{i}") for i, v in enumerate(values)]
-    ).first()
-    return [
-        _borders_below(F.coalesce(value, F.lit(-1.0)), found or [])
-        for value, found in zip(values, borders, strict=True)
-    ]
+    return [_borders_below(_sortable(rows, name), _borders(rows, name, bits)) for name in dimensions]
 
 
 def _borders_below(value: Column, borders: list) -> Column:
     """How many different borders are less than the value."""
     if not borders:
         return F.lit(0)
-    return F.size(F.filter(F.array(*map(F.lit, sorted(set(borders)))), lambda border: border < value))
+    below = F.filter(F.array(*map(F.lit, sorted(set(borders)))), lambda border: border < value)
+    return F.size(below)
 
 
 def shard_documents(

@@ -106,6 +106,13 @@ def test_shards_span_few_values_of_each_dimension(spark):
     assert spans.where("s > 4 or l > 4").isEmpty()
 
 
+def test_texts_with_a_common_start_are_told_apart(spark):
+    rows = spark.range(1600).selectExpr("id doc_id", "'text ' || id text", "'https://site/' || id % 16 source")
+    sharded = shard_documents(rows, shards=4, dimensions=("source",), bits=4).join(rows, "doc_id")
+    assert sharded.select("curve").distinct().count() == 16
+    assert sharded.select("source", "shard").distinct().count() < 16 + 4
+
+
 def test_targets_are_shared_until_none_is_above():
     target = target_words([100, 1000, 1000, 0], [5, 2, 1, 5])
     assert np.isclose(target.sum(), 1.5 * 2100) and target[0] == 200 and target[3] == 0
