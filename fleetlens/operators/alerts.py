@@ -111,11 +111,6 @@ def _ctx_struct(ctx: Column, keys: Sequence[str] = CONTEXT_KEYS) -> Column:
     return json_object(ctx, context_schema(keys))
 
 
-def _facet_struct(ctx: Column) -> Column:
-    """The known keys, with ``samples`` only where it is an object, not a text."""
-    return _ctx_struct(F.regexp_replace(ctx, r'"samples"(\s*:\s*[^\s{])', '"samples_text"$1'))
-
-
 def _number(text: Column) -> Column:
     """Plain decimal text as a number; anything else, such as 'nan' or '5f', gives NULL."""
     return F.when(text.rlike(r"^[-+]?\d+(\.\d+)?([eE][-+]?\d+)?\z"), text.try_cast("double"))
@@ -126,13 +121,12 @@ SAMPLES = "_samples"
 
 
 def with_parsed_context(df: DataFrame, ctx: str = "alert_context") -> DataFrame:
-    """Parse each row's context once: ``_ctx`` (the known keys) and ``_samples`` (a map).
+    """Parse each row's context: ``_ctx`` (the known keys) and ``_samples`` (a map).
 
-    Every facet below reads these two columns, so the JSON text is parsed
-    once per row however many facets are derived from it.
+    Every facet below reads these two columns, so the JSON text is parsed no
+    more often however many facets are derived from it.
     """
-    parsed = df.withColumn(PARSED, _facet_struct(F.col(ctx)))
-    return parsed.withColumn(SAMPLES, _samples_map(F.col(PARSED)["samples"]))
+    return df.withColumns({PARSED: _ctx_struct(F.col(ctx)), SAMPLES: _samples_map(F.col(ctx))})
 
 
 def normalize_alerts(raw: DataFrame, feed: str | None = None) -> DataFrame:
@@ -242,17 +236,20 @@ def discover_context_keys(alerts: DataFrame) -> list[str]:
     return sorted(r.k for r in keys.collect())
 
 
-def _samples_map(samples_text: Column) -> Column:
-    return F.from_json(samples_text, MapType(StringType(), StringType()))
+def _samples_map(ctx: Column) -> Column:
+    """The context's samples by name; NULL unless ``samples`` is itself an object."""
+    samples = StructField("samples", MapType(StringType(), StringType()))
+    return json_object(ctx, StructType([samples]))["samples"]
 
 
 def summary_columns(ctx: Column) -> dict[str, Column]:
     """Per-class summary of a context text column (parses it; see ``summary_from``)."""
-    return summary_from(_facet_struct(ctx))
+    return summary_from(_ctx_struct(ctx), _samples_map(ctx))
 
 
-def summary_from(p: Column) -> dict[str, Column]:
-    """Per-class summary of the parsed context; columns of other classes are NULL."""
+def summary_from(p: Column, s: Column) -> dict[str, Column]:
+    """Per-class summary of the parsed context ``p`` and its samples map ``s``;
+    columns of other classes are NULL."""
     cls = p["@class"]
     total = _number(p["totalVolume"])
     free = _number(p["freeSpace"])
@@ -261,7 +258,7 @@ def summary_from(p: Column) -> dict[str, Column]:
     is_svc = cls == SERVICE_CTX
     return {
         "alert_class": cls,
-        "samples_json": F.when(cls == SCRIPT_CTX, p["samples"]),
+        "samples_json": F.when((cls == SCRIPT_CTX) & s.isNotNull(), p["samples"]),
         "disk_drive": F.when(is_disk, extract_group(p["diskName"], r"([A-Z])")),
         "disk_total": F.when(is_disk, p["totalVolume"]),
         "disk_free": F.when(is_disk, p["freeSpace"]),
@@ -287,8 +284,7 @@ def _stopped_service_label(service_name: Column) -> Column:
 
 def alert_label(ctx: Column) -> Column:
     """The label of a context text column (parses it; see ``label_from``)."""
-    p = _facet_struct(ctx)
-    return label_from(p, _samples_map(p["samples"]), ctx)
+    return label_from(_ctx_struct(ctx), _samples_map(ctx), ctx)
 
 
 def label_from(p: Column, s: Column, ctx: Column) -> Column:
@@ -340,17 +336,16 @@ def status_text(ctx: Column) -> Column:
     lower-cased and trimmed. Non-script alerts, or samples that are not an
     object, give NULL.
     """
-    return status_text_from(_facet_struct(ctx))
+    return status_text_from(_ctx_struct(ctx), _samples_map(ctx))
 
 
-def status_text_from(p: Column) -> Column:
-    """Status text of the parsed context (see ``status_text``)."""
+def status_text_from(p: Column, s: Column) -> Column:
+    """Status text of the parsed context and its samples map (see ``status_text``)."""
     samples = p["samples"]
     pieces = F.regexp_extract_all(samples, F.lit(P.QUOTED_WORDS), 1)
     kept = F.filter(pieces, lambda x: ~x.isin("status", "alert"))
     cleaned = F.transform(kept, lambda x: trim_whitespace(F.lower(x)))
-    is_object = samples.startswith("{")
-    return F.when((p["@class"] == SCRIPT_CTX) & is_object, F.array_join(cleaned, " - "))
+    return F.when((p["@class"] == SCRIPT_CTX) & s.isNotNull(), F.array_join(cleaned, " - "))
 
 
 def truncate_diagnostics(diag: Column, width: int = 500) -> Column:
@@ -397,10 +392,10 @@ def combine_alert_facets(alerts: DataFrame) -> DataFrame:
     # Whole seconds, cut on the epoch value so the result stays zone-less.
     whole_seconds = F.floor(p["lastTriggered"] / F.lit(1000)).cast("long") * F.lit(1000)
     facets.append(epoch_millis_to_ts(whole_seconds).alias("alert_context_last_triggered"))
-    facets += [v.alias(k) for k, v in summary_from(p).items()]
+    facets += [v.alias(k) for k, v in summary_from(p, s).items()]
     facets += [
         label_from(p, s, ctx).alias("alert_label"),
-        status_text_from(p).alias("status_text"),
+        status_text_from(p, s).alias("status_text"),
     ]
     return parsed.select(*facets)
 

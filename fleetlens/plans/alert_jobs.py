@@ -81,7 +81,7 @@ def flatten_alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def summarize_alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class summary of each alert's context."""
     parsed = alert_ops.with_parsed_context(_alerts(spark, data_dir), "alertContext")
-    summary = alert_ops.summary_from(F.col(alert_ops.PARSED))
+    summary = alert_ops.summary_from(F.col(alert_ops.PARSED), F.col(alert_ops.SAMPLES))
     return parsed.select(*_key(), *[v.alias(k) for k, v in summary.items()])
 
 
@@ -94,9 +94,8 @@ def classify_alert_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_status_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable status text of script alerts."""
     parsed = alert_ops.with_parsed_context(_alerts(spark, data_dir), "alertContext")
-    return parsed.select(
-        *_key(), alert_ops.status_text_from(F.col(alert_ops.PARSED)).alias("status_text")
-    )
+    text = alert_ops.status_text_from(F.col(alert_ops.PARSED), F.col(alert_ops.SAMPLES))
+    return parsed.select(*_key(), text.alias("status_text"))
 
 
 def truncate_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:

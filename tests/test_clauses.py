@@ -70,6 +70,12 @@ def test_samples_given_as_text_and_odd_volumes(spark):
     script = '{"@class": "script_ctx", "samples": %s}'
     rows = spark.createDataFrame([(script % '"{\\"Status\\": \\"x\\"}"',)], "c string")
     assert rows.select(status_text(F.col("c"))).first()[0] is None
+    # A sample may itself be called samples; it comes back as it was sent.
+    nested = '{"@class": "comp_script_ctx", "samples": {"samples": "Disk Full"}}'
+    row = spark.createDataFrame([(nested,)], "c string").select(
+        summary_columns(F.col("c"))["samples_json"], status_text(F.col("c"))
+    )
+    assert tuple(row.first()) == ('{"samples":"Disk Full"}', "samples - disk full")
     disk = '{"@class": "perf_disk_usage_ctx", "totalVolume": "%s", "freeSpace": "%s"}'
     pairs = [("nan", "1"), ("5f", "1"), ("4", "1")]
     volumes = spark.createDataFrame([(disk % p,) for p in pairs], "c string")

@@ -39,7 +39,10 @@ def test_patch_staging_pushes_window_to_scan_and_parses_once(spark, data_root):
     df = common.staged_patch_logs(spark, f"{data_root}/sf0.01", common.run_as_of(spark))
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(category), IsNotNull(date), EqualTo(category,patch)" in plan
-    assert plan.count("from_json(") == 1
+    # Rows that hold a text key's value in another type are parsed by a branch of their own,
+    # so each row is still parsed once.
+    assert plan.count("from_json(") == 2
+    assert "THEN transform(from_json(" in plan and "ELSE from_json(" in plan
     assert "Exchange" not in plan
 
 
