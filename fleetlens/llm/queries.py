@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.llm.clustering import cluster_vectors
+from fleetlens.llm.curve_packing import pack_along_curve
+from fleetlens.llm.divergence import audit_sources
 from fleetlens.llm.exact_dedup import find_copies
 from fleetlens.llm.line_dedup import drop_repeated_lines
 from fleetlens.llm.mixing import mix_sources
@@ -77,3 +82,40 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the toxicity of every document by a model fitted on the labelled ones."""
     documents = table(spark, data_dir, "documents")
     return score_toxicity(documents, fit_toxicity(documents, table(spark, data_dir, "labels")))
+
+
+def curve_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place every document in sequences of 4096 tokens that hold similar texts."""
+    documents = table(spark, data_dir, "documents")
+    pieces = pack_along_curve(documents, vocabulary_path("word_bpe_49k.json"))
+    return pieces.select(
+        "doc_id",
+        "start",
+        (F.octet_length("ids") / 4).cast("long").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster the embeddings around 8 centroids; each cluster's inertia and final centroid."""
+    found = cluster_vectors(table(spark, data_dir, "embeddings"))
+    inertia = dict(found.assigned.groupBy("cluster").agg(F.sum("distance")).collect())
+    total = sum(inertia.values())
+    texts = [",".join(map(str, centroid)) for centroid in found.centroids.tolist()]
+    rows = [
+        (cluster, inertia.get(cluster, 0), total, hashlib.sha256(text.encode()).hexdigest())
+        for cluster, text in enumerate(texts)
+    ]
+    schema = "cluster int, cluster_inertia long, inertia long, centroid_sha256 string"
+    described = F.broadcast(spark.createDataFrame(rows, schema))  # a row per centroid
+    return found.assigned.join(described, "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each source's words differ from the other sources and the whole of its language."""
+    return audit_sources(table(spark, data_dir, "documents"))
