@@ -7,22 +7,34 @@ default) or prints the first rows. ``python -m fleetlens --list`` names the jobs
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from fleetlens.plans import (
     account_jobs,
     activity_jobs,
     alert_jobs,
+    asset_jobs,
     device_jobs,
+    history_jobs,
     lifecycle_jobs,
     stream_jobs,
 )
 
-MODULES = (account_jobs, activity_jobs, alert_jobs, device_jobs, lifecycle_jobs, stream_jobs)
+MODULES = (
+    account_jobs,
+    activity_jobs,
+    alert_jobs,
+    asset_jobs,
+    device_jobs,
+    history_jobs,
+    lifecycle_jobs,
+    stream_jobs,
+)
 
 
 def available_jobs() -> dict:
-    """Job name -> function of (spark, data_dir)."""
+    """Job name -> function of (spark, folder); other functions of the modules are no jobs."""
     jobs = {}
     for module in MODULES:
         for name in dir(module):
@@ -31,6 +43,7 @@ def available_jobs() -> dict:
                 callable(fn)
                 and not name.startswith("_")
                 and getattr(fn, "__module__", "") == module.__name__
+                and len(inspect.signature(fn).parameters) == 2
             ):
                 jobs[name] = fn
     return jobs
@@ -54,14 +67,13 @@ def main(argv: list[str] | None = None) -> int:
 
     jobs = available_jobs()
     if args.refresh:
-        from fleetlens.plans.flows import refresh
+        from fleetlens.plans.flows import full_refresh
         from fleetlens.session import build_session
 
         spark = build_session(args.master)
         if args.as_of:
             spark.conf.set("spark.fleetlens.asOf", args.as_of)
-        for table, rows in refresh(spark, args.job).items():
-            print(f"{table:32s} {rows}")
+        full_refresh(spark, args.job).show(truncate=False)
         return 0
     if args.list or not args.job:
         for name in sorted(jobs):

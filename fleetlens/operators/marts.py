@@ -193,12 +193,11 @@ def patch_events_mart(
         *[F.col(c).alias(name) for c, name in PATCH_MART_COLUMNS],
         F.col("lc_is_server").alias("_lc_is_server"),
         F.col("lc_cycle").alias("_lc_cycle"),
+        # Tells copies apart, so that they need no grouping; the numbering freezes it first.
+        F.monotonically_increasing_id().alias("_row"),
     )
-    numbered = number_rows(
-        shaped,
-        [("Activity ID", False, False), ("_lc_is_server", False, False), ("_lc_cycle", False, False)],
-        name="id",
-    )
+    order = ["Activity ID", "_lc_is_server", "_lc_cycle", "_row"]
+    numbered = number_rows(shaped, [(c, False, False) for c in order], name="id", unique=True)
     return numbered.select("id", *[name for _, name in PATCH_MART_COLUMNS])
 
 

@@ -9,10 +9,15 @@ parallel global numbering rather than by gathering a day's values in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.operators.distributed import broadcast_if_small, number_rows
+from fleetlens.functions.expressions import iso_date
+from fleetlens.operators.distributed import broadcast_if_small, join_splitting_hot_keys, number_rows
+from fleetlens.operators.timeline import episodes
 from fleetlens.session import ensure_checkpoint_dir
 
 
@@ -214,3 +219,219 @@ def alerts_by_day(alerts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("alerts"),
         F.count(F.when(F.col("muted") == 1, F.lit(1))).alias("muted_alerts"),
     )
+
+
+def asset_device_reconciliation(assets: DataFrame, devices: DataFrame) -> DataFrame:
+    """Per client and device name: asset rows, managed devices and the latest warranty end.
+
+    Names are compared in upper case, everything else exactly; NULL is a value like any
+    other, so nothing of either side is lost. Both sides are stacked and grouped once, which
+    needs no join on keys that may be NULL or shared by many rows.
+    """
+    expires = F.col("Expires")
+    us_date = F.when(expires.rlike(r"^\d{2}/\d{2}/\d{4}\z"), F.try_to_date(expires, "MM/dd/yyyy"))
+    owned = assets.groupBy(
+        F.col("AssignedTo").alias("client"), F.upper("DeviceName").alias("device_name")
+    ).agg(
+        F.count(F.lit(1)).alias("assets"),
+        F.lit(0).cast("long").alias("devices"),
+        F.max(F.coalesce(iso_date(expires), us_date)).alias("warranty_end"),
+    )
+    managed = (
+        devices.groupBy(F.col("site_name").alias("client"), F.upper("hostname").alias("device_name"), "uid")
+        .agg(F.lit(0).cast("long").alias("assets"))
+        .select("client", "device_name", "assets", F.col("uid").isNotNull().cast("long").alias("devices"))
+    )
+    return (
+        owned.unionByName(managed, allowMissingColumns=True)
+        .groupBy("client", "device_name")
+        .agg(
+            F.sum("assets").alias("assets"),
+            F.sum("devices").alias("devices"),
+            F.max("warranty_end").alias("warranty_end"),
+        )
+    )
+
+
+PROFILE_DEVICE_COLUMNS = [
+    "uid",
+    "hostname",
+    "site_name",
+    "operating_system",
+    "patch_status_percentage",
+    "no_audit_last_30_days",
+    "offline_last_30_days",
+    "no_reboot_last_30_days",
+]
+
+
+def device_health_profile(
+    devices: DataFrame, device_mart: DataFrame, alerts: DataFrame, patch_rows: DataFrame
+) -> DataFrame:
+    """Each distinct device row with its end-of-life state, alerts and patch history.
+
+    An alert is open if it was never seen in the resolved feed, on whatever device. The
+    histories are reduced to one row per device each, stacked and folded in one grouping;
+    a busy device reaches it as one partial row per task.
+    """
+    end_of_life = device_mart.groupBy(F.col("UID").alias("uid")).agg(F.max("Is EOL").alias("is_eol"))
+    seen = alerts.groupBy("alert_uid", F.col("device_uid").alias("uid")).agg(
+        F.max("timestamp").alias("last_alert"), F.max(F.col("feed") == "resolved").alias("_resolved")
+    )
+    known = F.col("alert_uid").isNotNull()
+    resolved = F.coalesce(F.max("_resolved").over(Window.partitionBy("alert_uid")), F.lit(False))
+    alert_facts = seen.select(
+        "uid",
+        "last_alert",
+        known.cast("long").alias("alerts"),
+        (known & ~resolved).cast("long").alias("open_alerts"),
+    )
+    success = F.col("patch_activity_success")
+    patch_facts = (
+        patch_rows.where(success.isNotNull())
+        .groupBy(F.col("device_uid").alias("uid"))
+        .agg(
+            F.count(F.lit(1)).alias("patch_attempts"),
+            F.count_if(~success).alias("patch_failures"),
+            F.max(F.when(success, F.col("date"))).alias("last_patch_success"),
+        )
+    )
+    counts = ["alerts", "open_alerts", "patch_attempts", "patch_failures"]
+    latest = ["is_eol", "last_alert", "last_patch_success"]
+    facts = (
+        end_of_life.unionByName(alert_facts, allowMissingColumns=True)
+        .unionByName(patch_facts, allowMissingColumns=True)
+        .where("uid IS NOT NULL")
+        .groupBy("uid")
+        .agg(*[F.sum(c).alias(c) for c in counts], *[F.max(c).alias(c) for c in latest])
+    )
+    rows = devices.select(*PROFILE_DEVICE_COLUMNS).distinct().withColumnRenamed("site_name", "client")
+    return rows.join(facts, "uid", "left").select(
+        *rows.columns,
+        F.coalesce("is_eol", F.lit(False)).alias("is_eol"),
+        *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts[:2]],
+        "last_alert",
+        *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts[2:]],
+        "last_patch_success",
+    )
+
+
+def patch_failure_streaks(patch_rows: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
+    """Devices whose newest patch attempts all failed: how many, since when, and why last.
+
+    A first grouping finds each device's last success; the failures after it make the
+    streak. Devices with more than ``hot_rows`` failures are joined apart from the others.
+    """
+    success = F.col("patch_activity_success")
+    attempts = patch_rows.where(
+        F.col("device_uid").isNotNull() & F.col("date").isNotNull() & success.isNotNull()
+    ).withColumn("_at", F.struct("date", "id"))
+    successes = attempts.where(success).groupBy(F.col("device_uid").alias("_device")).agg(F.max("_at").alias("_last"))
+    failures = join_splitting_hot_keys(
+        attempts.where(~success), successes, "device_uid", "_device", how="left", hot_rows=hot_rows
+    )
+    return (
+        failures.where(F.col("_last").isNull() | (F.col("_at") > F.col("_last")))
+        .groupBy("device_uid")
+        .agg(
+            F.count(F.lit(1)).alias("failures"),
+            F.min("date").alias("first_failure"),
+            F.max("date").alias("last_failure"),
+            F.max("_last.date").alias("last_success"),
+            F.max_by("patch_activity_hresult", "_at").alias("last_hresult"),
+        )
+    )
+
+
+COMPLIANCE_COLUMNS = ["client", "os_name", "os_release_edition"]
+
+
+def compliance_by_level(devices: DataFrame) -> DataFrame:
+    """Patch and staleness compliance for every combination of client, OS and edition, or none.
+
+    Devices are first reduced to one row per level, group and uid, so that distinct counts
+    add up exactly and the whole fleet is never gathered in one task.
+    """
+    levels = [[c for i, c in enumerate(COMPLIANCE_COLUMNS) if bits >> i & 1] for bits in range(8)]
+    flags = ["no_audit_last_30_days", "offline_last_30_days", "no_reboot_last_30_days"]
+    facts = devices.select(
+        F.col("site_name").alias("client"),
+        *COMPLIANCE_COLUMNS[1:],
+        "uid",
+        (F.coalesce("patches_approved_pending", F.lit(0)) > 0).alias("pending"),
+        (F.greatest(*flags) == 1).alias("stale"),
+        F.col("patch_status_percentage").cast("decimal(20,2)").alias("percentage"),
+    )
+    used = F.array(*[F.when(F.grouping(c) == 0, F.lit(c)) for c in COMPLIANCE_COLUMNS])
+    per_device = facts.groupingSets([[*level, "uid"] for level in levels], *COMPLIANCE_COLUMNS, "uid").agg(
+        F.array_join(used, "+").alias("level"),
+        F.max("pending").alias("pending"),
+        F.max("stale").alias("stale"),
+        F.sum("percentage").alias("total"),
+        F.count("percentage").alias("known"),
+    )
+    known = F.col("uid").isNotNull()
+    return (
+        per_device.groupBy("level", *COMPLIANCE_COLUMNS)
+        .agg(
+            F.count("uid").alias("devices"),
+            F.count_if(known & F.col("pending")).alias("pending_devices"),
+            F.count_if(known & F.col("stale")).alias("stale_devices"),
+            F.try_divide(F.sum("total").cast("double"), F.sum("known")).alias("avg_patch_status_percentage"),
+        )
+        .withColumn("level", F.when(F.col("level") == "", "fleet").otherwise(F.col("level")))
+    )
+
+
+def orphaned_records(references: dict[str, tuple[DataFrame, str, str]], targets: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Values that refer to a row that is not listed, with how many records hold them.
+
+    ``references`` maps a name to its table, the referring field and the field that tells
+    records apart; ``targets`` maps the same names to the table and field referred to.
+    Records are counted before the listed keys are taken away, so a value that very many
+    records share crosses the join as one row.
+    """
+    held = [
+        table.select(
+            F.lit(name).alias("reference"),
+            F.col(field).cast("string").alias("missing_key"),
+            F.col(record).cast("string").alias("_record"),
+        )
+        for name, (table, field, record) in references.items()
+    ]
+    listed = [
+        table.select(F.lit(name).alias("reference"), F.col(field).cast("string").alias("missing_key"))
+        for name, (table, field) in targets.items()
+    ]
+    counted = (
+        reduce(DataFrame.unionByName, held)
+        .where("missing_key IS NOT NULL")
+        .distinct()
+        .groupBy("reference", "missing_key")
+        .agg(F.count("_record").alias("records"))
+    )
+    return counted.join(reduce(DataFrame.unionByName, listed), ["reference", "missing_key"], "left_anti")
+
+
+def alert_episodes(alerts: DataFrame, max_gap: dt.timedelta) -> DataFrame:
+    """Episodes of alerts of one label on one device: start, end, alerts and those still open.
+
+    An alert within ``max_gap`` of the one before it continues its episode. Alerts without a
+    device or time are left out; those without a label form series of their own. An alert is
+    open if it was never seen in the resolved feed.
+    """
+    resolved = F.max(F.col("feed") == "resolved").over(Window.partitionBy("alert_uid"))
+    series = ["device_uid", "alert_label"]
+    events = (
+        alerts.select("alert_uid", *series, "timestamp", resolved.alias("_resolved"))
+        .where("device_uid IS NOT NULL")
+    )
+    placed = episodes(events, series, "timestamp", max_gap)
+    per_alert = placed.groupBy(*series, "episode_start", "alert_uid").agg(
+        F.max("timestamp").alias("_end"), F.max("_resolved").alias("_resolved")
+    )
+    return per_alert.groupBy(*series, "episode_start").agg(
+        F.max("_end").alias("episode_end"),
+        F.count("alert_uid").alias("alerts"),
+        F.count_if(F.col("alert_uid").isNotNull() & ~F.col("_resolved")).alias("open_alerts"),
+    ).select(*series, "episode_start", "episode_end", "alerts", "open_alerts")

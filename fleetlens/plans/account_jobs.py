@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import account as account_ops
-from fleetlens.plans.common import ORIGIN, PRODUCT, raw, run_as_of, snapshot_root
-from fleetlens.sources.sinks import publish_snapshot_and_table
+from fleetlens.plans.common import ORIGIN, PRODUCT, Delivery, publish, raw, run_as_of
 
-ACCOUNT_TABLE = "stg_rmm_account"
-SITES_TABLE = "stg_rmm_sites"
-VARIABLES_TABLE = "stg_rmm_variables"
+ACCOUNT = Delivery("stage_account", "stg_rmm_account", "account")
+SITES = Delivery("stage_sites", "stg_rmm_sites", "account_sites")
+VARIABLES = Delivery("stage_variables", "stg_rmm_variables", "account_site_variables")
 
 
 def normalize_account(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +49,7 @@ def stage_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the account: flatten, stamp lineage, snapshot and replace the table."""
     as_of = run_as_of(spark)
     staged = account_ops.add_lineage(normalize_account(spark, data_dir), PRODUCT, "account", ORIGIN, as_of)
-    return publish_snapshot_and_table(
-        staged, ACCOUNT_TABLE, snapshot_root(spark), PRODUCT, "account", ORIGIN, as_of
-    )
+    return publish(spark, staged, ACCOUNT, as_of)
 
 
 def stage_sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +58,7 @@ def stage_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = account_ops.add_lineage(
         normalize_sites(spark, data_dir), PRODUCT, "account_sites", ORIGIN, as_of
     )
-    return publish_snapshot_and_table(
-        staged, SITES_TABLE, snapshot_root(spark), PRODUCT, "account_sites", ORIGIN, as_of
-    )
+    return publish(spark, staged, SITES, as_of)
 
 
 def stage_variables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +67,4 @@ def stage_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = account_ops.add_lineage(
         all_variables(spark, data_dir), PRODUCT, "account_site_variables", ORIGIN, as_of
     )
-    return publish_snapshot_and_table(
-        staged,
-        VARIABLES_TABLE,
-        snapshot_root(spark),
-        PRODUCT,
-        "account_site_variables",
-        ORIGIN,
-        as_of,
-    )
+    return publish(spark, staged, VARIABLES, as_of)

@@ -10,23 +10,21 @@ from fleetlens.operators import marts as mart_ops
 from fleetlens.operators import reports as report_ops
 from fleetlens.operators.distributed import number_rows
 from fleetlens.plans.common import (
-    ORIGIN,
-    PRODUCT,
+    Delivery,
     distinct_patch_rows,
     normalized_logs,
     preset_logs,
+    publish,
     raw,
     run_as_of,
-    snapshot_root,
     staged_devices,
     staged_job_logs,
     staged_lifecycle,
     staged_patch_logs,
 )
-from fleetlens.sources.sinks import publish_snapshot_and_table
 
-PATCH_LOG_TABLE = "stg_rmm_activity_logs_patch"
-JOB_LOG_TABLE = "stg_rmm_activity_logs_job"
+PATCH_LOGS = Delivery("stage_patch_logs", "stg_rmm_activity_logs_patch", "activity_logs_patch")
+JOB_LOGS = Delivery("stage_job_logs", "stg_rmm_activity_logs_job", "activity_logs_job")
 
 
 def normalize_activity_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,29 +76,13 @@ def number_patch_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_patch_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the trailing three days of patch logs; snapshot and replace the table."""
     as_of = run_as_of(spark)
-    return publish_snapshot_and_table(
-        staged_patch_logs(spark, data_dir, as_of),
-        PATCH_LOG_TABLE,
-        snapshot_root(spark),
-        PRODUCT,
-        "activity_logs_patch",
-        ORIGIN,
-        as_of,
-    )
+    return publish(spark, staged_patch_logs(spark, data_dir, as_of), PATCH_LOGS, as_of)
 
 
 def stage_job_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the trailing 45 days of job logs; snapshot and replace the table."""
     as_of = run_as_of(spark)
-    return publish_snapshot_and_table(
-        staged_job_logs(spark, data_dir, as_of),
-        JOB_LOG_TABLE,
-        snapshot_root(spark),
-        PRODUCT,
-        "activity_logs_job",
-        ORIGIN,
-        as_of,
-    )
+    return publish(spark, staged_job_logs(spark, data_dir, as_of), JOB_LOGS, as_of)
 
 
 def patch_events_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from fleetlens.operators import alerts as alert_ops
 from fleetlens.operators import reports as report_ops
 from fleetlens.operators.account import add_lineage
-from fleetlens.plans.common import ORIGIN, PRODUCT, raw, run_as_of, snapshot_root
-from fleetlens.sources.sinks import publish_snapshot_and_table
+from fleetlens.plans.common import ORIGIN, PRODUCT, Delivery, publish, raw, run_as_of
 
-ALERT_TABLE = "stg_rmm_alerts"
+ALERTS = Delivery("stage_alerts", "stg_rmm_alerts", "alerts")
 
 # DuckDB reference for response_actions_json; its JSON text differs in spacing,
 # so it is compared as parsed JSON rather than as text.
@@ -120,9 +119,7 @@ def stage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     as_of = run_as_of(spark)
     staged = alert_ops.stage_alerts(_alerts(spark, data_dir), as_of)
     staged = add_lineage(staged, PRODUCT, "alerts", ORIGIN, as_of)
-    return publish_snapshot_and_table(
-        staged, ALERT_TABLE, snapshot_root(spark), PRODUCT, "alerts", ORIGIN, as_of
-    )
+    return publish(spark, staged, ALERTS, as_of)
 
 
 def alert_labels_by_client(spark: SparkSession, data_dir: str) -> DataFrame:

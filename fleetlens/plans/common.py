@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from fleetlens.operators import devices as device_ops
 from fleetlens.operators import lifecycle as lifecycle_ops
 from fleetlens.session import output_root
 from fleetlens.sources.landed import read_landed_json, read_table
+from fleetlens.sources.sinks import SNAPSHOT_FORMATS, publish_snapshot_and_table
 
 # Lineage constants of the staging jobs: product, subject and origin.
 PRODUCT = "rmm"
@@ -22,6 +24,17 @@ LIFECYCLE_PRODUCT = "os_lifecycle"
 ASSET_PRODUCT = "asset_manager"
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """Where a job delivers its rows: the current table and, if named, dated snapshots."""
+
+    job: str
+    table: str
+    subject: str | None = None
+    product: str = PRODUCT
+    method: str = ORIGIN
+
+
 def run_as_of(spark: SparkSession) -> dt.datetime:
     """The run instant ('yyyy-MM-dd HH:mm:ss', UTC).
 
@@ -39,6 +52,26 @@ def snapshot_root(spark: SparkSession) -> str:
     return output_root(spark) + "/snapshots"
 
 
+def snapshot_format(spark: SparkSession, job: str) -> str:
+    """The format of a job's snapshots: parquet, csv or json.
+
+    ``spark.fleetlens.snapshotFormat.<job>`` sets it for one job and
+    ``spark.fleetlens.snapshotFormat`` for all; otherwise it is parquet.
+    """
+    setting = "spark.fleetlens.snapshotFormat"
+    chosen = spark.conf.get(f"{setting}.{job}", None) or spark.conf.get(setting, None) or "parquet"
+    if chosen not in SNAPSHOT_FORMATS:
+        raise ValueError(f"snapshot format {chosen!r} of {job}: use one of {SNAPSHOT_FORMATS}")
+    return chosen
+
+
+def publish(spark: SparkSession, staged: DataFrame, to: Delivery, as_of: dt.datetime) -> DataFrame:
+    """Replace the job's table and write its dated snapshot in the configured format."""
+    fmt = snapshot_format(spark, to.job)
+    root = snapshot_root(spark)
+    return publish_snapshot_and_table(staged, to.table, root, to.product, to.subject, to.method, as_of, fmt)
+
+
 def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed table read with its declared schema.
 

@@ -19,6 +19,8 @@ from fleetlens.operators import reports as report_ops
 from fleetlens.plans.common import (
     ORIGIN,
     PRODUCT,
+    Delivery,
+    publish,
     raw,
     run_as_of,
     snapshot_root,
@@ -26,14 +28,9 @@ from fleetlens.plans.common import (
     staged_lifecycle,
 )
 from fleetlens.sources import sinks
-from fleetlens.sources.sinks import (
-    SNAPSHOT_FORMATS,
-    publish_snapshot_and_table,
-    read_snapshot,
-    snapshot_path,
-)
+from fleetlens.sources.sinks import SNAPSHOT_FORMATS, read_snapshot, snapshot_path
 
-DEVICE_TABLE = "stg_rmm_devices"
+DEVICES = Delivery("stage_devices", "stg_rmm_devices", "devices")
 
 
 def _devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,15 +101,7 @@ def cloud_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage devices: flatten, enrich, stamp lineage, snapshot and replace the table."""
     as_of = run_as_of(spark)
-    return publish_snapshot_and_table(
-        _devices(spark, data_dir),
-        DEVICE_TABLE,
-        snapshot_root(spark),
-        PRODUCT,
-        "devices",
-        ORIGIN,
-        as_of,
-    )
+    return publish(spark, _devices(spark, data_dir), DEVICES, as_of)
 
 
 def device_lifecycle_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +133,11 @@ def patch_compliance_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_ops.patch_compliance_by_client(_devices(spark, data_dir))
 
 
+def compliance_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patch and staleness compliance from the whole fleet down to client, OS and edition."""
+    return report_ops.compliance_by_level(_devices(spark, data_dir))
+
+
 def stale_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices with at least one 30-day staleness flag."""
     return report_ops.stale_devices(_devices(spark, data_dir))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import lifecycle as lifecycle_ops
-from fleetlens.plans.common import raw, run_as_of, staged_lifecycle
+from fleetlens.plans.common import Delivery, raw, run_as_of, staged_lifecycle
 from fleetlens.sources.sinks import replace_table
 
-LIFECYCLE_TABLE = "stg_os_lifecycle_windows"
+LIFECYCLE = Delivery("stage_lifecycle", "stg_os_lifecycle_windows")
 ADVISORY_TABLE = "os_patch_advisory"
 
 
@@ -50,7 +50,7 @@ def expand_lts_servers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage both support feeds and replace the lifecycle table (no snapshot)."""
-    return replace_table(staged_lifecycle(spark, data_dir), LIFECYCLE_TABLE)
+    return replace_table(staged_lifecycle(spark, data_dir), LIFECYCLE.table)
 
 
 def eol_flag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,11 +85,47 @@ def write_snapshot(
 
 def read_snapshot(spark, path: str, fmt: str, like: DataFrame) -> DataFrame:
     """Read a snapshot back with the schema of the rows that were written."""
+    return _read_rows(spark.read, path, fmt, like)
+
+
+SNAPSHOT_TIME = "snapshot_time"
+
+
+def read_snapshot_history(
+    spark, root: str, product: str, subject: str, method: str, fmt: str = "parquet", like: DataFrame | None = None
+) -> DataFrame:
+    """The rows of all dated snapshots of one subject, each with its ``snapshot_time``.
+
+    The time comes from the snapshot's name, so Spark reads only the columns that are asked
+    for. CSV and JSON snapshots need rows ``like`` theirs for the schema.
+    """
+    rows = _read_rows(_history_reader(spark, fmt), f"{root}/{product}/{subject}/{method}", fmt, like)
+    return rows.withColumn(SNAPSHOT_TIME, _time_in_name(F.col("_metadata.file_path"), method))
+
+
+def read_snapshot_times(
+    spark, root: str, product: str, subject: str, method: str, fmt: str = "parquet"
+) -> DataFrame:
+    """The ``snapshot_time`` of every dated snapshot, also of those without rows."""
+    files = _history_reader(spark, fmt).format("binaryFile").load(f"{root}/{product}/{subject}/{method}")
+    return files.select(_time_in_name(F.col("path"), method).alias(SNAPSHOT_TIME)).distinct()
+
+
+def _history_reader(spark, fmt: str):
+    return spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", f"*.{fmt}")
+
+
+def _time_in_name(path, method: str):
+    stamp = F.regexp_extract(path, rf"/{method}_(\d{{4}}_\d\d_\d\d_\d{{6}})_[^/]*/[^/]*$", 1)
+    return F.to_timestamp_ntz(stamp, F.lit("yyyy_MM_dd_HHmmss"))
+
+
+def _read_rows(reader, path: str, fmt: str, like: DataFrame | None) -> DataFrame:
     if fmt == "parquet":
-        return spark.read.parquet(path)
+        return reader.parquet(path)
     if fmt == "json":
         return (
-            spark.read.schema(like.schema)
+            reader.schema(like.schema)
             .option("timestampNTZFormat", TIMESTAMP_TEXT)
             .json(path)
         )
@@ -100,7 +136,7 @@ def read_snapshot(spark, path: str, fmt: str, like: DataFrame) -> DataFrame:
         ]
     )
     raw = (
-        spark.read.schema(text_schema)
+        reader.schema(text_schema)
         .option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
@@ -191,6 +227,8 @@ __all__ = [
     "bag_fingerprint",
     "publish_snapshot_and_table",
     "read_snapshot",
+    "read_snapshot_history",
+    "read_snapshot_times",
     "replace_table",
     "snapshot_path",
     "write_snapshot",

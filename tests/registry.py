@@ -2,21 +2,8 @@
 
 from __future__ import annotations
 
-from fleetlens.plans import (
-    account_jobs,
-    activity_jobs,
-    alert_jobs,
-    device_jobs,
-    lifecycle_jobs,
-    stream_jobs,
-)
+from fleetlens.__main__ import available_jobs
 
 
 def jobs() -> dict:
-    found = {}
-    for module in (account_jobs, activity_jobs, alert_jobs, device_jobs, lifecycle_jobs, stream_jobs):
-        for name in dir(module):
-            fn = getattr(module, name)
-            if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
-                found[name] = fn
-    return found
+    return available_jobs()

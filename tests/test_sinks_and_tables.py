@@ -131,16 +131,67 @@ def test_upsert_windows_rerun_and_resume(spark, scratch):
     assert sorted(r.id for r in redone.collect()) == ["0001", "0002", "0003", "0004", "0005"]
 
 
-def test_refresh_stages_everything_then_builds_marts_from_tables(spark, data_root):
-    from fleetlens.plans import activity_jobs, device_jobs
-    from fleetlens.plans.flows import PATCH_MART_TABLE, refresh
+def test_refresh_stages_everything_then_builds_marts_from_tables(spark, data_root, monkeypatch):
+    from fleetlens.plans import account_jobs, activity_jobs, common, device_jobs, flows
 
     data_dir = f"{data_root}/sf0.001"
-    counts = refresh(spark, data_dir)
-    assert counts["devices"] == device_jobs.stage_devices(spark, data_dir).count()
-    from_tables = spark.table(PATCH_MART_TABLE).drop("id")
-    direct = activity_jobs.patch_events_mart(spark, data_dir).drop("id")
-    assert sorted(from_tables.collect(), key=str) == sorted(direct.collect(), key=str)
+    formats = {"stage_devices": "json", "stage_alerts": "csv", "stage_sites": "csv"}
+    for job, fmt in formats.items():
+        spark.conf.set(f"spark.fleetlens.snapshotFormat.{job}", fmt)
+    try:
+        report = flows.full_refresh(spark, data_dir)
+        rows = {r["job"]: r for r in report.collect()}
+        assert len(rows) == 11
+        for job, row in rows.items():
+            if job in ("stage_lifecycle", "device_lifecycle_mart", "patch_events_mart"):
+                assert (row["snapshot_format"], row["snapshot_rows"]) == (None, None)
+            else:
+                assert row["snapshot_format"] == formats.get(job, "parquet")
+                assert row["snapshot_rows"] == row["row_count"]
+        assert rows["stage_devices"]["row_count"] == device_jobs.normalize_devices(spark, data_dir).count()
+        from_tables = spark.table(flows.PATCH_MART.table).drop("id")
+        direct = activity_jobs.patch_events_mart(spark, data_dir).drop("id")
+        assert sorted(from_tables.collect(), key=str) == sorted(direct.collect(), key=str)
+        assert flows.full_refresh(spark, data_dir).collect() == report.collect()
+        # A format that does not exist is refused before anything is written.
+        spark.conf.set("spark.fleetlens.snapshotFormat.stage_account", "xml")
+        monkeypatch.setattr(common, "publish_snapshot_and_table", None)
+        with pytest.raises(ValueError, match="xml"):
+            flows.full_refresh(spark, data_dir)
+    finally:
+        for job in (*formats, "stage_account"):
+            spark.conf.unset(f"spark.fleetlens.snapshotFormat.{job}")
+    monkeypatch.undo()
+    # A run that fails while it writes leaves the table as it was.
+    before = spark.table(account_jobs.SITES.table).count()
+    broken = spark.table(account_jobs.SITES.table).withColumn("id", F.raise_error(F.lit("stopped")).cast("long"))
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(broken, account_jobs.SITES.table)
+    assert spark.table(account_jobs.SITES.table).count() == before
+
+
+def test_history_lists_snapshots_without_rows(spark, scratch):
+    from fleetlens.operators.history import device_status_changes
+    from fleetlens.sources.sinks import read_snapshot_history, read_snapshot_times
+
+    states = {1: [("a", 0), ("a", 1), ("b", 0), (None, 1)], 2: [("a", 0), ("b", 0), ("c", 1)], 3: [], 4: [("b", 0)]}
+    schema = "uid string, no_audit_last_30_days int"
+    for day, rows in states.items():
+        devices = spark.createDataFrame(rows, schema).withColumns(
+            {"offline_last_30_days": F.lit(0), "no_reboot_last_30_days": F.lit(0)}
+        )
+        write_snapshot(devices, scratch, "rmm", "devices", "api", dt.datetime(2026, 1, day, 5))
+    source = (spark, scratch, "rmm", "devices", "api")
+    changes = device_status_changes(read_snapshot_history(*source), read_snapshot_times(*source))
+    found = sorted((r["snapshot_time"].day, r["uid"], r["change"], r[3]) for r in changes.collect())
+    assert found == [
+        (2, "a", "changed", 0),
+        (2, "c", "added", 1),
+        (3, "a", "removed", None),
+        (3, "b", "removed", None),
+        (3, "c", "removed", None),
+        (4, "b", "added", 0),
+    ]
 
 
 def test_bag_fingerprint(spark):
