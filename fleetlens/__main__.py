@@ -18,6 +18,7 @@ from fleetlens.plans import (
     device_jobs,
     history_jobs,
     lifecycle_jobs,
+    quality_jobs,
     stream_jobs,
 )
 
@@ -29,6 +30,7 @@ MODULES = (
     device_jobs,
     history_jobs,
     lifecycle_jobs,
+    quality_jobs,
     stream_jobs,
 )
 

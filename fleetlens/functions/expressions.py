@@ -93,6 +93,14 @@ def json_object(text: Column, schema, exact_text: bool = False) -> Column:
     return F.get(only, F.lit(0))
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether a text is one valid JSON object and nothing else; NULL counts as one."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    # As the only element of an array, an object with anything behind it is refused.
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<_: string>>", strict)
+    return text.isNull() | F.coalesce((F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))
+
+
 def _by_json_type(array: Column, fields: StructType) -> Column:
     """Parse an array of objects; text fields keep JSON strings only."""
     text = {f.name for f in fields if isinstance(f.dataType, StringType)}

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.expressions import iso_date
@@ -435,3 +435,48 @@ def alert_episodes(alerts: DataFrame, max_gap: dt.timedelta) -> DataFrame:
         F.count("alert_uid").alias("alerts"),
         F.count_if(F.col("alert_uid").isNotNull() & ~F.col("_resolved")).alias("open_alerts"),
     ).select(*series, "episode_start", "episode_end", "alerts", "open_alerts")
+
+
+def unreadable_values(table: DataFrame, name: str, record: str, readable: dict[str, Column]) -> DataFrame:
+    """One row per row of ``table`` and non-NULL field whose ``readable`` condition fails."""
+    checks = [
+        F.struct(
+            F.lit(field).alias("field"),
+            F.col(field).cast("string").alias("raw_value"),
+            (F.col(field).isNotNull() & ~F.coalesce(fine, F.lit(False))).alias("bad"),
+        )
+        for field, fine in readable.items()
+    ]
+    return table.select(
+        F.lit(name).alias("source_table"), F.col(record).alias("record_id"), F.inline(F.array(*checks))
+    ).where("bad").drop("bad")
+
+
+def patch_failure_causes(failed: DataFrame, support: int = 10, hot_rows: int = 1_000_000) -> DataFrame:
+    """Failed patches by the shape of their installer message, with changing parts as '*'.
+
+    A word belongs to the shape if at least ``support`` failures have as many words and that
+    same word in that place. Each different message is cut and masked once, however many
+    failures share it; messages with more than ``hot_rows`` devices are joined apart from
+    the others. Failures without a message, or without words in it, have cause NULL.
+    """
+    text = F.col("patch_activity_message_text")
+    per_device = failed.groupBy(text.alias("_text"), "device_uid").agg(F.count(F.lit(1)).alias("_failures"))
+    words = F.filter(F.split("_text", r"[ \t\n\x0B\f\r]+"), lambda word: word != "")
+    messages = per_device.groupBy("_text").agg(F.sum("_failures").alias("_n")).withColumn("_words", words)
+    placed = messages.select("_text", "_n", F.size("_words").alias("_size"), F.posexplode("_words").alias("_at", "_word"))
+    place = ["_size", "_at", "_word"]
+    common = placed.groupBy(*place).agg(F.sum("_n").alias("_n")).where(F.col("_n") >= support).select(*place, F.lit(True).alias("_common"))
+    shapes = (
+        placed.join(common, place, "left")
+        .withColumn("_shown", F.when(F.col("_common"), F.col("_word")).otherwise("*"))
+        .groupBy(F.col("_text").alias("_message"))
+        .agg(F.array_sort(F.collect_list(F.struct("_at", "_shown"))).alias("_shape"))
+        .select("_message", F.array_join("_shape._shown", " ").alias("cause"))
+    )
+    joined = join_splitting_hot_keys(per_device, shapes, "_text", "_message", how="left", hot_rows=hot_rows)
+    return joined.groupBy("cause").agg(
+        F.sum("_failures").alias("failures"),
+        F.count_distinct("_text").alias("messages"),
+        F.count_distinct("device_uid").alias("failed_devices"),
+    )

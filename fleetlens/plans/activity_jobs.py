@@ -113,6 +113,11 @@ def failed_patch_installs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def patch_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed patches counted by the learned shape of their installer message."""
+    return report_ops.patch_failure_causes(failed_patch_installs(spark, data_dir))
+
+
 def patch_failures_by_kb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, failures and failing devices per knowledge-base number and error code."""
     return report_ops.patch_failures_by_kb(

@@ -70,22 +70,6 @@ def device_health_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def orphaned_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records that point to a site or device that is not listed."""
-    names = ("rmm_variables", "rmm_devices", "rmm_alerts", "rmm_activity_logs", "rmm_sites")
-    variables, devices, alerts, logs, sites = (raw(spark, data_dir, name) for name in names)
-    references = {
-        "rmm_variables.siteUid": (variables, "siteUid", "id"),
-        "rmm_devices.siteUid": (devices, "siteUid", "id"),
-        "rmm_alerts.alertSourceInfo.siteUid": (alerts, "alertSourceInfo.siteUid", "alertUid"),
-        "rmm_activity_logs.site.id": (logs, "site.id", "id"),
-        "rmm_alerts.alertSourceInfo.deviceUid": (alerts, "alertSourceInfo.deviceUid", "alertUid"),
-        "rmm_activity_logs.deviceId": (logs, "deviceId", "id"),
-    }
-    targets = [(sites, "uid"), (sites, "uid"), (sites, "uid"), (sites, "id"), (devices, "uid"), (devices, "id")]
-    return report_ops.orphaned_records(references, dict(zip(references, targets, strict=True)))
-
-
 def device_status_changes(spark: SparkSession, snapshots: str) -> DataFrame:
     """Devices that appeared, vanished or changed staleness between dated snapshots."""
     source = (spark, snapshots, DEVICES.product, DEVICES.subject, DEVICES.method)

@@ -8,6 +8,8 @@ output readable, and exactly-once, while the stream runs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetlens import schemas
+from fleetlens.functions.expressions import ts_to_epoch_millis
 from fleetlens.operators import activity as activity_ops
 from fleetlens.operators import alerts as alert_ops
 from fleetlens.sources.landed import PAGED_ENTITIES, explode_pages, page_envelope
@@ -120,6 +123,64 @@ def start_patch_log_stream(
             spark.conf.set(setting, before)
 
 
+def alert_patch_pairs(
+    alerts: DataFrame,
+    logs: DataFrame,
+    window: dt.timedelta = dt.timedelta(hours=24),
+    lateness: dt.timedelta = dt.timedelta(hours=2),
+) -> DataFrame:
+    """Alerts paired with the patch attempts of the ``window`` before them on the same device.
+
+    Takes raw rows, streaming or not. Rows may land up to ``lateness`` out of order; the
+    watermarks of both streams tell when a row can find no partner any more, and it is then
+    dropped from the state. The stream that is behind holds both watermarks back, so it does
+    not matter which runs ahead. Copies of an attempt count once.
+    """
+    late = f"{int(lateness.total_seconds())} seconds"
+    alert = alert_ops.normalize_alerts(alerts).select(*alert_ops.ALERT_KEY, "device_uid", "timestamp")
+    staged = activity_ops.flatten_patch_details(
+        activity_ops.normalize_activity_logs(logs.where(F.col("category") == F.lit("patch")))
+    )
+    # Watermarks need instants; epoch milliseconds keep them free of the session's time zone.
+    timed_alerts = alert.where("device_uid IS NOT NULL AND timestamp IS NOT NULL").withColumn(
+        "_alerted", F.timestamp_millis(ts_to_epoch_millis("timestamp"))
+    )
+    attempts = staged.where("device_uid IS NOT NULL AND date IS NOT NULL AND patch_activity_success IS NOT NULL").select(
+        F.col("id").alias("patch_id"),
+        F.col("date").alias("patch_date"),
+        "patch_activity_success",
+        F.col("device_uid").alias("_device"),
+        F.timestamp_millis(ts_to_epoch_millis("date")).alias("_patched"),
+    )
+    once = attempts.withWatermark("_patched", late)
+    once = once.dropDuplicatesWithinWatermark(["patch_id"]) if logs.isStreaming else once.dropDuplicates(["patch_id"])
+    paired = timed_alerts.withWatermark("_alerted", late).join(
+        once,
+        (F.col("device_uid") == F.col("_device"))
+        & (F.col("_patched") <= F.col("_alerted"))
+        & (F.col("_patched") >= F.col("_alerted") - F.lit(window)),
+    )
+    return paired.select(*alert.columns, "patch_id", "patch_date", "patch_activity_success")
+
+
+def start_alert_patch_stream(
+    spark: SparkSession,
+    alerts_source: str,
+    logs_source: str,
+    output: str,
+    checkpoint: str,
+    window: dt.timedelta = dt.timedelta(hours=24),
+    lateness: dt.timedelta = dt.timedelta(hours=2),
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Pair alerts with the patches before them while both feeds are still landing."""
+    alerts = _file_stream(spark, alerts_source, "rmm_alerts", max_files_per_trigger)
+    logs = _file_stream(spark, logs_source, "rmm_activity_logs", max_files_per_trigger)
+    return _start(alert_patch_pairs(alerts, logs, window, lateness), output, checkpoint, available_now, name)
+
+
 def alert_label_rows(alerts: DataFrame) -> DataFrame:
     """Alert key, context class and label of each raw alert row (stateless)."""
     labelled = alert_ops.classify_alerts(alerts, "alertContext")

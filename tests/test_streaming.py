@@ -10,6 +10,7 @@ from fleetlens import schemas
 from fleetlens.operators import alerts
 from fleetlens.streaming.streams import (
     patch_log_rows,
+    start_alert_patch_stream,
     start_alert_stream,
     start_patch_log_stream,
 )
@@ -86,3 +87,39 @@ def test_alert_stream_matches_batch_labels(spark, scratch):
         for r in df.select("alertUid", alerts.alert_label(F.col("alertContext")).alias("label")).collect()
     )
     assert got == want == [("a1", "Offline Alert"), ("a2", "Dnsclient Stopped"), ("a3", None)]
+
+
+def test_alerts_find_patches_across_restarts(spark, scratch):
+    hour = 3600.0
+
+    def alert(n, device, hours):
+        source = {"deviceUid": device, "deviceName": None, "siteUid": None, "siteName": None}
+        row = dict.fromkeys(schemas.as_struct(schemas.ALERTS).fieldNames())
+        row |= {"alertUid": f"a{n}", "feed": "open", "page_no": 1, "page_pos": n, "alertSourceInfo": source}
+        return row | {"timestamp": None if hours is None else int(hours * hour * 1000)}
+
+    def patch(n, hours, device="dev-1", ok=True):
+        details = json.dumps({"device.uid": device, "patch_activity.success": ok})  # made up for the test
+        return (f"p{n}", "device", "patch", "install", hours * hour, None, None, None, None, details, None, None)
+
+    steps = [
+        # The patches run ahead of the alerts; one lands twice, one alert has no time.
+        ([alert(1, "dev-1", 100)], [patch(1, 76), patch(2, 75.99), patch(3, 101), patch(3, 101), patch(9, 130)]),
+        ([alert(2, "dev-1", 102), alert(3, "dev-2", 102), alert(4, "dev-1", None)], []),
+        ([alert(5, "dev-1", 125), alert(6, "dev-1", 130)], [patch(4, 129, ok=None), patch(5, 128.5, ok=False)]),
+    ]
+    for number, (alerts_landed, logs_landed) in enumerate(steps):
+        for name, table, rows in (("alerts", schemas.ALERTS, alerts_landed), ("logs", schemas.ACTIVITY_LOGS, logs_landed)):
+            landed = spark.createDataFrame(rows, schemas.as_struct(table))
+            landed.coalesce(1).write.parquet(f"{scratch}/{name}/step={number}")
+        start_alert_patch_stream(
+            spark, f"{scratch}/alerts", f"{scratch}/logs", f"{scratch}/out", f"{scratch}/ckpt"
+        ).awaitTermination()
+    pairs = spark.read.parquet(f"{scratch}/out").collect()
+    assert sorted((r["alert_uid"], r["patch_id"], r["patch_activity_success"]) for r in pairs) == [
+        ("a1", "p1", True),
+        ("a2", "p3", True),
+        ("a5", "p3", True),
+        ("a6", "p5", False),
+        ("a6", "p9", True),
+    ]
