@@ -82,18 +82,17 @@ def cluster_vectors(
     )
     if not len(target):
         return Clusters(state.select(F.col("id").alias(id_column), "cluster", "distance"), target)
-    for turn in range(rounds + 1):
+    for _ in range(rounds):
         before = state
         state = state.mapInArrow(_follow(centroids, target), schema).persist(StorageLevel.MEMORY_AND_DISK)
-        centroids = target
-        target = _means(state, centroids) if turn < rounds else centroids
-        if turn:
-            before.unpersist()
+        centroids, target = target, _means(state, target)
+        before.unpersist()  # only now are the new products all there
         if (target == centroids).all():
             break
-    assigned = state.select(F.col("id").alias(id_column), "cluster", "distance").checkpoint()
+    last = state.mapInArrow(_follow(centroids, target), schema)
+    assigned = last.select(F.col("id").alias(id_column), "cluster", "distance").checkpoint()
     state.unpersist()
-    return Clusters(assigned, centroids)
+    return Clusters(assigned, target)
 
 
 def _follow(old: np.ndarray, new: np.ndarray):

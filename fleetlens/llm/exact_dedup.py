@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.tables import whole_row
 from fleetlens.llm.workers import send_package
 from fleetlens.operators.distributed import broadcast_if_small
 from fleetlens.session import ensure_checkpoint_dir
@@ -134,8 +135,11 @@ def drop_copies(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Documents with one row left of each group of equal texts, all columns unchanged."""
-    columns = documents.columns
+    """Documents with one row left of each group of equal texts, all columns unchanged.
+
+    Null and empty texts are equal to each other, so one of them stays. Of rows that repeat
+    an id and its text, one stays. An empty table gives an empty result.
+    """
     copies = find_copies(documents, keep, None, id_column, text_column).select(
         F.col(id_column).alias("_id"), F.col("text_sha256").alias("_sha"), "kept"
     )
@@ -144,12 +148,13 @@ def drop_copies(
         F.count(F.lit(1)).alias("_rows"), F.max("kept").alias("_kept")
     ).checkpoint()
     digest = F.sha2(F.coalesce(F.col(text_column), F.lit("")), 256)
-    matched = documents.join(
+    rows = documents.select(whole_row(documents), F.col(id_column).alias("id"), digest.alias("sha"))
+    matched = rows.join(
         broadcast_if_small(fates.where("_kept")),
-        F.col(id_column).eqNullSafe(F.col("_id")) & (digest == F.col("_sha")),
+        F.col("id").eqNullSafe(F.col("_id")) & (F.col("sha") == F.col("_sha")),
     )
-    single = matched.where("_rows = 1").select(*columns)
+    single = matched.where("_rows = 1").select("row.*")
     if fates.where("_kept and _rows > 1").isEmpty():
         return single
-    repeated = matched.where("_rows > 1").dropDuplicates(["_id", "_sha"]).select(*columns)
+    repeated = matched.where("_rows > 1").dropDuplicates(["_id", "_sha"]).select("row.*")
     return single.unionByName(repeated)

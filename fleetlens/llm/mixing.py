@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.ordering import running_totals
+from fleetlens.llm.tables import whole_row
 from fleetlens.llm.workers import send_package
 from fleetlens.operators.distributed import broadcast_if_small
 from fleetlens.session import ensure_checkpoint_dir
@@ -128,8 +129,10 @@ def mix_sources(
     begin again when a source is used up. The last slot of a source is cut at its
     target, so targets are met to the word.
 
-    Returns, per input row: the id, ``size`` (words), ``source_size``, ``target``
-    and ``taken`` (words drawn, repeats counted). Null texts and texts of white
+    Returns, per input row: the id, ``size`` (words), ``source_size``, ``target``,
+    ``taken`` (words drawn, repeats counted), and ``first_slot`` and ``last_slot``, the
+    places in the schedule that draw the first and the last of them. In the order of the
+    slots every stretch of the mixture holds the sources in proportion. Null texts and texts of white
     space have no words, and nothing is taken of them. Repeated rows are drawn each
     for itself. Only one row per source reaches the driver. Reruns agree.
     """
@@ -192,6 +195,7 @@ def mix_sources(
             (F.col("_words") - F.floor(F.col("turn") / F.col("_blocks")) * F.col("source_size")).alias(
                 "_end"
             ),
+            "slot",
         )
     )
     drawn = slices.join(slots, ["source_no", "block"], "left").withColumn(
@@ -205,6 +209,10 @@ def mix_sources(
             F.coalesce(F.sum(F.when(F.col("_end").isNotNull(), F.col("_drawn"))), F.lit(0))
             .cast("long")
             .alias("taken"),
+            *[
+                end(F.when(F.col("_end").isNotNull() & (F.col("_drawn") > 0), F.col("slot"))).alias(name)
+                for end, name in ((F.min, "first_slot"), (F.max, "last_slot"))
+            ],
         )
         .drop("position")
         .withColumnRenamed("id", id_column)
@@ -214,22 +222,37 @@ def mix_sources(
 def draw_documents(documents: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
     """The mixture as whole documents: each as often as its words are taken, rounded.
 
-    Takes the options of ``mix_sources``. All columns stay as they are. A document
-    of which less than half is taken is left out, and so is one without words.
+    Takes the options of ``mix_sources``. The rows come in the order of the schedule, so
+    that every stretch of them holds the sources in proportion; copies of a document lie
+    apart. All columns stay as they are. A document
+    of which less than half is taken is left out, and so is one without words: null,
+    empty or white space. Rows that repeat an id and its text are drawn equally often.
     """
-    columns = documents.columns
     fates = (
         mix_sources(documents, id_column=id_column, **options)
         .where("taken > 0")
         .groupBy(F.col(id_column).alias("_id"), F.col("size").alias("_size"))
-        .agg(F.round(F.avg(F.col("taken") / F.col("size"))).cast("int").alias("_times"))
+        .agg(
+            F.round(F.avg(F.col("taken") / F.col("size"))).cast("int").alias("_times"),
+            F.min("first_slot").alias("_first"),
+            F.max("last_slot").alias("_last"),
+        )
         .where("_times > 0")
         .checkpoint()
     )
     text = options.get("text_column", "text")
     size = F.regexp_count(F.col(text), F.lit(WORD)).cast("long")
-    matched = documents.withColumn("_words", size).join(
+    rows = documents.select(whole_row(documents), F.col(id_column).alias("id"), size.alias("words"))
+    matched = rows.join(
         broadcast_if_small(fates),
-        F.col(id_column).eqNullSafe(F.col("_id")) & (F.col("_words") == F.col("_size")),
+        F.col("id").eqNullSafe(F.col("_id")) & (F.col("words") == F.col("_size")),
+    )
+    copies = F.explode(F.sequence(F.lit(1), F.col("_times")))
+    step = (F.col("_last") - F.col("_first")) / F.greatest(F.col("_times") - 1, F.lit(1))
+    return (
+        matched.withColumn("copy", copies)
+        .select("row", (F.col("_first") + step * (F.col("copy") - 1)).alias("slot"), F.xxhash64("id").alias("tie"))
+        .repartitionByRange("slot", "tie")
+        .sortWithinPartitions("slot", "tie")
+        .select("row.*")
     )
-    return matched.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*columns)

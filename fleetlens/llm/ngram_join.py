@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components, spanning_links, star_edges
 from fleetlens.llm.shingles import mixed, ngram_hashes, ngram_sets
+from fleetlens.llm.tables import whole_row
 from fleetlens.llm.workers import return_memory, send_package, small_batches
 from fleetlens.operators.distributed import broadcast_if_small
 from fleetlens.session import ensure_checkpoint_dir
@@ -220,9 +221,10 @@ def drop_similar(
         .distinct()
         .checkpoint()
     )
-    row = F.xxhash64(F.coalesce(F.col(text_column), F.lit("")))
-    same = F.col(id_column).cast("long").eqNullSafe(F.col("_id")) & (row == F.col("_row"))
-    return documents.join(broadcast_if_small(dropped), same, "left_anti")
+    text = F.xxhash64(F.coalesce(F.col(text_column), F.lit(""))).alias("text")
+    rows = documents.select(whole_row(documents), F.col(id_column).alias("id"), text)
+    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("text") == F.col("_row"))
+    return rows.join(broadcast_if_small(dropped), same, "left_anti").select("row.*")
 
 
 def _groups(
@@ -233,7 +235,7 @@ def _groups(
     ensure_checkpoint_dir(spark)
     send_package(spark)
     rows = documents.select(
-        F.col(id_column).cast("long").alias("id"),
+        F.col(id_column).alias("id"),
         F.xxhash64(F.coalesce(F.col(text_column), F.lit(""))).alias("row"),
         F.coalesce(F.col(text_column), F.lit("")).alias("text"),
     )
@@ -261,8 +263,9 @@ def _groups(
                 ["id", "row", "node", "n_shingles", "keys"],
             )
 
+    id_type = rows.schema["id"].dataType.simpleString()
     described = rows.mapInArrow(
-        describe, "id long, row long, node long, n_shingles long, keys array<long>"
+        describe, f"id {id_type}, row long, node long, n_shingles long, keys array<long>"
     ).checkpoint()
     nodes = described.where("node is not null").groupBy("node").agg(F.min("id").alias("id"))
     candidates = connected_components(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.labelled import labelled_documents, partition_sums
 from fleetlens.llm.quality import score_texts
+from fleetlens.llm.tables import whole_row
 from fleetlens.llm.workers import send_package, small_batches
 from fleetlens.session import ensure_checkpoint_dir
 
@@ -25,16 +26,32 @@ IDENTITY_TERMS = tuple(
 )
 ROUNDS = 12
 FLUSH_WORDS = 200_000
+# Lengths of the word starts that are features too, and the share of a text's words that counts fully.
+STARTS = (3, 5, 7)
+DENSE = 0.02
 
 
-def words_of(text: str) -> set[str]:
-    """The distinct words of a whole text in lower case."""
-    return set(WORD.findall(text.lower()))
+def features_of(text: str, wanted: Container[str] | None = None) -> dict[str, float]:
+    """The distinct words of a whole text in lower case, and the starts of its words.
+
+    A word counts 1. A start, written with a final '-', counts by how dense the words with
+    it are: languages that join words have countless rare ones with a telling start, and a
+    long text holds some of them by chance. Only ``wanted`` features are given, if any.
+    """
+    words = Counter(WORD.findall(text.lower()))
+    starts: Counter = Counter()
+    for word, count in words.items():
+        for length in STARTS:
+            if len(word) > length and (wanted is None or word[:length] + "-" in wanted):
+                starts[word[:length] + "-"] += count
+    found = {word: 1.0 for word in words if wanted is None or word in wanted}
+    full = DENSE * words.total()
+    return found | {start: min(1.0, count / full) for start, count in starts.items()}
 
 
 @dataclass
 class ToxicityModel:
-    """Weights of a bounded list of words."""
+    """Weights of a bounded list of words and word starts."""
 
     words: dict[str, int]
     weights: np.ndarray
@@ -43,20 +60,20 @@ class ToxicityModel:
         """Chance that each text is toxic."""
         total = np.full(len(texts), self.weights[-1])
         for i, text in enumerate(texts):
-            found = self.words.keys() & words_of(text)
+            found = features_of(text, self.words)
             if found:
-                total[i] += sum(self.weights[self.words[w]] for w in found)
+                total[i] += sum(self.weights[self.words[w]] * value for w, value in found.items())
         return 1 / (1 + np.exp(-total))
 
 
 def _telling_words(rows: DataFrame, max_words: int, least: int) -> list[str]:
-    """Words whose documents are toxic much more, or less, often than others."""
+    """Words and word starts whose documents are toxic much more, or less, often than others."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both: tuple[Counter, Counter] = (Counter(), Counter())
         for batch in small_batches(batches):
             for text, y in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                both[int(y)].update(words_of(text))
+                both[int(y)].update(features_of(text).keys())
             if len(both[0]) + len(both[1]) > FLUSH_WORDS:
                 yield table(both)
                 both = (Counter(), Counter())
@@ -89,7 +106,7 @@ def fit_toxicity(
     label: str = "toxic",
     identity_terms: Sequence[str] = IDENTITY_TERMS,
     fairness: float = 10.0,
-    max_words: int = 256,
+    max_words: int = 512,
     least: int = 5,
     ridge: float = 0.1,
     max_labelled: int = 200_000,
@@ -98,8 +115,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit a logistic model whose scores stay when identity terms are swapped.
 
-    The features are the ``max_words`` most telling words, counted over all labelled
-    documents, and the identity terms. Every labelled document that mentions a group
+    The features are the ``max_words`` most telling words and word starts (see
+    ``features_of``), counted over all labelled documents, and the identity terms. Every labelled document that mentions a group
     has counterfactual twins: one for each other term in its place, and one with no
     group named. The squared change of the score between twins, times ``fairness``,
     is added to the loss. So toxic texts about a group do not make the group's name
@@ -117,20 +134,17 @@ def fit_toxicity(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            found = [
-                sorted(words[w] for w in words.keys() & words_of(text))
-                for text in batch.column(0).to_pylist()
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found, pa.list_(pa.int32())), batch.column(1)], ["x", "y"]
-            )
+            found = [features_of(text, words) for text in batch.column(0).to_pylist()]
+            places = pa.array([[words[w] for w in features] for features in found], pa.list_(pa.int32()))
+            values = pa.array([list(features.values()) for features in found], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([places, values, batch.column(1)], ["x", "v", "y"])
 
-    points = rows.mapInArrow(encode, "x array<int>, y double").checkpoint()
+    points = rows.mapInArrow(encode, "x array<int>, v array<double>, y double").checkpoint()
 
     def matrix(batch: pa.RecordBatch) -> np.ndarray:
         x = np.zeros((batch.num_rows, size))
-        for row, found in zip(x, batch.column(0).to_pylist(), strict=True):
-            row[found] = 1
+        for row, places, values in zip(x, *(batch.column(i).to_pylist() for i in (0, 1)), strict=True):
+            row[places] = values
         x[:, -1] = 1
         return x
 
@@ -151,7 +165,7 @@ def fit_toxicity(
     for _ in range(ROUNDS if found[-1] else 0):
 
         def step(batch: pa.RecordBatch, weights: np.ndarray = weights) -> np.ndarray:
-            x, y = matrix(batch), batch.column(1).to_numpy()
+            x, y = matrix(batch), batch.column(2).to_numpy()
             p = 1 / (1 + np.exp(-(x @ weights)))
             return np.concatenate([x.T @ (y - p), (x.T @ (x * (p * (1 - p))[:, None])).ravel()])
 
@@ -190,13 +204,17 @@ def drop_toxic(
     threshold: float = 0.5,
     text_column: str = "text",
 ) -> DataFrame:
-    """Documents that score below ``threshold``, with all their columns."""
+    """Documents that score below ``threshold``, with all their columns.
+
+    Each row is judged by its own text; null counts as empty. Repeated rows share their fate.
+    """
     send_package(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            texts = [text or "" for text in batch.column(text_column).to_pylist()]
+            texts = [text or "" for text in batch.column(0).field(text_column).to_pylist()]
             yield batch.filter(pa.array(shared.value.scores(texts) < threshold))
 
-    return documents.mapInArrow(keep, documents.schema)
+    rows = documents.select(whole_row(documents))
+    return rows.mapInArrow(keep, rows.schema).select("row.*")

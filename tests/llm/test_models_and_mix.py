@@ -7,9 +7,12 @@ import random
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.llm.exact_dedup import drop_copies
 from fleetlens.llm.mixing import draw_documents, mix_sources, slot_schedule, target_words
+from fleetlens.llm.ngram_join import drop_similar
 from fleetlens.llm.quality import fit_quality, isotonic, score_quality
 from fleetlens.llm.sharding import hilbert_index, shard_documents
 from fleetlens.llm.tables import table
@@ -143,3 +146,44 @@ def test_mixture_meets_its_targets(odd_documents, odd_rows, no_documents):
     drawn = draw_documents(odd_documents, block_words=16)
     assert drawn.columns == odd_documents.columns and drawn.count() > 0
     assert mix_sources(no_documents).count() == 0
+
+
+def test_every_stretch_of_the_mixture_holds_the_sources_in_proportion(spark):
+    rows = [(i, "word " * 20, "abc"[min(i % 5, 2)]) for i in range(3000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mix_sources(documents, weights=(1, 1, 1), share=0.5, block_words=20).toPandas()
+    drawn = [r["source"] for r in draw_documents(documents, weights=(1, 1, 1), share=0.5, block_words=20).collect()]
+    assert len(drawn) == mixed["taken"].sum() // 20
+    for start in range(0, len(drawn) - 60, 60):
+        counts = [drawn[start : start + 60].count(source) for source in "abc"]
+        assert max(counts) - min(counts) <= 6
+    # Sources meet their targets in whole documents too.
+    for source in "abc":
+        target = mixed.loc[mixed["doc_id"].isin([r[0] for r in rows if r[2] == source]), "target"].iloc[0]
+        assert abs(drawn.count(source) * 20 - target) <= 20
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_stages_take_any_column_name_and_text_ids(spark, ansi):
+    """Columns named like those that the stages use themselves, and ids that are no numbers."""
+    base = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen"
+    texts = [base, base, base + " fifteen", None, "", "something else", "you worthless idiot"]
+    names = ["_id", "_row", "_sha", "_rows", "_kept", "_size", "_times", "_copy", "_words", "row", "id", "a.b"]
+    rows = [(f"doc-{i}", text, "s", *["own"] * len(names)) for i, text in enumerate(texts)]
+    schema = "doc_id string, text string, source string, " + ", ".join(f"`{name}` string" for name in names)
+    documents = spark.createDataFrame(rows, schema)
+    labels = spark.createDataFrame([(f"doc-{i}", int(i == 6)) for i in range(7)], "doc_id string, toxic int")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        left = drop_toxic(documents, fit_toxicity(documents, labels, least=1))
+        left = drop_copies(left)
+        assert {r["doc_id"] for r in left.collect()} >= {"doc-0", "doc-2", "doc-3", "doc-5"}
+        left = drop_similar(left, words=5, percent=80)
+        assert {r["doc_id"] for r in left.collect()} >= {"doc-0", "doc-3", "doc-5"}
+        assert "doc-2" not in {r["doc_id"] for r in left.collect()}
+        drawn = draw_documents(left, share=1.0)
+        assert drawn.columns == documents.columns
+        assert {tuple(r[3:]) for r in drawn.collect()} == {("own",) * len(names)}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
