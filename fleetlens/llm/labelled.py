@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,9 +49,10 @@ def labelled_documents(
 def partition_sums(
     rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], size: int
 ) -> np.ndarray:
-    """Sum of ``measure`` over all batches; a few partitions each send one total.
+    """Sum of ``measure`` over all batches; one total reaches the driver.
 
-    Meant for the labelled rows, whose number is bounded.
+    Meant for the labelled rows, whose number is bounded: a few partitions each make a
+    total, and one task adds these up in the order of the partitions, so that reruns agree.
     """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +60,15 @@ def partition_sums(
         for batch in batches:
             if batch.num_rows:
                 total += measure(batch)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
+        part = TaskContext.get().partitionId()
+        yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([total.tobytes()])], ["part", "total"])
 
-    sums = rows.coalesce(SUM_PARTS).mapInArrow(add, "total binary").collect()
-    return sum((np.frombuffer(row["total"]) for row in sums), np.zeros(size))
+    def add_up(parts: pa.Table) -> pa.Table:
+        total = np.zeros(size)
+        for one in parts.sort_by("part")["total"]:
+            total += np.frombuffer(one.as_buffer())
+        return pa.table({"total": [total.tobytes()]})
+
+    parts = rows.coalesce(SUM_PARTS).mapInArrow(add, "part long, total binary")
+    found = parts.groupBy().applyInArrow(add_up, "total binary").collect()
+    return np.frombuffer(found[0]["total"]).copy() if found else np.zeros(size)
