@@ -45,7 +45,12 @@ def last_known(
     """
     valued = ranged.withColumn("_value", value)
     inside = Window.partitionBy(RANGE, *keys).orderBy(*order)
-    until = inside.rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
+    # Events of equal order share what is known, whichever of them comes first.
+    until = (
+        inside.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        if include_own
+        else inside.rowsBetween(Window.unboundedPreceding, -1)
+    )
     # What a range knows of its last key: rows with a value sort after those without.
     key = F.struct(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
     newest = F.struct(key.alias("key"), F.col("_value").isNotNull().alias("known"), *order, "_value")
