@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import cache
 from statistics import NormalDist
 
 import numpy as np
@@ -11,27 +13,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components, spanning_links
-from fleetlens.llm.ordering import running_totals
 from fleetlens.llm.workers import send_package
+from fleetlens.operators.distributed import broadcast_if_small
 from fleetlens.session import ensure_checkpoint_dir
 
 PROJECTIONS = 24
 # Half-width of a collision window, in standard deviations of a linked pair's
-# distance on one projection; and of the window that brings blocks together.
+# distance on one projection.
 WINDOW = 2.0
-REACH = 6.0
-# The chance that the collision count misses a pair exactly at the threshold.
+# The chance that a pair exactly at the threshold never meets, and that its count misses it.
 MISS = 1e-6
 BLOCK_ROWS = 1024
 QUERIES = 256
 
 
-def directions(size: int, count: int = PROJECTIONS, seed: int = 7) -> np.ndarray:
+@cache
+def directions(size: int, count: int, seed: int) -> np.ndarray:
     """Random unit directions, one per column."""
     drawn = np.random.default_rng(seed).standard_normal((size, count))
     return drawn / np.linalg.norm(drawn, axis=0)
 
 
+def turns_needed(bits: int, cosine: float, miss: float = MISS) -> int:
+    """How many groupings by ``bits`` signs bring all linked pairs together, but for a share ``miss``."""
+    together = (1 - math.acos(cosine) / math.pi) ** bits
+    return 1 if together == 1 else math.ceil(math.log(miss) / math.log1p(-together))
+
+
+def sign_codes(vectors: np.ndarray, bits: int, cosine: float) -> np.ndarray:
+    """Each vector's signs on ``bits`` random projections as a number, one column per turn."""
+    turns = turns_needed(bits, cosine)
+    positive = vectors @ directions(vectors.shape[1], turns * bits, seed=11) > 0
+    return positive.reshape(len(vectors), turns, bits) @ (1 << np.arange(bits))
+
+
 def collisions_needed(count: int = PROJECTIONS, window: float = WINDOW, miss: float = MISS) -> int:
     """The largest count that linked pairs reach, but for a share ``miss`` of them."""
     hit = 2 * NormalDist().cdf(window) - 1
@@ -53,12 +68,15 @@ def similar_vectors(
 ) -> DataFrame:
     """Link vectors of equal label whose cosine similarity is at least ``cosine``.
 
-    Equal vectors are first taken together. The others are sorted by a random
-    projection within their label and cut into blocks; blocks that lie within reach
-    of each other meet in one task. There every vector is a query: on each of 24
-    projections a window is centred on it, and the vectors inside are counted. A
-    pair whose count reaches a bound calibrated for recall is verified in double
-    precision, so that no pair below ``cosine`` is ever linked.
+    Equal vectors are first taken together. A label with more than ``block_rows`` others
+    is grouped by the signs of random projections, in several turns with new projections,
+    so that every linked pair meets in some turn whatever the data look like. In a group
+    the vectors are sorted on each of 24 further projections; every vector is a query with
+    a window around it, and the vectors inside are counted. A pair whose count reaches a
+    bound calibrated for recall is verified in double precision, so that no pair below
+    ``cosine`` is ever linked. Work grows with the rows and, slowly, with the number of
+    turns; only where most vectors of a label point the same way do groups stay large, and
+    these are compared part by part.
 
     Returns one row per input row: the id, ``n_links`` (other vectors linked
     directly), ``component_id`` (smallest id reachable, itself included) and
@@ -87,46 +105,57 @@ def similar_vectors(
         rows.where("node is not null")
         .groupBy("node", "space", "vector")
         .agg(F.count(F.lit(1)).alias("copies"))
+        .checkpoint()
     )
+    large = nodes.groupBy("space").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > block_rows)
 
-    def project(batches):
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first = []
-            for values in batch.column("vector").to_pylist():
-                unit = np.array(values) / np.linalg.norm(values)
-                first.append(float(unit @ directions(len(unit))[:, 0]))
+            vectors = batch.column("vector").to_pylist()
+            sizes = np.array([len(vector) for vector in vectors])
+            bits = np.ceil(np.log2(np.maximum(batch.column("rows").to_numpy() / block_rows, 1))).astype(int)
+            codes: list = [None] * len(vectors)
+            for size, count in set(zip(sizes.tolist(), bits.tolist(), strict=True)):
+                chosen = np.flatnonzero((sizes == size) & (bits == count)).tolist()
+                found = sign_codes(np.array([vectors[i] for i in chosen]), count, cosine)
+                for i, code in zip(chosen, found.tolist(), strict=True):
+                    codes[i] = code
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(first, pa.float64())], [*batch.schema.names, "along"]
+                [*batch.columns[:-1], pa.array(codes, pa.list_(pa.int64()))], [*batch.schema.names[:-1], "codes"]
             )
 
-    projected = nodes.withColumn("one", F.lit(1)).mapInArrow(
-        project, "node long, space long, vector array<double>, copies long, one int, along double"
+    signed = (
+        nodes.join(broadcast_if_small(large), "space", "left")
+        .select("node", "space", "copies", "vector", F.coalesce("rows", F.lit(0)).alias("rows"))
+        .mapInArrow(sign, "node long, space long, copies long, vector array<double>, codes array<long>")
     )
-    placed = running_totals(projected, [F.col("space"), F.col("along"), F.col("node")], "one")
-    blocked = placed.withColumn("part", F.floor(F.col("position") / block_rows)).checkpoint()
-    # One row per block: its range on the first projection.
-    extents = blocked.groupBy("space", "part").agg(
-        F.min("along").alias("low"), F.max("along").alias("high"), F.max(F.size("vector")).alias("n")
+    bucket = ["space", "turn", "code"]
+    bucketed = signed.select("*", F.posexplode("codes").alias("turn", "code"))
+    # Buckets that are still too large for a task meet in parts, every part with every other.
+    crowded = (
+        bucketed.groupBy(*bucket)
+        .agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("parts"))
+        .where("parts > 1")
     )
-    left, right = extents.alias("l"), extents.alias("r")
-    reach = F.lit(REACH * math.sqrt(2 - 2 * cosine)) / F.sqrt(F.col("l.n"))
-    meetings = left.join(
-        right,
-        (F.col("l.space") == F.col("r.space"))
-        & (F.col("l.part") <= F.col("r.part"))
-        & (F.col("r.low") - F.col("l.high") <= reach),
-    ).select(
-        F.col("l.space").alias("space"), F.col("l.part").alias("p"), F.col("r.part").alias("q")
+    parts = F.coalesce("parts", F.lit(1).cast("long"))
+    dealt = (
+        bucketed.join(broadcast_if_small(crowded), bucket, "left")
+        .withColumn("part", F.pmod("node", parts))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+        .withColumns({"p": F.least("part", "other"), "q": F.greatest("part", "other")})
     )
-    sides = meetings.select("space", "p", "q", F.explode(F.array_distinct(F.array("p", "q"))).alias("part"))
 
     def meet(group: pa.Table) -> pa.Table:
         ids, copies = group.column("node").to_numpy(), group.column("copies").to_numpy()
         second = group.column("part").to_numpy() != group.column("p")[0].as_py()
         unit = np.array(group.column("vector").to_pylist())
         unit /= np.linalg.norm(unit, axis=1)[:, None]
-        alone = not second.any()
+        alone = group.column("p")[0] == group.column("q")[0]
         linked = _links(unit, np.flatnonzero(~second), None if alone else np.flatnonzero(second), cosine)
+        if linked.any():  # a pair counts in the first turn that brings it together
+            codes = np.array(group.column("codes").to_pylist())
+            for code in codes.T[: group.column("turn")[0].as_py()]:
+                linked &= code[:, None] != code
         degree = linked @ copies
         links = spanning_links(linked)
         some = np.flatnonzero(degree)
@@ -136,9 +165,8 @@ def similar_vectors(
         return pa.table({"a": a, "b": b, "found": found.astype(np.int64)})
 
     found = (
-        blocked.join(sides, ["space", "part"])
-        .select("space", "p", "q", "part", "node", "copies", "vector")
-        .groupBy("space", "p", "q")
+        dealt.select(*bucket, "p", "q", "part", "node", "copies", "vector", "codes")
+        .groupBy(*bucket, "p", "q")
         .applyInArrow(meet, "a long, b long, found long")
         .checkpoint()
     )
@@ -169,15 +197,28 @@ def similar_vectors(
 def _links(unit: np.ndarray, first: np.ndarray, second: np.ndarray | None, cosine: float) -> np.ndarray:
     """Matrix of verified links within ``first``, or between ``first`` and ``second``."""
     against = first if second is None else second
-    along = (unit @ directions(unit.shape[1])).astype(np.float32)
-    width = np.float32(WINDOW * math.sqrt(2 - 2 * cosine) / math.sqrt(unit.shape[1]))
-    needed = collisions_needed()
     linked = np.zeros((len(unit), len(unit)), dtype=bool)
+    if not len(first) or not len(against):
+        return linked
+    along = unit @ directions(unit.shape[1], PROJECTIONS, seed=7)
+    width = WINDOW * math.sqrt(2 - 2 * cosine) / math.sqrt(unit.shape[1])
+    # On each projection the vectors are sorted, and a query's window is a run of ranks.
+    kind = np.min_scalar_type(len(against))
+    order = np.argsort(along[against], axis=0)
+    ranks = np.argsort(order, axis=0).astype(kind)
+    windows = []
+    for k in range(PROJECTIONS):
+        line = along[against[order[:, k]], k]
+        begin = np.searchsorted(line, along[first, k] - width, "left")
+        end = np.searchsorted(line, along[first, k] + width, "right")
+        windows.append((ranks[:, k].copy(), begin.astype(kind)[:, None], (end - begin).astype(kind)[:, None]))
+    needed = collisions_needed()
     for at in range(0, len(first), QUERIES):
         queries = first[at : at + QUERIES]
         counts = np.zeros((len(queries), len(against)), dtype=np.uint8)
-        for k in range(along.shape[1]):
-            counts += np.abs(along[queries, k][:, None] - along[against, k]) <= width
+        for rank, begin, length in windows:
+            # Ranks before the window wrap around to large numbers.
+            counts += rank - begin[at : at + QUERIES] < length[at : at + QUERIES]
         passed = counts >= needed
         hit = np.flatnonzero(passed.any(axis=1))
         sure = (unit[queries[hit]] @ unit[against].T >= cosine) & passed[hit]
