@@ -147,6 +147,20 @@ def test_similar_vectors_equal_brute_force(spark):
     assert similar_vectors(table.where("vec_id < 0")).count() == 0
 
 
+def test_vectors_that_all_point_one_way(spark):
+    """Signs cannot part them, so they meet in parts and in every turn; each link counts once."""
+    draw = np.random.default_rng(4)
+    vectors = 1 + draw.standard_normal((300, 16)) * draw.uniform(0.05, 0.4, (300, 1))
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    linked = unit @ unit.T >= 0.98
+    np.fill_diagonal(linked, False)
+    group = roots(len(unit), zip(*map(np.ndarray.tolist, np.nonzero(linked)), strict=True))
+    rows = [(i, v.tolist(), "one") for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in similar_vectors(table, block_rows=40).collect()}
+    assert got == {i: (int(linked[i].sum()), group[i]) for i in range(len(unit))}
+
+
 def test_repeated_lines(spark, odd_documents, odd_rows, no_documents):
     line = "the quick brown fox jumps over it"
     rows = [
