@@ -87,8 +87,11 @@ def similar_vectors(
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
     send_package(spark)
-    vector = F.col(vector_column).cast("array<double>")
-    squares = F.aggregate(vector, F.lit(0.0), lambda total, v: total + v * v)
+    # Single-precision vectors travel as they are; all arithmetic is in double precision.
+    held = vectors.schema[vector_column].dataType.simpleString()
+    kind = held if held == "array<float>" else "array<double>"
+    vector = F.col(vector_column).cast(kind)
+    squares = F.aggregate(vector.cast("array<double>"), F.lit(0.0), lambda total, v: total + v * v)
     usable = (
         F.col(label_column).isNotNull()
         & (squares > 0)
@@ -111,14 +114,15 @@ def similar_vectors(
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = batch.column("vector").to_pylist()
-            sizes = np.array([len(vector) for vector in vectors])
+            numbers = batch.column("vector").flatten().to_numpy().astype(np.float64)
+            sizes = batch.column("vector").value_lengths().to_numpy()
+            starts = np.cumsum(sizes) - sizes
             bits = np.ceil(np.log2(np.maximum(batch.column("rows").to_numpy() / block_rows, 1))).astype(int)
-            codes: list = [None] * len(vectors)
+            codes: list = [None] * len(sizes)
             for size, count in set(zip(sizes.tolist(), bits.tolist(), strict=True)):
-                chosen = np.flatnonzero((sizes == size) & (bits == count)).tolist()
-                found = sign_codes(np.array([vectors[i] for i in chosen]), count, cosine)
-                for i, code in zip(chosen, found.tolist(), strict=True):
+                chosen = np.flatnonzero((sizes == size) & (bits == count))
+                found = sign_codes(numbers[starts[chosen][:, None] + np.arange(size)], count, cosine)
+                for i, code in zip(chosen.tolist(), found.tolist(), strict=True):
                     codes[i] = code
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(codes, pa.list_(pa.int64()))], [*batch.schema.names[:-1], "codes"]
@@ -127,7 +131,7 @@ def similar_vectors(
     signed = (
         nodes.join(broadcast_if_small(large), "space", "left")
         .select("node", "space", "copies", "vector", F.coalesce("rows", F.lit(0)).alias("rows"))
-        .mapInArrow(sign, "node long, space long, copies long, vector array<double>, codes array<long>")
+        .mapInArrow(sign, f"node long, space long, copies long, vector {kind}, codes array<long>")
     )
     bucket = ["space", "turn", "code"]
     bucketed = signed.select("*", F.posexplode("codes").alias("turn", "code"))
@@ -148,12 +152,12 @@ def similar_vectors(
     def meet(group: pa.Table) -> pa.Table:
         ids, copies = group.column("node").to_numpy(), group.column("copies").to_numpy()
         second = group.column("part").to_numpy() != group.column("p")[0].as_py()
-        unit = np.array(group.column("vector").to_pylist())
+        unit = _matrix(group.column("vector")).astype(np.float64)
         unit /= np.linalg.norm(unit, axis=1)[:, None]
         alone = group.column("p")[0] == group.column("q")[0]
         linked = _links(unit, np.flatnonzero(~second), None if alone else np.flatnonzero(second), cosine)
         if linked.any():  # a pair counts in the first turn that brings it together
-            codes = np.array(group.column("codes").to_pylist())
+            codes = _matrix(group.column("codes"))
             for code in codes.T[: group.column("turn")[0].as_py()]:
                 linked &= code[:, None] != code
         degree = linked @ copies
@@ -194,6 +198,11 @@ def similar_vectors(
     )
 
 
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    """Lists of one length as the rows of a matrix."""
+    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
+
+
 def _links(unit: np.ndarray, first: np.ndarray, second: np.ndarray | None, cosine: float) -> np.ndarray:
     """Matrix of verified links within ``first``, or between ``first`` and ``second``."""
     against = first if second is None else second
