@@ -32,7 +32,8 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 # Rows each numbering range aims at at most; inputs up to SINGLE_WINDOW_ROWS
 # are numbered by one ordered window; above that there are at least as many
 # ranges as shuffle partitions (ranges of MIN_ROWS_PER_RANGE rows or more).
-DEFAULT_ROWS_PER_RANGE = 2_000_000
+# A task sorts whole ranges, so their size bounds its memory.
+DEFAULT_ROWS_PER_RANGE = 100_000
 SINGLE_WINDOW_ROWS = 100_000
 MIN_ROWS_PER_RANGE = 50_000
 # Rows a single task expands for one run of identical copies.
@@ -165,9 +166,9 @@ def number_rows(
     stats = sizes_seen.get
     distinct, longest_run = stats["n"], stats["m"] or 0
     ranges = max(1, -(-distinct // max(1, rows_per_range)))
-    if ranges == 1 and distinct > min(SINGLE_WINDOW_ROWS, rows_per_range):
+    if distinct > min(SINGLE_WINDOW_ROWS, rows_per_range):
         parallel = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        ranges = max(2, min(parallel, -(-distinct // MIN_ROWS_PER_RANGE)))
+        ranges = max(2, ranges, min(parallel, -(-distinct // MIN_ROWS_PER_RANGE)))
     order_cols = [*[F.col(k) for k in key_names], *rest]
 
     if ranges == 1:
@@ -203,7 +204,8 @@ def number_rows(
             .alias("_before"),
         )
         within = Window.partitionBy("_range").orderBy(*order_cols)
-        numbered = ranged.withColumn(
+        # As many tasks as ranges, whatever the session's number of shuffle partitions.
+        numbered = ranged.repartition(ranges, "_range").withColumn(
             "_upto", F.sum("_copies").over(within.rowsBetween(Window.unboundedPreceding, 0))
         ).join(F.broadcast(starts), "_range")
     first = F.col("_before") + F.col("_upto") - F.col("_copies") + F.lit(1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -51,6 +52,14 @@ def test_numbering_does_not_depend_on_partitioning(spark):
     assert sorted(a.collect()) == sorted(b.collect())
 
 
+def test_numbering_spreads_ranges_over_as_many_tasks(spark):
+    # The session has 4 shuffle partitions; more rows must mean more tasks, not larger ones.
+    numbered = number_rows(spark.range(2000), [("id", False, False)], rows_per_range=100)
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(_range#\d+, 20\), REPARTITION_BY_NUM", plan)
+    assert sorted((r.row_no, r.id) for r in numbered.collect()) == [(i + 1, i) for i in range(2000)]
+
+
 def test_numbering_empty_input(spark):
     df = spark.createDataFrame([], "id string")
     assert number_rows(df, [("id", False, False)]).collect() == []
