@@ -154,9 +154,19 @@ def alert_patch_pairs(
     )
     once = attempts.withWatermark("_patched", late)
     once = once.dropDuplicatesWithinWatermark(["patch_id"]) if logs.isStreaming else once.dropDuplicates(["patch_id"])
-    paired = timed_alerts.withWatermark("_alerted", late).join(
-        once,
+    # Time is cut into slices as long as the window. An alert looks into its own slice and the
+    # one before, so a device of very many rows meets in many small groups instead of one.
+    length = max(1, int(window / dt.timedelta(milliseconds=1)))
+
+    def slice_of(time: F.Column) -> F.Column:
+        return F.floor(F.unix_millis(time) / length)
+
+    slices = F.sequence(slice_of(F.col("_alerted") - F.lit(window)), slice_of(F.col("_alerted")))
+    looking = timed_alerts.withWatermark("_alerted", late).withColumn("_slice", F.explode(slices))
+    paired = looking.join(
+        once.withColumn("_patch_slice", slice_of(F.col("_patched"))),
         (F.col("device_uid") == F.col("_device"))
+        & (F.col("_slice") == F.col("_patch_slice"))
         & (F.col("_patched") <= F.col("_alerted"))
         & (F.col("_patched") >= F.col("_alerted") - F.lit(window)),
     )

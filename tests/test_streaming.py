@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.operators import alerts
 from fleetlens.streaming.streams import (
+    alert_patch_pairs,
     patch_log_rows,
     start_alert_patch_stream,
     start_alert_stream,
@@ -123,3 +125,12 @@ def test_alerts_find_patches_across_restarts(spark, scratch):
         ("a6", "p5", False),
         ("a6", "p9", True),
     ]
+
+
+def test_rows_of_one_device_meet_in_slices_of_time(spark):
+    alerts = spark.createDataFrame([], schemas.as_struct(schemas.ALERTS))
+    logs = spark.createDataFrame([], schemas.as_struct(schemas.ACTIVITY_LOGS))
+    # A key of the device alone would bring all rows of a busy device to one task.
+    plan = alert_patch_pairs(alerts, logs)._jdf.queryExecution().analyzed().toString()
+    join = next(line for line in plan.splitlines() if "Join Inner" in line)
+    assert re.search(r"_slice#\d+L? = _patch_slice#\d+L?", join)
