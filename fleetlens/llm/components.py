@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from fleetlens.session import ensure_checkpoint_dir
 
 
+# Edges that one task handles; smaller graphs take fewer tasks than the session's shuffles have.
+EDGES_PER_TASK = 50_000
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Name each node of ``edges`` (``a``, ``b``) by its smallest reachable node.
 
@@ -19,13 +23,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     hangs its larger and then its smaller neighbours on the smallest of them, which
     keeps the number of edges and about halves distances each time. It ends when a
     round changes nothing. A node of very many edges costs one aggregated row per
-    task and a join that Spark can split.
+    task and a join that Spark can split. Every task leaves files for each shuffle, so
+    the number of tasks follows the number of edges.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     links = edges.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     )
     links = links.distinct().checkpoint()
+    tasks = max(1, -(-links.count() // EDGES_PER_TASK))
+    links = links.coalesce(tasks)
     seen = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -35,22 +42,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
             both.where("b > a")
             .join(least, "a")
             .select(F.col("b").alias("a"), F.least("m", "a").alias("b"))
+            .coalesce(tasks)
             .distinct()
+            .coalesce(tasks)
         )
         # So do its smaller neighbours, and the node itself.
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a")
+        small = large.join(least, "a").coalesce(tasks)
         links = (
             small.select("a", F.col("m").alias("b"))
             .unionByName(small.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")))
             .distinct()
+            .coalesce(tasks)
             .checkpoint()
         )
         state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen:
             break
         seen = state
-    roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct().coalesce(tasks)
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 

@@ -123,6 +123,20 @@ def test_components_of_long_and_wide_graphs(spark):
     assert connected_components(edges.where("a < 0")).count() == 0
 
 
+def test_small_graphs_take_few_tasks(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        edges = spark.range(20).selectExpr("id as a", "id + 1 as b")
+        found = connected_components(edges)
+        # One task for the edges and one for the roots, however many partitions shuffles have.
+        assert found.rdd.getNumPartitions() == 2
+        assert {(r.node, r.component) for r in found.collect()} == {(i, 0) for i in range(21)}
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_similar_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(2)
     vectors = draw.standard_normal((400, 32))
