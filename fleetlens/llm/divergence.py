@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.perfect_hash import PerfectHash, build_shard
-from fleetlens.llm.workers import send_package, small_batches
+from fleetlens.llm.workers import return_memory, send_package, small_batches
 from fleetlens.operators.distributed import broadcast_if_small
 from fleetlens.session import ensure_checkpoint_dir
 
@@ -20,10 +21,13 @@ from fleetlens.session import ensure_checkpoint_dir
 TERM_BYTES = bytes(
     byte | 32 if 65 <= byte <= 90 else byte if 97 <= byte <= 122 or byte > 127 else 32 for byte in range(256)
 )
-SLICE = 1 << 20
-# What a task counts before it sends its counts on: entries of dictionaries, and dense slots.
-HELD_TERMS = 300_000
-HELD_SLOTS = 12_000_000
+# Bytes of text whose terms are numbered together.
+SLICE = 1 << 22
+# What a task holds before it sends its counts on: rows of different terms, and terms read.
+HELD_TERMS = 1_000_000
+HELD_READ = 5_000_000
+# A group's number stands above the bits of a slot.
+SLOT_BITS = 40
 SHARD_TERMS = 50_000
 # Terms and their hashes that are broadcast for one pass over the texts.
 PASS_BYTES = 64_000_000
@@ -33,15 +37,39 @@ ONE = 1_000_000_000
 COUNTS = "lang string, source string, term long, count long"
 
 
-def _terms(text: bytes) -> Iterator[list[bytes]]:
-    """The terms of a text, a slice at a time."""
+def _pieces(text: bytes) -> Iterator[bytes]:
+    """A text with blanks for all but its terms, cut between terms if it is longer than a slice."""
     text = text.translate(TERM_BYTES)
     at = 0
-    while at < len(text):
+    while len(text) - at > SLICE:
         end = text.find(b" ", at + SLICE)
         end = end if end >= 0 else len(text)
-        yield text[at:end].split()
+        yield text[at:end]
         at = end
+    yield text[at:]
+
+
+def _slices(rows: Iterator[tuple[str, str, bytes]]) -> Iterator[tuple[str, dict[str, list[bytes]]]]:
+    """Texts by group for one language at a time, about a slice of text together."""
+    held: dict[str, dict[str, list[bytes]]] = defaultdict(lambda: defaultdict(list))
+    size = 0
+    for lang, group, text in rows:
+        held[lang][group].append(text)
+        size += getsizeof(text)
+        if size > SLICE:
+            yield from held.items()
+            held.clear()
+            size = 0
+    yield from held.items()
+
+
+def _number_terms(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The terms of some texts, each different one held once, and how many each text has.
+
+    An empty term stands between two blanks.
+    """
+    read = pc.split_pattern(pa.array(texts, pa.binary()), b" ")
+    return read.flatten().dictionary_encode(), np.diff(read.offsets.to_numpy())
 
 
 def audit_sources(
@@ -65,10 +93,10 @@ def audit_sources(
     ``term`` has the ``top`` terms that the source uses more than its language does.
 
     The first pass over the texts counts each term's documents. The kept terms get minimal
-    perfect hashes in shards, which are broadcast, and the second pass counts into one dense
-    array per group. A vocabulary of more than ``pass_bytes`` takes several passes, so that no
-    broadcast grows with the corpus. A language's sources must be few enough for a result with
-    a row for each pair of them.
+    perfect hashes in shards, which are broadcast, and the second pass counts each group's slots.
+    A vocabulary of more than ``pass_bytes`` takes several passes, so that no broadcast grows
+    with the corpus. A language's sources must be few enough for a result with a row for each
+    pair of them.
 
     Null texts, languages and sources count as ''. Repeated rows count each time. A source
     without terms is compared like others; a language that keeps no term has pairs of value
@@ -107,26 +135,42 @@ def audit_sources(
 
 def _frequent_terms(texts: DataFrame, least: int) -> DataFrame:
     """Terms in at least ``least`` documents of a language."""
+    counted = texts.select("lang", "text").mapInArrow(_count_documents, "lang string, term binary, documents long")
+    frequent = counted.groupBy("lang", "term").agg(F.sum("documents").alias("documents"))
+    return frequent.where(F.col("documents") >= least).select("lang", "term").checkpoint()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, Counter] = defaultdict(Counter)
+
+def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many documents of each language hold each term."""
+
+    def rows() -> Iterator[tuple[str, str, bytes]]:
         for batch in small_batches(batches):
             for lang, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                found[lang].update({term for terms in _terms(text) for term in terms})
-            if sum(map(len, found.values())) > HELD_TERMS:
-                yield from send(found)
-                found.clear()
-        yield from send(found)
-
-    def send(found: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
-        for lang, terms in found.items():
-            columns = [pa.array([lang] * len(terms), pa.string()), pa.array(list(terms), pa.binary())]
-            columns.append(pa.array(list(terms.values()), pa.int64()))
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "term", "documents"])
-
-    counted = texts.select("lang", "text").mapInArrow(count, "lang string, term binary, documents long")
-    frequent = counted.groupBy("lang", "term").agg(F.sum("documents").alias("documents"))
-    return frequent.where(F.col("documents") >= least).select("lang", "term").checkpoint()
+                pieces = list(_pieces(text))
+                if len(pieces) > 1:
+                    pieces = [b" ".join({term for piece in pieces for term in piece.split()})]
+                yield lang, "", pieces[0]
+
+    def send(held: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+        found = pa.concat_tables(held).group_by(["lang", "term"], use_threads=False).aggregate([("documents", "sum")])
+        found = found.filter(pc.greater(pc.binary_length(found["term"]), 0))
+        yield from found.rename_columns(["lang", "term", "documents"]).to_batches()
+
+    held = []
+    for lang, texts in _slices(rows()):
+        terms, sizes = _number_terms(texts[""])
+        different = len(terms.dictionary)
+        held_by = np.sort(np.repeat(np.arange(len(sizes)) * different, sizes) + terms.indices.to_numpy())
+        once = held_by[np.diff(held_by, prepend=-1) > 0] % different
+        columns = [pa.repeat(pa.scalar(lang, pa.string()), different), terms.dictionary, pa.array(np.bincount(once))]
+        held.append(pa.table(columns, ["lang", "term", "documents"]))
+        if sum(map(len, held)) > HELD_TERMS:
+            yield from send(held)
+            held.clear()
+    if held:
+        yield from send(held)
+        held.clear()
+    return_memory()
 
 
 def _hash_terms(frequent: DataFrame) -> DataFrame:
@@ -196,43 +240,54 @@ def _shards_at_hand(shards: DataFrame, wanted: list[tuple[str, int]]) -> list:
 
 
 def _count_slots(hashes):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: dict[tuple[str, str], Counter] = defaultdict(Counter)
-        slots: dict[tuple[str, str], np.ndarray] = {}
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, bytes]]:
         for batch in small_batches(batches):
             for lang, source, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                held = words[lang, source]
-                for terms in _terms(text) if lang in hashes.value else ():
-                    held.update(terms)
-            if sum(map(len, words.values())) > HELD_TERMS:
-                yield from add(words, slots)
-        yield from add(words, slots)
-        yield from send(slots)
-
-    def add(words: dict, slots: dict) -> Iterator[pa.RecordBatch]:
-        """Look the counted words up and add them to their group's slots."""
-        room = HELD_SLOTS - sum(map(len, slots.values()))
-        for group, found in words.items():
-            known = hashes.value.get(group[0])
-            if group not in slots:
-                slots[group] = np.zeros(len(known.keys) if known else 0, dtype=np.int64)
-                room -= len(slots[group])
-            if found:
-                place = known.find(list(found))
-                slots[group][place[place >= 0]] += np.array(list(found.values()))[place >= 0]
-            if room < 0:
-                yield from send(slots)
-                slots.clear()
-                room = HELD_SLOTS
-        words.clear()
-
-    def send(slots: dict) -> Iterator[pa.RecordBatch]:
-        for (lang, source), counts in slots.items():
-            filled = np.flatnonzero(counts)
+                for piece in _pieces(text) if lang in hashes.value else [b""]:
+                    yield lang, source, piece
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups: dict[tuple[str, str], int] = {}
+        held: dict[str, list[tuple[pa.DictionaryArray, np.ndarray]]] = defaultdict(list)
+        size = 0
+        for lang, texts in _slices(rows(batches)):
+            group = np.array([groups.setdefault((lang, source), len(groups)) for source in texts])
+            if lang in hashes.value:
+                terms, sizes = _number_terms([b" ".join(pieces) for pieces in texts.values()])
+                held[lang].append((terms, np.repeat(group.astype(np.int32), sizes)))
+                size += len(terms)
+            if size > HELD_READ:
+                yield from send(groups, held)
+                groups.clear()
+                size = 0
+        yield from send(groups, held)
+        return_memory()
+
+    def find(lang: str, read: list[tuple[pa.DictionaryArray, np.ndarray]]) -> Iterator[np.ndarray]:
+        """Group and slot of each kept term read; every different term is looked up once."""
+        parts = pa.chunked_array([terms for terms, _ in read]).unify_dictionaries().chunks
+        slots = hashes.value[lang].find(parts[-1].dictionary.to_numpy(zero_copy_only=False).tolist())
+        while parts:
+            slot, (_, group) = slots[parts.pop().indices.to_numpy()], read.pop()
+            yield ((group.astype(np.int64) << SLOT_BITS) + slot)[slot >= 0]
+
+    def send(groups: dict[tuple[str, str], int], held: dict[str, list]) -> Iterator[pa.RecordBatch]:
+        found = [np.empty(0, dtype=np.int64)]
+        while held:
+            found.extend(find(*held.popitem()))
+        read = np.concatenate(found)
+        found.clear()
+        read.sort()
+        first = np.append(0, np.flatnonzero(read[1:] != read[:-1]) + 1)[: len(read)]
+        slots, counts = read[first], np.diff(first, append=len(read))
+        start = np.searchsorted(slots, np.arange(len(groups) + 1) << SLOT_BITS)
+        for (lang, source), one in groups.items():
+            own = slice(start[one], start[one + 1])
+            filled = slots[own] - (one << SLOT_BITS)
             number = hashes.value[lang].number[filled] if len(filled) else filled
             terms = pa.array([None, *number.tolist()], pa.int64())
-            names = [pa.array([name] * len(terms), pa.string()) for name in (lang, source)]
-            columns = [*names, terms, pa.array(np.append(0, counts[filled]))]
+            names = [pa.repeat(pa.scalar(name, pa.string()), len(terms)) for name in (lang, source)]
+            columns = [*names, terms, pa.array(np.append(0, counts[own]))]
             yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "count"])
 
     return count

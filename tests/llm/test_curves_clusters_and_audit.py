@@ -7,8 +7,10 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fleetlens.llm import divergence
@@ -177,3 +179,46 @@ def test_audit_equals_plain_counting(spark, odd_rows, monkeypatch, pass_bytes):
 
 def test_audit_of_no_documents(no_documents):
     assert audit_sources(no_documents).count() == 0
+
+
+def test_audit_looks_a_word_up_once_for_all_sources(monkeypatch):
+    words = [f"{a}{b}".encode() for a in LOWER for b in LOWER]
+    hashes = {"en": PerfectHash.of(1, {0: build_shard(words)})}
+    find, looked_up = PerfectHash.find, Counter()
+    monkeypatch.setattr(PerfectHash, "find", lambda self, keys: looked_up.update(keys) or find(self, keys))
+    rows = {"lang": ["en"] * 40, "source": [f"s{i % 20}" for i in range(40)], "text": [b" ".join(words)] * 40}
+    count = divergence._count_slots(SimpleNamespace(value=hashes))
+    counted = pa.Table.from_batches(count(iter([pa.RecordBatch.from_pydict(rows)]))).to_pylist()
+    assert looked_up == Counter(words)
+    found = Counter((row["source"], row["count"]) for row in counted if row["term"] is not None)
+    assert found == {(f"s{i}", 2): len(words) for i in range(20)}
+
+
+@pytest.mark.parametrize("limit", [30, 5_000_000])
+def test_audit_counts_long_texts_whole(monkeypatch, limit):
+    for name in ("SLICE", "HELD_TERMS", "HELD_READ"):
+        monkeypatch.setattr(divergence, name, limit)
+    draw = random.Random(4)
+    words = [a + b for a in "abcdef" for b in "xyz"]
+    texts = [" ".join(draw.choices(words, k=k)) + ". " for k in (0, 1, 5, 40, 200, 3, 60)]
+    rows = {"lang": ["en", "de"] * 3 + ["en"], "text": [text.encode() for text in texts]}
+    documents, counts = Counter(), Counter()
+    for lang, source, text in zip(rows["lang"], "aabbccd", texts, strict=True):
+        documents.update((lang, word) for word in set(re.findall("[a-z]+", text)))
+        counts.update((lang, source, word) for word in re.findall("[a-z]+", text) if lang == "en")
+    found = Counter()
+    for batch in divergence._count_documents(iter([pa.RecordBatch.from_pydict(rows)])):
+        for row in batch.to_pylist():
+            found[row["lang"], row["term"].decode()] += row["documents"]
+    assert found == documents
+
+    hashes = {"en": PerfectHash.of(1, {0: build_shard([word.encode() for word in words])})}
+    rows = {"lang": rows["lang"], "source": list("aabbccd"), "text": rows["text"]}
+    found, groups = Counter(), set()
+    for batch in divergence._count_slots(SimpleNamespace(value=hashes))(iter([pa.RecordBatch.from_pydict(rows)])):
+        for row in batch.to_pylist():
+            groups.add((row["lang"], row["source"]))
+            if row["term"] is not None:
+                found[row["lang"], row["source"], hashes["en"].keys[row["term"]].as_py().decode()] += row["count"]
+    assert found == counts
+    assert groups == set(zip(rows["lang"], rows["source"], strict=True))
